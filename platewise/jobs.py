@@ -24,6 +24,7 @@ from .plans import documents as Doc
 from .plans import facts as Fc
 from .plans import marts as M
 from .plans import reports as R
+from .plans import staging as S
 from .sources.tables import Sources
 
 
@@ -404,3 +405,84 @@ def orders_resolved_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
 def batched_sales_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     s = Sources(spark, source_dir)
     return A.batched_sales_replay(s.order_docs, s.user_docs, s.restaurant_docs, s.bonus_outbox)
+
+
+# ---------------------------------------------------------------- staging loads
+
+
+def _fresh_store(spark: SparkSession, label: str):
+    from .plans.store import TableStore
+    from .session import fresh_folder
+
+    return TableStore(spark, fresh_folder(spark, label))
+
+
+def stg_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonus ranks copied into staging, batch by batch after an id cursor."""
+    store = _fresh_store(spark, "stg-ranks")
+    ranks = Sources(spark, source_dir).bonus_ranks
+    S.catch_up(lambda: S.load_ranks(store, ranks))
+    return store.read(S.TABLES["stg_ranks"])
+
+
+def stg_bonus_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonus accounts staged with the first account per order user id."""
+    store = _fresh_store(spark, "stg-bonus-users")
+    S.load_bonus_users(store, Sources(spark, source_dir).bonus_users)
+    return store.read(S.TABLES["stg_bonus_users"])
+
+
+def stg_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every outbox event staged once, after an id cursor."""
+    store = _fresh_store(spark, "stg-outbox")
+    outbox = Sources(spark, source_dir).bonus_outbox
+    S.catch_up(lambda: S.load_outbox(store, outbox))
+    return store.read(S.TABLES["stg_outbox"])
+
+
+def _stage_documents(spark: SparkSession, source_dir: str, workflow: str, source: str) -> DataFrame:
+    store = _fresh_store(spark, workflow.replace("_", "-"))
+    docs = getattr(Sources(spark, source_dir), source)
+    S.catch_up(lambda: S.load_documents(store, workflow, docs))
+    return store.read(S.TABLES[workflow])
+
+
+def stg_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version of each restaurant document, loaded 10,000 versions per run."""
+    return _stage_documents(spark, source_dir, "stg_restaurants", "restaurant_docs")
+
+
+def stg_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version of each user document, loaded 10,000 versions per run."""
+    return _stage_documents(spark, source_dir, "stg_users", "user_docs")
+
+
+def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest version of each order document, loaded 10,000 versions per run."""
+    return _stage_documents(spark, source_dir, "stg_orders", "order_docs")
+
+
+def stg_couriers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Couriers staged from the couriers feed, the latest pull winning."""
+    store = _fresh_store(spark, "stg-couriers")
+    S.load_feed(store, "stg_couriers", Sources(spark, source_dir).courier_feed, "courier_id")
+    return store.read(S.TABLES["stg_couriers"]).select("courier_id", "name")
+
+
+def stg_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries staged from the deliveries feed, the latest pull winning."""
+    store = _fresh_store(spark, "stg-deliveries")
+    S.load_feed(store, "stg_deliveries", Sources(spark, source_dir).delivery_feed, "delivery_id")
+    return store.read(S.TABLES["stg_deliveries"])
+
+
+def load_cursors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """High-water marks of the five cursor-driven staging loads after they caught up."""
+    store = _fresh_store(spark, "stg-cursors")
+    src = Sources(spark, source_dir)
+    S.catch_up(lambda: S.load_ranks(store, src.bonus_ranks))
+    S.catch_up(lambda: S.load_outbox(store, src.bonus_outbox))
+    for workflow, source in (("stg_restaurants", "restaurant_docs"), ("stg_users", "user_docs"), ("stg_orders", "order_docs")):
+        docs = getattr(src, source)
+        S.catch_up(lambda: S.load_documents(store, workflow, docs))
+    return S.cursor_report(store, ["stg_ranks", "stg_outbox", "stg_restaurants", "stg_users", "stg_orders"])

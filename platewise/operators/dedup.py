@@ -21,7 +21,7 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], agg) -> Data
     picked = df.groupBy(*keys).agg(agg(packed).alias("_row"))
     return picked.select(
         *keys,
-        *[F.col(f"_row._o{i}").alias(c) for i, c in enumerate(order)],
+        *[F.col(f"_row._o{i}").alias(c) for i, c in enumerate(order) if c not in keys],
         *[F.col(f"_row.{c}").alias(c) for c in rest],
     ).select(*df.columns)
 

@@ -48,17 +48,22 @@ def upsert(
                 *[F.coalesce(F.col(f"_keep_{c}"), F.col(c)).alias(c) if c in keep else F.col(c) for c in cols]
             )
         return kept.select(*cols)
-    t = target.withColumn("_in_target", F.lit(True))
-    n = latest.withColumn("_in_new", F.lit(True))
-    joined = t.alias("t").join(n.alias("n"), keys, "full_outer")
+    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
+    n = latest.select(*[F.col(c).alias(f"_n_{c}") for c in latest.columns], F.lit(True).alias("_in_new"))
+    cond = None
+    for k in keys:
+        eq = F.col(f"_t_{k}") == F.col(f"_n_{k}")
+        cond = eq if cond is None else cond & eq
+    joined = t.join(n, cond, "full_outer")
+    present = F.col("_in_new").isNotNull()
     out = []
     for c in cols:
         if c in keys:
-            out.append(F.col(c))
+            out.append(F.when(present, F.col(f"_n_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
         elif c in keep or c not in latest.columns:
-            out.append(F.col(f"t.{c}").alias(c))
+            out.append(F.col(f"_t_{c}").alias(c))
         else:
-            out.append(F.when(F.col("n._in_new").isNotNull(), F.col(f"n.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            out.append(F.when(present, F.col(f"_n_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
     return joined.select(*out)
 
 
