@@ -486,3 +486,105 @@ def load_cursors(spark: SparkSession, source_dir: str) -> DataFrame:
         docs = getattr(src, source)
         S.catch_up(lambda: S.load_documents(store, workflow, docs))
     return S.cursor_report(store, ["stg_ranks", "stg_outbox", "stg_restaurants", "stg_users", "stg_orders"])
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_source(source_dir: str, name: str) -> str:
+    from .sources.tables import source_path
+
+    return source_path(source_dir, name)
+
+
+def outbox_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The outbox read as a stream into staging, each event once."""
+    from .sources.tables import SOURCE_SCHEMAS
+    from .streaming import loads as L
+
+    store = _fresh_store(spark, "outbox-stream")
+    L.run_stream(
+        spark, _stream_source(source_dir, "bonus_outbox"), SOURCE_SCHEMAS["bonus_outbox"],
+        L.outbox_batch(store), f"{store.root}/_checkpoints/outbox",
+    )
+    return store.read("stg/bonussystem_events")
+
+
+def document_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three document exports read as streams; staging keeps each document's newest version."""
+    from .sources.tables import SOURCE_SCHEMAS
+    from .streaming import loads as L
+
+    store = _fresh_store(spark, "document-stream")
+    parts = []
+    for collection, source in L.COLLECTIONS.items():
+        table = f"stg/ordersystem_{collection}"
+        L.run_stream(
+            spark, _stream_source(source_dir, source), SOURCE_SCHEMAS[source],
+            L.latest_version_batch(store, table, "object_id", "update_ts"), f"{store.root}/_checkpoints/{collection}",
+        )
+        parts.append(store.read(table).select(F.lit(collection).alias("collection"), "object_id", "object_value", "update_ts"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def delivery_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The deliveries feed read as a stream; staging keeps each delivery's latest pull."""
+    from .sources.tables import DELIVERY_COLUMNS, SOURCE_SCHEMAS
+    from .streaming import loads as L
+
+    store = _fresh_store(spark, "delivery-stream")
+    L.run_stream(
+        spark, _stream_source(source_dir, "delivery_feed"), SOURCE_SCHEMAS["delivery_feed"],
+        L.latest_version_batch(store, "stg/api_deliveries", "delivery_id", "fetched_at"), f"{store.root}/_checkpoints/deliveries",
+    )
+    return store.read("stg/api_deliveries").select(*DELIVERY_COLUMNS)
+
+
+def sales_stream_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streamed bonus transactions turned into sales facts, keeping the daily settlement current."""
+    from .sources.tables import SOURCE_SCHEMAS
+    from .streaming import loads as L
+
+    w = Warehouse(spark, source_dir)
+    store = _fresh_store(spark, "sales-stream")
+    orders = w.orders.checkpoint(eager=True)
+    products = w.products.checkpoint(eager=True)
+    L.run_stream(
+        spark, _stream_source(source_dir, "bonus_outbox"), SOURCE_SCHEMAS["bonus_outbox"],
+        L.sales_batch(store, orders, products, w.restaurants), f"{store.root}/_checkpoints/sales",
+    )
+    mart = store.read("cdm/dm_settlement_report")
+    if mart is None:
+        return M.settlement_by_day(w.sales[0].limit(0), orders, w.restaurants)
+    return mart.select("restaurant_key", "restaurant_name", "settlement_date", "orders_count", *M.SETTLEMENT_AMOUNTS)
+
+
+def courier_ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery pulls read as a stream, keeping the monthly courier ledger current."""
+    from .sources.tables import SOURCE_SCHEMAS
+    from .streaming import loads as L
+
+    w = Warehouse(spark, source_dir)
+    store = _fresh_store(spark, "ledger-stream")
+    orders = w.orders.checkpoint(eager=True)
+    L.run_stream(
+        spark, _stream_source(source_dir, "delivery_feed"), SOURCE_SCHEMAS["delivery_feed"],
+        L.ledger_batch(store, orders, w.src.courier_feed, w.couriers), f"{store.root}/_checkpoints/ledger",
+    )
+    ledger = store.read("cdm/dm_courier_ledger")
+    cols = ["courier_key", "courier_name", "settlement_year", "settlement_month", *M.LEDGER_AMOUNTS]
+    if ledger is None:
+        return M.courier_ledger(w.delivery_facts.limit(0)).select(*cols)
+    return ledger.select(*cols)
+
+
+def delivery_minutes_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery-minute predictions for every detail delivery, from a model fitted on the
+    training part (the ``split`` column marks the held-out part)."""
+    from .plans import model as ML
+
+    w = Warehouse(spark, source_dir)
+    return ML.fit_and_predict(ML.delivery_examples(w.deliveries, w.orders))

@@ -129,3 +129,8 @@ def catch_up(loaded: DataFrame, facts: DataFrame, until) -> DataFrame:
     fresh = facts.where(in_window(F.col("order_ts"), ts_literal(latest), ts_literal(until)))
     fresh = fresh.join(loaded.select("delivery_key"), "delivery_key", "left_anti")
     return loaded.unionByName(fresh.select(*loaded.columns))
+
+
+def split_valid_sales(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(fact rows passing the measure checks, failing rows with reasons)."""
+    return split_by_rules(facts, sales_rules())
