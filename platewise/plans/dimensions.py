@@ -47,8 +47,10 @@ def restaurant_directory(restaurant_docs: DataFrame) -> DataFrame:
 
 
 def restaurants_latest(restaurant_docs: DataFrame) -> DataFrame:
-    """restaurant_id, restaurant_name, active_from (staging update_ts), active_to: latest named version."""
-    v = D.restaurant_versions(restaurant_docs).where("named").select("object_id", "update_ts", "restaurant_name")
+    """restaurant_id, restaurant_name, active_from (staging update_ts), active_to: the latest
+    version of each staged restaurant that carries a string name."""
+    v = D.restaurant_versions(restaurant_docs).where(F.col("restaurant_name").isNotNull())
+    v = v.select("object_id", "update_ts", "restaurant_name")
     latest = latest_per_key(v, ["object_id"], ["update_ts"])
     return latest.select(
         F.col("object_id").alias("restaurant_id"),
