@@ -47,7 +47,8 @@ def run_stream(
     files_per_batch: int | None = None,
 ) -> None:
     """Read ``source`` as a stream, call ``on_batch`` per micro-batch, stop when caught up."""
-    reader = spark.readStream.schema(schema)
+    # New exports may land in sub-folders (one per pull or per day), so look into them too.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     query = (
