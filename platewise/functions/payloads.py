@@ -6,7 +6,7 @@ text that is not a JSON object gives a NULL struct. Every parse is a JVM-side ``
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,3 +90,21 @@ def parse(column: str | Column, schema: T.StructType) -> Column:
     """Parse JSON text into a struct; malformed text or a non-object gives NULL fields."""
     col = F.col(column) if isinstance(column, str) else column
     return F.from_json(col, schema, {"mode": "PERMISSIVE"})
+
+
+def subset(schema: T.StructType, names: list[str]) -> T.StructType:
+    """The payload schema reduced to the named top-level fields, so the parser skips the rest."""
+    return T.StructType([f for f in schema.fields if f.name in names])
+
+
+def parse_once(df: DataFrame, column: str, schema: T.StructType, keep: list[str], name: str = "j") -> DataFrame:
+    """``keep`` columns plus the parsed payload as struct column ``name``, parsed once per row.
+
+    The parse sits inside a generator (``inline`` of a one-element array). The optimizer
+    pushes filters and merges projections through plain projections by copying
+    expressions, which would run the JSON parser once per referenced field; it cannot do
+    that through a generator, so every later use reads the parsed struct.
+    """
+    from ..sources.tables import spread_small_scan
+
+    return spread_small_scan(df).select(*keep, F.inline(F.array(F.struct(parse(column, schema).alias(name)))))

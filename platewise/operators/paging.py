@@ -40,11 +40,14 @@ def next_distinct_batch(df: DataFrame, cols: Sequence[str], cursor: Sequence, li
     remaining = df.where(after_cursor(cols, cursor))
     take = limit
     while True:
-        top = remaining.orderBy(*cols).limit(take)
+        # The top rows are kept (at most `take` of them) so counting and returning them
+        # does not read the input again.
+        top = remaining.orderBy(*cols).limit(take).persist()
         stats = top.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*cols).alias("keys")).first()
         rows, keys = int(stats["rows"]), int(stats["keys"])
         if keys >= limit or rows < take:
             break
+        top.unpersist()
         take += limit - keys
     return top.dropDuplicates(cols).orderBy(*cols).limit(limit)
 

@@ -36,14 +36,21 @@ def delivery_examples(deliveries_dim: DataFrame, orders_dim: DataFrame, holdout_
 
 def fit_and_predict(examples: DataFrame, reg_param: float = 0.1) -> DataFrame:
     """Fit on the training part; return every example with ``predicted`` minutes."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="minutes", predictionCol="predicted", regParam=reg_param)
-    pipeline = Pipeline(stages=[*indexers, encoder, assembler, regression])
-    model = pipeline.fit(examples.where(F.col("split") == "train"))
+    pipeline = Pipeline(stages=[indexer, encoder, assembler, regression])
+    # Each fitting stage reads the training rows again; keep them instead of re-deriving them.
+    train = examples.where(F.col("split") == "train").persist()
+    try:
+        model = pipeline.fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(examples)
     return scored.select(*examples.columns, F.col("predicted").cast("double").alias("predicted"))
 

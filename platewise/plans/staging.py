@@ -1,9 +1,10 @@
 """Staging loads: copy each source into the staging layer incrementally, behind a cursor.
 
 Each ``load_*`` function runs one batch: read the rows after the saved cursor, merge them
-into the staging table, write the table, and only then move the cursor. A run stopped
-between the two writes is repeated safely, because every merge is idempotent. ``catch_up``
-runs batches until one loads nothing.
+into the staging table, write the table's files, and then commit the new table version and
+the moved cursor in one manifest record. A run stopped before the commit leaves both as
+they were and is repeated safely, because every merge is idempotent. ``catch_up`` runs
+batches until one loads nothing.
 """
 
 from __future__ import annotations
@@ -11,12 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import cursor_text, ts_literal
+from ..functions.times import ts_literal
 from ..operators.dedup import first_per_key, latest_per_key
-from ..operators.keys import dense_ids
 from ..operators.merge import insert_if_absent, upsert
 from ..operators.paging import after_cursor, next_batch, next_distinct_batch
 from .store import TableStore
@@ -56,8 +56,7 @@ def load_ranks(store: TableStore, ranks: DataFrame, batch_size: int = DOCUMENT_B
     if not stats["n"]:
         return 0
     merged = upsert(store.read(TABLES["stg_ranks"]), batch, ["id"], ["id"])
-    store.write(TABLES["stg_ranks"], merged.checkpoint(eager=True))
-    store.set_cursor(LAYER, "stg_ranks", {"last_loaded_id": int(stats["top"])})
+    store.write(TABLES["stg_ranks"], merged, cursor=(LAYER, "stg_ranks", {"last_loaded_id": int(stats["top"])}))
     return int(stats["n"])
 
 
@@ -86,8 +85,7 @@ def load_outbox(store: TableStore, outbox: DataFrame) -> int:
     if not stats["n"]:
         return 0
     merged = insert_if_absent(store.read(table), batch, ["id"], ["event_ts"])
-    store.write(table, merged.checkpoint(eager=True))
-    store.set_cursor(LAYER, "stg_outbox", {"last_loaded_id": int(stats["top"])})
+    store.write(table, merged, cursor=(LAYER, "stg_outbox", {"last_loaded_id": int(stats["top"])}))
     return int(stats["n"])
 
 
@@ -105,25 +103,26 @@ def load_documents(store: TableStore, workflow: str, docs: DataFrame, batch_size
     changes after their own cursor even when a document keeps its staging row.
     """
     table = TABLES[workflow]
+    saved = store.get_cursor(LAYER, workflow, {})
     ts, oid = _document_cursor(store, workflow)
+    base = int(saved.get("load_seq", 0))
     batch = next_distinct_batch(docs, ["update_ts", "object_id"], [ts_literal(ts), F.lit(oid)], batch_size)
-    batch = batch.select("object_id", "object_value", "update_ts").checkpoint(eager=True)
-    last = batch.agg(F.max(F.struct("update_ts", "object_id")).alias("c"), F.count(F.lit(1)).alias("n")).first()
+    # The batch holds at most batch_size rows, so one ordered window numbers it.
+    order = Window.orderBy("update_ts", "object_id")
+    batch = batch.select(
+        "object_id", "object_value", "update_ts", (F.lit(base) + F.row_number().over(order)).cast("long").alias("load_seq")
+    ).checkpoint(eager=True)
+    last = batch.agg(F.max(F.struct("update_ts", "object_id", "load_seq")).alias("c"), F.count(F.lit(1)).alias("n")).first()
     if not last["n"]:
         return 0
-    current = store.read(table)
-    base = 0
-    if current is not None:
-        base = current.agg(F.max("load_seq")).first()[0] or 0
-    ordered = batch.withColumn("_pos", cursor_text("update_ts", "object_id"))
-    seq = dense_ids(ordered, "_pos", "load_seq", start_after=int(base))
-    staged = ordered.join(seq, "_pos").drop("_pos")
-    merged = upsert(current, staged, ["object_id"], ["update_ts"], newer_only=True)
-    store.write(table, merged.select("object_id", "object_value", "update_ts", "load_seq").checkpoint(eager=True))
+    merged = upsert(store.read(table), batch, ["object_id"], ["update_ts"], newer_only=True)
     top = last["c"]
-    store.set_cursor(
-        LAYER, workflow, {"update_ts": top["update_ts"].isoformat(sep=" ", timespec="microseconds"), "object_id": top["object_id"]}
-    )
+    cursor = {
+        "update_ts": top["update_ts"].isoformat(sep=" ", timespec="microseconds"),
+        "object_id": top["object_id"],
+        "load_seq": int(top["load_seq"]),
+    }
+    store.write(table, merged.select("object_id", "object_value", "update_ts", "load_seq"), cursor=(LAYER, workflow, cursor))
     return int(last["n"])
 
 
@@ -132,7 +131,7 @@ def load_feed(store: TableStore, workflow: str, feed: DataFrame, key: str) -> in
     replayed or late page never replaces a newer one."""
     table = TABLES[workflow]
     current = store.read(table)
-    merged = upsert(current, feed, [key], ["fetched_at"], newer_only=True).checkpoint(eager=True)
+    merged = upsert(current, feed, [key], ["fetched_at"], newer_only=True)
     store.write(table, merged)
     return 1 if current is None else 0
 

@@ -1,10 +1,14 @@
-"""Warehouse tables as Parquet folders, plus the per-layer cursor table.
+"""Warehouse tables as Parquet folders, with load cursors committed alongside the data.
 
-Every write of a table goes to a new folder; a small append-only manifest (itself Parquet
-rows written by Spark) names the folder that is current. A job can therefore read a table
-and write its next state in one step without overwriting what it reads, and a job that
-stops between writing data and recording it leaves the previous state current.
-Cursors are rows of a ``srv_wf_settings`` table per layer: workflow key to JSON settings.
+Every write of a table goes to a new folder. A small append-only manifest (Parquet rows
+written by Spark) records each commit: which folder is now current for a table, and
+optionally the new cursor of the load that produced it. The data files are complete
+before the commit row is written, so a job that stops in between leaves the previous
+table and cursor current and its rerun repeats the batch; data and cursor never disagree.
+
+A job can read a table and write its next state in one step, since the write never goes
+to the folder being read. Cursors per layer are exposed as the ``srv_wf_settings`` view:
+workflow key to JSON settings.
 """
 
 from __future__ import annotations
@@ -14,46 +18,57 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MANIFEST = T.StructType(
     [
+        T.StructField("commit", T.LongType()),
         T.StructField("table", T.StringType()),
         T.StructField("version", T.LongType()),
         T.StructField("path", T.StringType()),
+        T.StructField("layer", T.StringType()),
+        T.StructField("workflow_key", T.StringType()),
+        T.StructField("workflow_settings", T.StringType()),
     ]
 )
 
-_SETTINGS = T.StructType(
-    [T.StructField("workflow_key", T.StringType()), T.StructField("workflow_settings", T.StringType())]
-)
-
 
 class TableStore:
-    """Versioned Parquet tables under one root folder."""
+    """Versioned Parquet tables and load cursors under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current = self._read_manifest()
+        self._current: dict[str, tuple[int, str]] = {}
+        self._cursors: dict[str, dict[str, dict]] = {}
+        self._commit = 0
+        self._load_manifest()
 
     @property
     def _manifest_path(self) -> str:
         return f"{self.root}/_manifest"
 
-    def _read_manifest(self) -> dict[str, tuple[int, str]]:
+    def _load_manifest(self) -> None:
         try:
-            rows = (
-                self.spark.read.schema(_MANIFEST)
-                .parquet(self._manifest_path)
-                .groupBy("table")
-                .agg(F.max(F.struct("version", "path")).alias("v"))
-                .collect()
-            )
+            rows = self.spark.read.schema(_MANIFEST).parquet(self._manifest_path).orderBy("commit").collect()
         except AnalysisException:
-            return {}
-        return {r["table"]: (int(r["v"]["version"]), r["v"]["path"]) for r in rows}
+            return
+        for r in rows:
+            self._apply(r["commit"], r["table"], r["version"], r["path"], r["layer"], r["workflow_key"], r["workflow_settings"])
+
+    def _apply(self, commit, table, version, path, layer, key, settings) -> None:
+        self._commit = max(self._commit, int(commit))
+        if table is not None:
+            self._current[table] = (int(version), path)
+        if layer is not None:
+            self._cursors.setdefault(layer, {})[key] = json.loads(settings)
+
+    def _append(self, table=None, version=None, path=None, cursor=None) -> None:
+        layer, key, settings = cursor if cursor else (None, None, None)
+        text = json.dumps(settings, ensure_ascii=False, sort_keys=True) if cursor else None
+        row = (self._commit + 1, table, version, path, layer, key, text)
+        self.spark.createDataFrame([row], _MANIFEST).coalesce(1).write.mode("append").parquet(self._manifest_path)
+        self._apply(*row)
 
     def exists(self, name: str) -> bool:
         return name in self._current
@@ -64,36 +79,37 @@ class TableStore:
             return None
         return self.spark.read.parquet(self._current[name][1])
 
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and make it current."""
+    def write(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        cursor: tuple[str, str, dict] | None = None,
+    ) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and commit it, together with the
+        (layer, workflow_key, settings) ``cursor`` of the load when one is given."""
         version = self._current.get(name, (0, ""))[0] + 1
         path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        entry = self.spark.createDataFrame([(name, version, path)], _MANIFEST)
-        entry.coalesce(1).write.mode("append").parquet(self._manifest_path)
-        self._current[name] = (version, path)
+        self._append(name, version, path, cursor)
         return self.read(name)
 
     # -------------------------------------------------------------- cursors
 
-    def _settings_table(self, layer: str) -> str:
-        return f"{layer}/srv_wf_settings"
-
     def cursors(self, layer: str) -> dict[str, dict]:
-        df = self.read(self._settings_table(layer))
-        if df is None:
-            return {}
-        return {r["workflow_key"]: json.loads(r["workflow_settings"]) for r in df.collect()}
+        return {k: dict(v) for k, v in self._cursors.get(layer, {}).items()}
 
     def get_cursor(self, layer: str, key: str, default: dict) -> dict:
         return self.cursors(layer).get(key, default)
 
     def set_cursor(self, layer: str, key: str, settings: dict) -> None:
-        """Record a workflow's cursor; call only after its data is written."""
-        current = self.cursors(layer)
-        current[key] = settings
-        rows = [(k, json.dumps(v, ensure_ascii=False, sort_keys=True)) for k, v in sorted(current.items())]
-        self.write(self._settings_table(layer), self.spark.createDataFrame(rows, _SETTINGS).coalesce(1))
+        """Move a workflow's cursor without writing data (for example, to reset it)."""
+        self._append(cursor=(layer, key, settings))
+
+    def settings_table(self, layer: str) -> DataFrame:
+        """The layer's cursor table: workflow_key, workflow_settings (JSON text)."""
+        rows = [(k, json.dumps(v, ensure_ascii=False, sort_keys=True)) for k, v in sorted(self.cursors(layer).items())]
+        return self.spark.createDataFrame(rows, "workflow_key string, workflow_settings string")

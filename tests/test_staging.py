@@ -54,15 +54,15 @@ def test_restart_between_data_and_cursor_adds_nothing_twice(spark, monkeypatch):
         SOURCE_SCHEMAS["bonus_outbox"],
     )
     calls = {"n": 0}
-    real = store.set_cursor
+    real = store._append
 
     def failing(*args, **kwargs):
         calls["n"] += 1
         if calls["n"] == 1:
-            raise RuntimeError("stopped before the cursor was saved")
+            raise RuntimeError("stopped after the data files, before the commit")
         return real(*args, **kwargs)
 
-    monkeypatch.setattr(store, "set_cursor", failing)
+    monkeypatch.setattr(store, "_append", failing)
     with pytest.raises(RuntimeError):
         S.load_outbox(store, outbox)
     assert store.get_cursor("stg", "stg_outbox", {"last_loaded_id": -1})["last_loaded_id"] == -1
