@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from .functions.times import ts_literal
 from .operators.keys import assign_ids
-from .operators.merge import replace_window
 from .operators.paging import next_batch, next_distinct_batch, page
 from .operators.incremental import resolved_prefix
 from .plans import analytics as A
@@ -190,17 +189,24 @@ def fct_deliveries_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     return Warehouse(spark, source_dir).delivery_facts.select(*Fc.DELIVERY_FACT_COLUMNS)
 
 
+DELIVERY_FACTS_TABLE = "dds/fct_couriers_deliveries"
+
+
 def fct_deliveries_window(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery facts reloaded for the closed window [2026-03-01, 2026-03-02] into an empty table."""
+    """Delivery facts reloaded for the closed window [2026-03-01, 2026-03-02] into an empty
+    table partitioned by order day."""
     facts = Warehouse(spark, source_dir).delivery_facts.select(*Fc.DELIVERY_FACT_COLUMNS)
-    return replace_window(None, facts, "order_ts", ts_literal(WINDOW_FROM), ts_literal(WINDOW_TO))
+    store = _fresh_store(spark, "fct-window")
+    return Fc.reload_window(store, DELIVERY_FACTS_TABLE, facts, WINDOW_FROM, WINDOW_TO).select(*Fc.DELIVERY_FACT_COLUMNS)
 
 
 def fct_deliveries_catchup(spark: SparkSession, source_dir: str) -> DataFrame:
     """After the window load, append facts from the latest loaded order time to 2026-03-15."""
-    facts = Warehouse(spark, source_dir).delivery_facts.select(*Fc.DELIVERY_FACT_COLUMNS)
-    loaded = replace_window(None, facts, "order_ts", ts_literal(WINDOW_FROM), ts_literal(WINDOW_TO))
-    return Fc.catch_up(loaded, facts, CATCHUP_TO)
+    facts = Warehouse(spark, source_dir).delivery_facts.select(*Fc.DELIVERY_FACT_COLUMNS).checkpoint(eager=True)
+    store = _fresh_store(spark, "fct-catchup")
+    Fc.reload_window(store, DELIVERY_FACTS_TABLE, facts, WINDOW_FROM, WINDOW_TO)
+    loaded = Fc.catch_up_store(store, DELIVERY_FACTS_TABLE, facts, CATCHUP_TO)
+    return loaded.select(*Fc.DELIVERY_FACT_COLUMNS)
 
 
 def latest_order_ts(spark: SparkSession, source_dir: str) -> DataFrame:

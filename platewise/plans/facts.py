@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,6 +133,52 @@ def catch_up(loaded: DataFrame, facts: DataFrame, until) -> DataFrame:
     return loaded.unionByName(fresh.select(*loaded.columns))
 
 
+FACT_DAY = "order_day"
+
+
+def _days(lo: dt.datetime, hi: dt.datetime) -> list[dt.date]:
+    return [lo.date() + dt.timedelta(days=k) for k in range((hi.date() - lo.date()).days + 1)]
+
+
+def reload_window(store, table: str, facts: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
+    """Replace the stored delivery facts whose order_ts lies in [lo, hi] with ``facts`` in that
+    range, rewriting only the order-day partitions the window touches.
+
+    Rows of a touched day outside the window (the closed upper bound touches one instant of
+    the next day) are carried into the rewritten partition; a day left empty drops out.
+    """
+    from ..functions.times import ts_literal
+
+    days = _days(lo, hi)
+    window = in_window(F.col("order_ts"), ts_literal(lo), ts_literal(hi))
+    fresh = facts.where(window).withColumn(FACT_DAY, F.to_date("order_ts"))
+    current = store.read(table)
+    if current is not None:
+        carry = current.where(F.col(FACT_DAY).isin(days) & ~window)
+        fresh = carry.unionByName(fresh.select(*current.columns))
+    return store.write_partitions(table, fresh, FACT_DAY, days)
+
+
+def catch_up_store(store, table: str, facts: DataFrame, until: dt.datetime) -> DataFrame | None:
+    """Append facts with order_ts from the latest stored order time through ``until``, skipping
+    deliveries already stored; only the order-day partitions that receive rows are rewritten.
+    An empty table loads nothing."""
+    from ..functions.times import ts_literal
+
+    current = store.read(table)
+    latest = current.agg(F.max("order_ts")).first()[0] if current is not None else None
+    if latest is None:
+        return current
+    fresh = facts.where(in_window(F.col("order_ts"), ts_literal(latest), ts_literal(until)))
+    fresh = fresh.join(current.select("delivery_key"), "delivery_key", "left_anti").withColumn(FACT_DAY, F.to_date("order_ts"))
+    fresh = fresh.select(*current.columns).checkpoint(eager=True)
+    days = [r[0] for r in fresh.select(FACT_DAY).distinct().collect()]
+    if not days:
+        return current
+    content = current.where(F.col(FACT_DAY).isin(days)).unionByName(fresh)
+    return store.write_partitions(table, content, FACT_DAY, days)
+
+
 def split_valid_sales(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fact rows passing the measure checks, failing rows with reasons)."""
     return split_by_rules(facts, sales_rules())

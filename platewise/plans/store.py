@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MANIFEST = T.StructType(
@@ -29,9 +30,15 @@ _MANIFEST = T.StructType(
         T.StructField("layer", T.StringType()),
         T.StructField("workflow_key", T.StringType()),
         T.StructField("workflow_settings", T.StringType()),
+        T.StructField("parts", T.StringType()),
+        T.StructField("schema", T.StringType()),
     ]
 )
 
+# Folder-name column of partitioned tables (a copy of the partition value; the data
+# files keep every column, so partition folders can be read on their own).
+PART = "pvalue"
+
 
 class TableStore:
     """Versioned Parquet tables and load cursors under one root folder."""
@@ -40,6 +47,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._current: dict[str, tuple[int, str]] = {}
+        self._parts: dict[str, tuple[dict[str, str], T.StructType]] = {}
         self._cursors: dict[str, dict[str, dict]] = {}
         self._commit = 0
         self._load_manifest()
@@ -54,19 +62,25 @@ class TableStore:
         except AnalysisException:
             return
         for r in rows:
-            self._apply(r["commit"], r["table"], r["version"], r["path"], r["layer"], r["workflow_key"], r["workflow_settings"])
+            self._apply(*[r[f.name] for f in _MANIFEST.fields])
 
-    def _apply(self, commit, table, version, path, layer, key, settings) -> None:
+    def _apply(self, commit, table, version, path, layer, key, settings, parts=None, schema=None) -> None:
         self._commit = max(self._commit, int(commit))
         if table is not None:
             self._current[table] = (int(version), path)
+            if parts is not None:
+                self._parts[table] = (json.loads(parts), T.StructType.fromJson(json.loads(schema)))
+            else:
+                self._parts.pop(table, None)
         if layer is not None:
             self._cursors.setdefault(layer, {})[key] = json.loads(settings)
 
-    def _append(self, table=None, version=None, path=None, cursor=None) -> None:
+    def _append(self, table=None, version=None, path=None, cursor=None, parts=None, schema=None) -> None:
         layer, key, settings = cursor if cursor else (None, None, None)
         text = json.dumps(settings, ensure_ascii=False, sort_keys=True) if cursor else None
-        row = (self._commit + 1, table, version, path, layer, key, text)
+        parts_text = json.dumps(parts, sort_keys=True) if parts is not None else None
+        schema_text = schema.json() if schema is not None else None
+        row = (self._commit + 1, table, version, path, layer, key, text, parts_text, schema_text)
         self.spark.createDataFrame([row], _MANIFEST).coalesce(1).write.mode("append").parquet(self._manifest_path)
         self._apply(*row)
 
@@ -77,8 +91,41 @@ class TableStore:
         """The current state of a table, or None if it was never written."""
         if name not in self._current:
             return None
+        if name in self._parts:
+            folders, schema = self._parts[name]
+            if not folders:
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(*folders.values())
         return self.spark.read.parquet(self._current[name][1])
 
+    def write_partitions(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_col: str,
+        touched: list,
+        cursor: tuple[str, str, dict] | None = None,
+    ) -> DataFrame:
+        """Replace only the partitions whose ``partition_col`` value is in ``touched``.
+
+        ``df`` holds the complete new content of those partitions. The new version is made
+        of the previous version's folders for untouched partitions plus new folders for the
+        touched ones that still have rows; a touched partition left without rows simply
+        drops out of the version. Untouched partitions are neither read nor rewritten.
+        """
+        version = self._current.get(name, (0, ""))[0] + 1
+        path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        folders = dict(self._parts.get(name, ({}, None))[0])
+        for value in touched:
+            folders.pop(str(value), None)
+        present = [r[0] for r in df.select(F.col(partition_col).cast("string")).distinct().collect()]
+        if present:
+            df.withColumn(PART, F.col(partition_col).cast("string")).write.mode("errorifexists").partitionBy(PART).parquet(path)
+            for value in present:
+                folders[value] = f"{path}/{PART}={value}"
+        self._append(name, version, path, cursor, parts=folders, schema=df.schema)
+        return self.read(name)
+
     def write(
         self,
         name: str,
