@@ -83,17 +83,27 @@ def _with_ids(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return assign_ids(df, key).select("id", *cols)
 
 
+def _load_dimension(spark: SparkSession, table: str, rows: DataFrame, key: str, cols: list[str], update: bool = False) -> DataFrame:
+    """Load ``rows`` into a stored detail table (a fresh warehouse folder) and return it."""
+    from .plans.detail import load_dimension
+
+    store = _fresh_store(spark, table.replace("/", "-").replace("_", "-"))
+    return load_dimension(store, table, rows.select(*cols), key, update=update).select("id", *cols)
+
+
 # ---------------------------------------------------------------- dimensions
 
 
 def dm_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """User dimension: first usable version of each user wins; stable surrogate ids."""
-    return _with_ids(Warehouse(spark, source_dir).users, "user_id", ["user_id", "user_name", "user_login"])
+    return _load_dimension(spark, "dds/dm_users", Warehouse(spark, source_dir).users, "user_id", ["user_id", "user_name", "user_login"])
 
 
 def dm_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restaurant dimension: first usable version wins; valid until 2099-12-31."""
-    return _with_ids(
+    return _load_dimension(
+        spark,
+        "dds/dm_restaurants",
         Warehouse(spark, source_dir).restaurants,
         "restaurant_id",
         ["restaurant_id", "restaurant_name", "active_from", "active_to"],
@@ -102,7 +112,9 @@ def dm_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dm_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension: one row per dish from its first menu appearance."""
-    return _with_ids(
+    return _load_dimension(
+        spark,
+        "dds/dm_products",
         Warehouse(spark, source_dir).products,
         "product_id",
         ["product_id", "product_name", "product_price", "restaurant_key", "active_from", "active_to"],
@@ -111,29 +123,38 @@ def dm_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dm_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Time dimension: distinct order placement times with their calendar parts."""
-    return _with_ids(Warehouse(spark, source_dir).timestamps, "ts", ["ts", "year", "month", "day", "time", "date"])
+    return _load_dimension(
+        spark, "dds/dm_timestamps", Warehouse(spark, source_dir).timestamps, "ts", ["ts", "year", "month", "day", "time", "date"]
+    )
 
 
 def dm_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order dimension: latest status of each order whose user, restaurant and time are loaded."""
-    return _with_ids(
+    """Order dimension: latest status of each order whose user, restaurant and time are loaded;
+    a status update keeps the order's id."""
+    return _load_dimension(
+        spark,
+        "dds/dm_orders",
         Warehouse(spark, source_dir).orders,
         "order_key",
         ["order_key", "order_status", "user_key", "restaurant_key", "order_ts"],
+        update=True,
     )
 
 
 def dm_couriers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Courier dimension: the first name a courier was pulled with."""
-    return _with_ids(Warehouse(spark, source_dir).couriers, "courier_key", ["courier_key", "courier_name"])
+    return _load_dimension(spark, "dds/dm_couriers", Warehouse(spark, source_dir).couriers, "courier_key", ["courier_key", "courier_name"])
 
 
 def dm_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery dimension: valid deliveries of known orders and couriers, one per order."""
-    return _with_ids(
+    return _load_dimension(
+        spark,
+        "dds/dm_deliveries",
         Warehouse(spark, source_dir).deliveries,
         "delivery_key",
         ["delivery_key", "order_key", "courier_key", "delivery_sum", "order_ts", "delivery_ts", "address", "rate", "tip_sum"],
+        update=True,
     )
 
 
@@ -156,7 +177,11 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def restaurant_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restaurant dimension rebuilt from the latest staged version of each restaurant, ids in key order."""
     latest = Dm.restaurants_latest(Sources(spark, source_dir).restaurant_docs)
-    return _with_ids(latest, "restaurant_id", ["restaurant_id", "restaurant_name", "active_from", "active_to"])
+    store = _fresh_store(spark, "restaurant-refresh")
+    # The new table is written as a new version; the old one stays readable until the
+    # commit switches to it.
+    table = store.write("dds/dm_restaurants", _with_ids(latest, "restaurant_id", ["restaurant_id", "restaurant_name", "active_from", "active_to"]))
+    return table.select("id", "restaurant_id", "restaurant_name", "active_from", "active_to")
 
 
 def restaurant_directory(spark: SparkSession, source_dir: str) -> DataFrame:
