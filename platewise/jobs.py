@@ -239,14 +239,30 @@ def latest_order_ts(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.latest_order_ts(Warehouse(spark, source_dir).delivery_facts)
 
 
+def _load_sales(spark: SparkSession, source_dir: str):
+    """Stage the outbox, then run the sales-fact load (event-id cursor, pending retries)."""
+    w = Warehouse(spark, source_dir)
+    store = _fresh_store(spark, "sales")
+    S.catch_up(lambda: S.load_outbox(store, w.src.bonus_outbox))
+    staged = store.read(S.TABLES["stg_outbox"])
+    orders, products = w.orders.checkpoint(eager=True), w.products.checkpoint(eager=True)
+    Fc.load_product_sales(store, staged, orders, products)
+    return w, store, orders, products
+
+
 def fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales facts per order and product from fully resolved bonus transactions."""
-    return Warehouse(spark, source_dir).sales[0]
+    _, store, _, _ = _load_sales(spark, source_dir)
+    valid, _ = Fc.split_valid_sales(store.read(Fc.SALES_TABLE))
+    return valid.select("order_key", "product_key", "event_id", *Fc.SALES_MEASURES)
 
 
 def pending_sales_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bonus transactions held back from the sales facts, with the reason."""
-    return Warehouse(spark, source_dir).sales[1].select("event_id", "order_id", "reason", "unknown_products")
+    _, store, orders, products = _load_sales(spark, source_dir)
+    pending = store.read(Fc.PENDING_TABLE)
+    verdict = Fc.sales_acceptance(Doc.bonus_events(pending), orders, products)
+    return verdict.select("event_id", "order_id", "reason", "unknown_products")
 
 
 # ---------------------------------------------------------------- marts

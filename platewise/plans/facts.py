@@ -133,6 +133,51 @@ def catch_up(loaded: DataFrame, facts: DataFrame, until) -> DataFrame:
     return loaded.unionByName(fresh.select(*loaded.columns))
 
 
+SALES_TABLE = "dds/fct_product_sales"
+PENDING_TABLE = "dds/pending_sales_events"
+SALES_WORKFLOW = ("dds", "fct_product_sales")
+
+
+def merge_sales_events(store, raw: DataFrame, orders_dim: DataFrame, products_dim: DataFrame, cursor: dict | None = None) -> DataFrame:
+    """Resolve new outbox rows together with the pending ones and merge accepted events into
+    the stored sales facts; returns the fact rows this run produced.
+
+    A fact row from a smaller event id never replaces one from a greater id, so a retried
+    event cannot overwrite a newer sale. Events that still do not resolve are stored as
+    pending, and the load's ``cursor`` is committed with them, after the facts.
+    """
+    from ..operators.dedup import first_per_key
+    from ..operators.merge import upsert
+
+    raw = raw.where(F.col("event_type") == P.BONUS_TRANSACTION_TYPE).select("id", "event_ts", "event_type", "event_value")
+    pending = store.read(PENDING_TABLE)
+    if pending is not None:
+        raw = raw.unionByName(pending)
+    raw = first_per_key(raw, ["id"], ["event_ts", "event_type", "event_value"]).checkpoint(eager=True)
+    events = D.bonus_events(raw)
+    verdict = sales_acceptance(events, orders_dim, products_dim).checkpoint(eager=True)
+    accepted = verdict.where(F.col("reason").isNull()).select("event_id")
+    rows = sales_lines(events, accepted).checkpoint(eager=True)
+    facts = upsert(store.read(SALES_TABLE), rows, ["order_key", "product_key"], ["event_id"], newer_only=True)
+    store.write(SALES_TABLE, facts)
+    still = raw.join(verdict.where(F.col("reason").isNotNull()).select(F.col("event_id").alias("id")), "id", "left_semi")
+    store.write(PENDING_TABLE, still, cursor=(*SALES_WORKFLOW, cursor) if cursor is not None else None)
+    return rows
+
+
+def load_product_sales(store, staged_events: DataFrame, orders_dim: DataFrame, products_dim: DataFrame) -> int:
+    """One run of the sales-fact load: staged events after the event-id cursor, plus every
+    pending event, retried against the current dimensions. Returns the events read."""
+    last = store.get_cursor(*SALES_WORKFLOW, {"last_event_id": -1})["last_event_id"]
+    fresh = staged_events.where(F.col("id") > F.lit(last))
+    stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).first()
+    if not stats["n"] and store.read(PENDING_TABLE) is None:
+        return 0
+    top = int(stats["top"]) if stats["top"] is not None else last
+    merge_sales_events(store, fresh, orders_dim, products_dim, cursor={"last_event_id": top})
+    return int(stats["n"])
+
+
 FACT_DAY = "order_day"
 
 

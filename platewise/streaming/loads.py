@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from ..operators.dedup import first_per_key
 from ..operators.merge import insert_if_absent, upsert
 from ..plans import dimensions as Dm
-from ..plans import documents as Doc
 from ..plans import facts as Fc
 from ..plans import marts as M
 from ..plans.store import TableStore
@@ -95,23 +94,11 @@ def sales_batch(
     rest stay pending for the next batch. Only (restaurant, day) pairs touched by accepted
     events are recomputed, each from all facts of that day.
     """
-    facts_table, pending_table, mart_table = "dds/fct_product_sales", "dds/pending_sales_events", "cdm/dm_settlement_report"
+    mart_table = "cdm/dm_settlement_report"
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        raw = batch.where(F.col("event_type") == "bonus_transaction").select("id", "event_ts", "event_type", "event_value")
-        pending = store.read(pending_table)
-        if pending is not None:
-            raw = raw.unionByName(pending)
-        raw = first_per_key(raw, ["id"], ["event_ts", "event_type", "event_value"]).checkpoint(eager=True)
-        events = Doc.bonus_events(raw)
-        verdict = Fc.sales_acceptance(events, orders_dim, products_dim).checkpoint(eager=True)
-        accepted = verdict.where(F.col("reason").isNull()).select("event_id")
-        rows = Fc.sales_lines(events, accepted)
-        facts = upsert(store.read(facts_table), rows, ["order_key", "product_key"], ["event_id"], newer_only=True)
-        facts = store.write(facts_table, facts.checkpoint(eager=True))
-        still = raw.join(verdict.where(F.col("reason").isNotNull()).select(F.col("event_id").alias("id")), "id", "left_semi")
-        store.write(pending_table, still.checkpoint(eager=True))
-
+        rows = Fc.merge_sales_events(store, batch, orders_dim, products_dim)
+        facts = store.read(Fc.SALES_TABLE)
         touched_orders = rows.select("order_key").distinct()
         touched = (
             orders_dim.join(touched_orders, "order_key", "left_semi")
