@@ -98,6 +98,17 @@ class TableStore:
             return self.spark.read.schema(schema).parquet(*folders.values())
         return self.spark.read.parquet(self._current[name][1])
 
+    def read_partitions(self, name: str, prefixes: list[str]) -> DataFrame | None:
+        """Only the partitions of a partitioned table whose value starts with one of ``prefixes``
+        (for example the months '2026-03' of day partitions); the others are not listed."""
+        if name not in self._parts:
+            return self.read(name)
+        folders, schema = self._parts[name]
+        chosen = [p for v, p in folders.items() if any(v.startswith(x) for x in prefixes)]
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*chosen)
+
     def write_partitions(
         self,
         name: str,

@@ -123,44 +123,55 @@ def ledger_batch(
     courier_feed: DataFrame,
     couriers_dim: DataFrame,
 ) -> Callable[[DataFrame, int], None]:
-    """Merge delivery pulls into staging, rebuild the delivery facts, and recompute only the
-    ledger rows of courier-months whose facts changed (before or after the change)."""
+    """Merge delivery pulls into staging and refresh only what they can change.
+
+    A delivery's detail row depends only on the deliveries of its own order (one delivery
+    per order), so the batch's orders, including the orders its deliveries named before, are
+    rebuilt from staging. Their old and new fact rows give the changed order days (only
+    those fact partitions are rewritten) and the changed courier-months (only those ledger
+    rows are recomputed, each from all facts of its month).
+    """
     staged_table, facts_table, ledger_table = "stg/api_deliveries", "dds/fct_couriers_deliveries", "cdm/dm_courier_ledger"
     cols = Fc.DELIVERY_FACT_COLUMNS
+    period = ["courier_key", "courier_name", "settlement_year", "settlement_month"]
+
+    def periods(facts: DataFrame) -> DataFrame:
+        return M.with_period(facts).select(*period)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        staged = upsert(store.read(staged_table), batch, ["delivery_id"], ["fetched_at"], newer_only=True)
-        staged = store.write(staged_table, staged.checkpoint(eager=True))
-        deliveries, _ = Dm.deliveries(staged, orders_dim, courier_feed)
-        new_facts = Fc.delivery_facts(deliveries, couriers_dim)[0].select(*cols).checkpoint(eager=True)
+        before = store.read(staged_table)
+        batch = batch.checkpoint(eager=True)
+        affected = batch.select(F.col("order_id").alias("order_key"))
+        if before is not None:
+            moved = before.join(batch.select("delivery_id"), "delivery_id", "left_semi").select(F.col("order_id").alias("order_key"))
+            affected = affected.unionByName(moved)
+        affected = affected.distinct().checkpoint(eager=True)
+        staged = store.write(staged_table, upsert(before, batch, ["delivery_id"], ["fetched_at"], newer_only=True))
+
+        scope = staged.join(affected.withColumnRenamed("order_key", "order_id"), "order_id", "left_semi")
+        deliveries, _ = Dm.deliveries(scope, orders_dim, courier_feed)
+        new_rows = Fc.delivery_facts(deliveries, couriers_dim)[0].select(*cols)
+        new_rows = new_rows.withColumn(Fc.FACT_DAY, F.to_date("order_ts")).checkpoint(eager=True)
         old_facts = store.read(facts_table)
-        period = ["courier_key", "courier_name", "settlement_year", "settlement_month"]
+        old_rows = old_facts.join(affected, "order_key", "left_semi") if old_facts is not None else None
+        changed_rows = new_rows if old_rows is None else new_rows.unionByName(old_rows)
+        days = [r[0] for r in changed_rows.select(Fc.FACT_DAY).distinct().collect()]
+        changed = periods(changed_rows).distinct().checkpoint(eager=True)
         if old_facts is None:
-            changed = M.with_period(new_facts).select(*period).distinct()
+            content = new_rows
         else:
-            same = None
-            for c in cols:
-                eq = F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-                same = eq if same is None else same & eq
-            diff = old_facts.alias("o").join(new_facts.alias("n"), F.col("o.delivery_key") == F.col("n.delivery_key"), "full_outer").where(~same)
-            sides = []
-            for side in ("o", "n"):
-                sides.append(
-                    diff.where(F.col(f"{side}.delivery_key").isNotNull()).select(
-                        F.col(f"{side}.courier_key").alias("courier_key"),
-                        F.col(f"{side}.courier_name").alias("courier_name"),
-                        F.year(f"{side}.order_ts").alias("settlement_year"),
-                        F.month(f"{side}.order_ts").alias("settlement_month"),
-                    )
-                )
-            changed = sides[0].unionByName(sides[1]).distinct()
-        new_facts = store.write(facts_table, new_facts)
-        fresh = M.courier_ledger(M.with_period(new_facts).join(changed, period, "left_semi").select(*cols))
+            keep = old_facts.where(F.col(Fc.FACT_DAY).isin(days)).join(affected, "order_key", "left_anti")
+            content = keep.unionByName(new_rows.select(*old_facts.columns))
+        store.write_partitions(facts_table, content, Fc.FACT_DAY, days)
+        months = sorted({f"{r.settlement_year:04d}-{r.settlement_month:02d}" for r in changed.select("settlement_year", "settlement_month").distinct().collect()})
+        facts = store.read_partitions(facts_table, months)
+
+        fresh = M.courier_ledger(M.with_period(facts).join(changed, period, "left_semi").select(*cols))
         ledger = store.read(ledger_table)
         if ledger is None:
             merged = fresh
         else:
             merged = ledger.join(changed, period, "left_anti").unionByName(fresh.select(*ledger.columns))
-        store.write(ledger_table, merged.checkpoint(eager=True))
+        store.write(ledger_table, merged)
 
     return on_batch

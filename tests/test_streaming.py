@@ -40,6 +40,33 @@ def test_document_stream_keeps_newest_version_whatever_the_arrival_order(spark):
     assert rows == {"a": '{"s":"CLOSED"}', "b": '{"s":"COOKING"}'}
 
 
+def test_ledger_stream_over_many_batches_equals_the_batch_ledger(spark, sf0001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from platewise import jobs
+    from platewise.jobs import Warehouse
+    from platewise.plans import marts as M
+
+    from .helpers import spark_rows
+
+    root = tempfile.mkdtemp(prefix="platewise-stream-")
+    source = f"{root}/deliveries"
+    feed = spark.read.parquet(f"{sf0001}/delivery_feed.parquet")
+    # Split the feed by pull time into four files so later pulls arrive in later batches.
+    quarter = feed.withColumn("q", F.ntile(4).over(Window.orderBy("fetched_at", "delivery_id")))
+    for q in range(1, 5):
+        quarter.where(F.col("q") == q).drop("q").coalesce(1).write.parquet(f"{source}/pull-{q}")
+    w = Warehouse(spark, sf0001)
+    store = TableStore(spark, f"{root}/wh")
+    on_batch = L.ledger_batch(store, w.orders.checkpoint(eager=True), w.src.courier_feed, w.couriers)
+    L.run_stream(spark, source, SOURCE_SCHEMAS["delivery_feed"], on_batch, f"{root}/ckpt", files_per_batch=1)
+    cols = ["courier_key", "courier_name", "settlement_year", "settlement_month", *M.LEDGER_AMOUNTS]
+    got = spark_rows(store.read("cdm/dm_courier_ledger").select(*cols))
+    want = spark_rows(jobs.courier_ledger(spark, sf0001).select(*cols))
+    assert got == want
+
+
 def test_outbox_stream_restart_and_replay_give_each_event_once(spark):
     root = tempfile.mkdtemp(prefix="platewise-stream-")
     source = f"{root}/outbox"
