@@ -240,14 +240,11 @@ def latest_order_ts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _load_sales(spark: SparkSession, source_dir: str):
-    """Stage the outbox, then run the sales-fact load (event-id cursor, pending retries)."""
+    """Run the sales-fact load over the outbox (event-id cursor, pending retries)."""
     w = Warehouse(spark, source_dir)
     store = _fresh_store(spark, "sales")
-    S.catch_up(lambda: S.load_outbox(store, w.src.bonus_outbox))
-    staged = store.read(S.TABLES["stg_outbox"])
-    orders, products = w.orders.checkpoint(eager=True), w.products.checkpoint(eager=True)
-    Fc.load_product_sales(store, staged, orders, products)
-    return w, store, orders, products
+    Fc.load_product_sales(store, w.src.bonus_outbox, w.orders, w.products)
+    return w, store, w.orders, w.products
 
 
 def fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:

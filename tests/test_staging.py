@@ -47,6 +47,16 @@ def test_later_change_gets_a_larger_load_seq_and_old_version_never_wins(spark):
     assert rows["b"][1] == 2
 
 
+def test_detail_loads_see_changes_after_their_load_seq_cursor(spark):
+    store = _store(spark)
+    S.catch_up(lambda: S.load_documents(store, "stg_orders", _docs(spark, [("a", T0, "1"), ("b", T0, "1")])))
+    seen = store.read("stg/ordersystem_orders").agg({"load_seq": "max"}).first()[0]
+    changed = _docs(spark, [("a", T0, "1"), ("b", T0 + dt.timedelta(days=2), "2")])
+    S.catch_up(lambda: S.load_documents(store, "stg_orders", changed))
+    after = S.staged_documents_after(store.read("stg/ordersystem_orders"), seen).collect()
+    assert [(r.object_id, r.object_value) for r in after] == [("b", "2")]
+
+
 def test_restart_between_data_and_cursor_adds_nothing_twice(spark, monkeypatch):
     store = _store(spark)
     outbox = spark.createDataFrame(
