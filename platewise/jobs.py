@@ -266,9 +266,12 @@ def pending_sales_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What each restaurant is owed per day from closed orders' sales."""
+    """What each restaurant is owed per day from closed orders' sales, validated and written
+    to the settlement mart."""
     w = Warehouse(spark, source_dir)
-    return M.settlement_by_day(w.sales[0], w.orders, w.restaurants)
+    store = _fresh_store(spark, "settlement")
+    mart = M.refresh_settlement(store, w.sales[0], w.orders, w.restaurants)
+    return mart.select("restaurant_key", "restaurant_name", "settlement_date", "orders_count", *M.SETTLEMENT_AMOUNTS)
 
 
 def restaurant_monthly_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,10 +287,10 @@ def settlement_with_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What each courier is owed per month."""
-    return M.courier_ledger(Warehouse(spark, source_dir).delivery_facts).select(
-        "courier_key", "courier_name", "settlement_year", "settlement_month", *M.LEDGER_AMOUNTS
-    )
+    """What each courier is owed per month, validated and written to the ledger mart."""
+    store = _fresh_store(spark, "ledger")
+    mart = M.refresh_ledger(store, Warehouse(spark, source_dir).delivery_facts)
+    return mart.select("courier_key", "courier_name", "settlement_year", "settlement_month", *M.LEDGER_AMOUNTS)
 
 
 def courier_ledger_by_order_ts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -429,6 +432,12 @@ def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def order_cost_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed orders whose document cost differs from the sum of their sales facts."""
+    w = Warehouse(spark, source_dir)
+    return R.order_cost_reconciliation(w.src.order_docs, w.orders, w.sales[0])
+
+
 def settlement_delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Warehouse(spark, source_dir)
     return R.settlement_delivery_reconciliation(w.orders, w.staged_deliveries)
@@ -600,7 +609,7 @@ def sales_stream_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, _stream_source(source_dir, "bonus_outbox"), SOURCE_SCHEMAS["bonus_outbox"],
         L.sales_batch(store, orders, products, w.restaurants), f"{store.root}/_checkpoints/sales",
     )
-    mart = store.read("cdm/dm_settlement_report")
+    mart = store.read(M.SETTLEMENT_MART)
     if mart is None:
         return M.settlement_by_day(w.sales[0].limit(0), orders, w.restaurants)
     return mart.select("restaurant_key", "restaurant_name", "settlement_date", "orders_count", *M.SETTLEMENT_AMOUNTS)
@@ -618,7 +627,7 @@ def courier_ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, _stream_source(source_dir, "delivery_feed"), SOURCE_SCHEMAS["delivery_feed"],
         L.ledger_batch(store, orders, w.src.courier_feed, w.couriers), f"{store.root}/_checkpoints/ledger",
     )
-    ledger = store.read("cdm/dm_courier_ledger")
+    ledger = store.read(M.LEDGER_MART)
     cols = ["courier_key", "courier_name", "settlement_year", "settlement_month", *M.LEDGER_AMOUNTS]
     if ledger is None:
         return M.courier_ledger(w.delivery_facts.limit(0)).select(*cols)

@@ -230,3 +230,61 @@ def top_products(sales_facts: DataFrame, orders_dim: DataFrame, products_dim: Da
         "quantity",
         F.col("revenue").cast(T.DecimalType(19, 5)).alias("revenue"),
     )
+
+
+# ------------------------------------------------------------------ stored marts
+
+SETTLEMENT_MART = "cdm/dm_settlement_report"
+LEDGER_MART = "cdm/dm_courier_ledger"
+SETTLEMENT_KEYS = ["restaurant_key", "settlement_date"]
+LEDGER_KEYS = ["courier_key", "settlement_year", "settlement_month"]
+
+
+def _mart_rules(amounts: Sequence[str]) -> dict:
+    rules = {"no_orders": F.col("orders_count") <= 0}
+    for a in amounts:
+        rules[f"null_{a}"] = F.col(a).isNull()
+    return rules
+
+
+def _refresh(store, table: str, fresh: DataFrame, keys: Sequence[str], amounts: Sequence[str], frozen: Sequence[str], scope: DataFrame | None, mode: str) -> DataFrame:
+    """Validate ``fresh`` rows, then replace the mart rows of the recomputed scope: keys in
+    ``scope`` (or every key when no scope is given) take their new measures, ``frozen``
+    columns of rows already stored keep their value, and a key of the scope that no longer
+    has rows is removed."""
+    from ..operators.quality import enforce
+
+    passed, _ = enforce(fresh, _mart_rules(amounts), mode=mode)
+    current = store.read(table)
+    if current is None:
+        return store.write(table, passed)
+    stored = current.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in frozen])
+    updated = passed.join(stored, list(keys), "left").select(
+        *[F.coalesce(F.col(f"_old_{c}"), F.col(c)).alias(c) if c in frozen else F.col(c) for c in passed.columns]
+    )
+    if scope is None:
+        return store.write(table, updated)
+    untouched = current.join(scope.select(*keys).distinct(), list(keys), "left_anti")
+    return store.write(table, untouched.select(*passed.columns).unionByName(updated))
+
+
+def refresh_settlement(
+    store, sales_facts: DataFrame, orders_dim: DataFrame, restaurants_dim: DataFrame, scope: DataFrame | None = None, mode: str = "raise"
+) -> DataFrame:
+    """Recompute the daily settlement for the (restaurant_key, settlement_date) pairs in
+    ``scope`` (all days when None) from all their facts and store it; stored restaurant
+    names are kept, only measures change."""
+    fresh = settlement_by_day(sales_facts, orders_dim, restaurants_dim)
+    if scope is not None:
+        fresh = fresh.join(scope, SETTLEMENT_KEYS, "left_semi")
+    return _refresh(store, SETTLEMENT_MART, fresh, SETTLEMENT_KEYS, SETTLEMENT_AMOUNTS, ["restaurant_name"], scope, mode)
+
+
+def refresh_ledger(store, facts: DataFrame, scope: DataFrame | None = None, mode: str = "raise") -> DataFrame:
+    """Recompute the monthly courier ledger for the courier-months in ``scope`` (all when
+    None) from all their facts and store it, upserting on (courier, year, month)."""
+    if scope is not None:
+        facts = with_period(facts).join(scope, LEDGER_KEYS, "left_semi").drop("settlement_year", "settlement_month")
+    fresh = courier_ledger(facts).select("courier_key", "courier_name", "settlement_year", "settlement_month", *LEDGER_AMOUNTS)
+    amounts = [a for a in LEDGER_AMOUNTS if a != "orders_count"]
+    return _refresh(store, LEDGER_MART, fresh, LEDGER_KEYS, amounts, [], scope, mode)

@@ -542,6 +542,19 @@ UNION ALL SELECT order_key, 'not_closed', order_status, n FROM joined WHERE know
 UNION ALL SELECT order_key, 'many_deliveries', order_status, n FROM joined WHERE n >= 2
 """
 
+ORDER_COST_RECONCILIATION = WAREHOUSE + r"""
+, costs AS (
+  SELECT order_key, cost FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_key ORDER BY update_ts DESC, object_id DESC) AS rn FROM order_v
+    WHERE order_key IS NOT NULL AND order_status IS NOT NULL AND order_ts IS NOT NULL AND restaurant_key IS NOT NULL
+  ) WHERE rn = 1
+), sales AS (SELECT order_key, sum(total_sum) AS sales_total FROM sales_facts GROUP BY order_key)
+SELECT o.order_key, o.restaurant_key, c.cost::DECIMAL(19,5) AS order_cost, s.sales_total::DECIMAL(19,5) AS sales_total,
+       (s.sales_total - c.cost)::DECIMAL(19,5) AS difference
+FROM dm_orders o JOIN sales s USING (order_key) LEFT JOIN costs c USING (order_key)
+WHERE o.order_status = 'CLOSED' AND c.cost IS DISTINCT FROM s.sales_total
+"""
+
 ORDERS_RESOLVED_PREFIX = WAREHOUSE + r"""
 , staged AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC) AS rn FROM order_docs) WHERE rn = 1

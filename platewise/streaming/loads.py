@@ -94,25 +94,17 @@ def sales_batch(
     rest stay pending for the next batch. Only (restaurant, day) pairs touched by accepted
     events are recomputed, each from all facts of that day.
     """
-    mart_table = "cdm/dm_settlement_report"
-
     def on_batch(batch: DataFrame, epoch: int) -> None:
         rows = Fc.merge_sales_events(store, batch, orders_dim, products_dim)
-        facts = store.read(Fc.SALES_TABLE)
         touched_orders = rows.select("order_key").distinct()
         touched = (
             orders_dim.join(touched_orders, "order_key", "left_semi")
             .select("restaurant_key", F.to_date("order_ts").alias("settlement_date"))
             .distinct()
+            .checkpoint(eager=True)
         )
-        valid, _ = Fc.split_valid_sales(facts)
-        fresh = M.settlement_by_day(valid, orders_dim, restaurants_dim).join(touched, ["restaurant_key", "settlement_date"], "left_semi")
-        mart = store.read(mart_table)
-        if mart is None:
-            merged = fresh
-        else:
-            merged = upsert(mart, fresh, ["restaurant_key", "settlement_date"], ["orders_count"], keep=["restaurant_name"])
-        store.write(mart_table, merged.checkpoint(eager=True))
+        valid, _ = Fc.split_valid_sales(store.read(Fc.SALES_TABLE))
+        M.refresh_settlement(store, valid, orders_dim, restaurants_dim, scope=touched)
 
     return on_batch
 
@@ -131,7 +123,7 @@ def ledger_batch(
     those fact partitions are rewritten) and the changed courier-months (only those ledger
     rows are recomputed, each from all facts of its month).
     """
-    staged_table, facts_table, ledger_table = "stg/api_deliveries", "dds/fct_couriers_deliveries", "cdm/dm_courier_ledger"
+    staged_table, facts_table = "stg/api_deliveries", "dds/fct_couriers_deliveries"
     cols = Fc.DELIVERY_FACT_COLUMNS
     period = ["courier_key", "courier_name", "settlement_year", "settlement_month"]
 
@@ -166,12 +158,6 @@ def ledger_batch(
         months = sorted({f"{r.settlement_year:04d}-{r.settlement_month:02d}" for r in changed.select("settlement_year", "settlement_month").distinct().collect()})
         facts = store.read_partitions(facts_table, months)
 
-        fresh = M.courier_ledger(M.with_period(facts).join(changed, period, "left_semi").select(*cols))
-        ledger = store.read(ledger_table)
-        if ledger is None:
-            merged = fresh
-        else:
-            merged = ledger.join(changed, period, "left_anti").unionByName(fresh.select(*ledger.columns))
-        store.write(ledger_table, merged)
+        M.refresh_ledger(store, facts.select(*cols), scope=changed)
 
     return on_batch

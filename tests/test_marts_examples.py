@@ -123,6 +123,26 @@ def test_settlement_reward_may_be_negative(spark):
     assert r.restaurant_reward_sum == D("-75.00")
 
 
+def test_settlement_refresh_replaces_recomputed_days_and_keeps_names(spark):
+    import tempfile
+
+    from platewise.plans.store import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="platewise-mart-"))
+    facts, orders, restaurants = _settlement_inputs(spark)
+    M.refresh_settlement(store, facts, orders, restaurants)
+    renamed = spark.createDataFrame([("r1", "Grill II")], "restaurant_id string, restaurant_name string")
+    # o1 and o2 are cancelled later; the day is recomputed and has no closed sales left
+    cancelled = orders.withColumn("order_status", F.lit("CANCELLED"))
+    scope = spark.createDataFrame([("r1", dt.date(2026, 2, 1))], "restaurant_key string, settlement_date date")
+    assert M.refresh_settlement(store, facts, cancelled, renamed, scope=scope).count() == 0
+    # back to closed: measures return, a stored name would be kept, a new row takes the current name
+    row = M.refresh_settlement(store, facts, orders, renamed, scope=scope).collect()[0]
+    assert (row.restaurant_name, row.orders_count, row.restaurant_reward_sum) == ("Grill II", 2, D("92.50"))
+    again = M.refresh_settlement(store, facts, orders, restaurants, scope=scope).collect()[0]
+    assert again.restaurant_name == "Grill II"
+
+
 def test_status_match_is_case_sensitive(spark):
     facts, orders, restaurants = _settlement_inputs(spark)
     orders = orders.withColumn("order_status", F.when(F.col("order_key") == "o2", "Closed").otherwise(F.col("order_status")))
