@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import payloads as P
@@ -54,46 +54,78 @@ def in_window(ts: Column, lo: Column, hi: Column) -> Column:
 SALES_MEASURES = ["count", "price", "total_sum", "bonus_payment", "bonus_grant"]
 
 
-def sales_acceptance(events: DataFrame, orders_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
-    """Every distinct bonus transaction with its verdict.
+LINE_FIELDS = ["product_id", "product_name", "quantity", "price", "product_cost", "bonus_payment", "bonus_grant"]
 
-    event_id, order_id, reason (NULL when accepted, else 'unparsable', 'unknown_order' or
-    'unknown_product', the first that applies) and unknown_products (distinct product ids
-    that are not products). An event is accepted only as a whole.
+
+def event_rows(events: DataFrame) -> DataFrame:
+    """One row per product line of each event, or one row with NULL line fields for an
+    event without lines or not parsed."""
+    exploded = events.select(
+        "event_id",
+        "order_id",
+        "parsed",
+        F.posexplode_outer(F.when(F.col("parsed"), F.col("product_payments"))).alias("pos", "line"),
+    )
+    return exploded.select(
+        "event_id",
+        "order_id",
+        "parsed",
+        (F.col("pos") + 1).alias("position"),
+        *[F.col(f"line.{f}").alias(f) for f in LINE_FIELDS],
+    )
+
+
+def judged_rows(rows: DataFrame, orders_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
+    """``event_rows`` with the event's verdict on every row: reason (NULL when accepted, else
+    'unparsable', 'unknown_order' or 'unknown_product', the first that applies) and
+    unknown_products.
+
+    One pass: left joins to the product and order keys, then aggregates over a window per
+    event, which holds only that event's lines. Facts and verdicts are both read from it,
+    so a job that needs one of them parses the outbox once.
     """
-    lines = D.event_lines(events).select("event_id", "product_id")
     products = products_dim.select(F.col("product_id").alias("_p")).distinct()
-    unknown = (
-        lines.join(products, lines.product_id == products._p, "left_anti")
-        .groupBy("event_id")
-        .agg(F.count_distinct("product_id").alias("unknown_products"), F.count(F.lit(1)).alias("_unknown_lines"))
+    orders = orders_dim.select(F.col("order_key").alias("_o")).distinct()
+    r = rows.join(products, rows.product_id == products._p, "left").join(orders, rows.order_id == orders._o, "left")
+    unknown_line = F.col("position").isNotNull() & F.col("_p").isNull()
+    per_event = Window.partitionBy("event_id")
+    r = r.withColumn("_unknown_lines", F.sum(unknown_line.cast("int")).over(per_event)).withColumn(
+        "_unknown_ids", F.collect_set(F.when(unknown_line, F.col("product_id"))).over(per_event)
+    )
+    reason = (
+        F.when(~F.col("parsed"), F.lit("unparsable"))
+        .when(F.col("_o").isNull(), F.lit("unknown_order"))
+        .when(F.col("_unknown_lines") > 0, F.lit("unknown_product"))
     )
-    known_orders = orders_dim.select(F.col("order_key").alias("_o")).distinct()
-    ev = events.select("event_id", "order_id", "parsed")
-    verdict = (
-        ev.join(known_orders, ev.order_id == known_orders._o, "left")
-        .join(unknown, "event_id", "left")
-        .select(
-            "event_id",
-            F.when(F.col("parsed"), F.col("order_id")).alias("order_id"),
-            F.when(~F.col("parsed"), F.lit("unparsable"))
-            .when(F.col("_o").isNull(), F.lit("unknown_order"))
-            .when(F.coalesce(F.col("_unknown_lines"), F.lit(0)) > 0, F.lit("unknown_product"))
-            .alias("reason"),
-            F.when(F.col("parsed"), F.coalesce(F.col("unknown_products"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("unknown_products"),
-        )
+    return r.select(
+        *rows.columns,
+        reason.alias("reason"),
+        F.when(F.col("parsed"), F.size("_unknown_ids")).otherwise(F.lit(0)).cast("int").alias("unknown_products"),
     )
-    return verdict
+
+
+def verdicts(judged: DataFrame) -> DataFrame:
+    """One row per event: event_id, order_id (NULL if not parsed), reason, unknown_products."""
+    return judged.groupBy("event_id").agg(
+        F.max(F.when(F.col("parsed"), F.col("order_id"))).alias("order_id"),
+        F.max("reason").alias("reason"),
+        F.max("unknown_products").alias("unknown_products"),
+    )
+
+
+def sales_acceptance(events: DataFrame, orders_dim: DataFrame, products_dim: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Every distinct bonus transaction with its verdict: event_id, order_id, reason,
+    unknown_products (see ``judged_rows``). An event is accepted only as a whole."""
+    rows = event_rows(events) if rows is None else rows
+    return verdicts(judged_rows(rows, orders_dim, products_dim))
 
 
 def sales_rules() -> dict:
     return {"negative_measure": F.greatest(*[F.col(c) < 0 for c in SALES_MEASURES])}
 
 
-def sales_lines(events: DataFrame, accepted_ids: DataFrame) -> DataFrame:
-    """Lines of accepted events as fact rows, before choosing one row per (order, product)."""
-    lines = D.last_line_per_product(D.event_lines(events).join(accepted_ids, "event_id", "left_semi"))
-    return lines.select(
+def _fact_rows(lines: DataFrame) -> DataFrame:
+    return D.last_line_per_product(lines.where(F.col("position").isNotNull()).drop("parsed")).select(
         F.col("order_id").alias("order_key"),
         F.col("product_id").alias("product_key"),
         "event_id",
@@ -105,6 +137,12 @@ def sales_lines(events: DataFrame, accepted_ids: DataFrame) -> DataFrame:
     )
 
 
+def sales_lines(events: DataFrame, accepted_ids: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Lines of accepted events as fact rows, before choosing one row per (order, product)."""
+    rows = event_rows(events) if rows is None else rows
+    return _fact_rows(rows.join(accepted_ids, "event_id", "left_semi"))
+
+
 def product_sales(events: DataFrame, orders_dim: DataFrame, products_dim: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(facts, pending, rejected) from bonus transactions.
 
@@ -112,10 +150,10 @@ def product_sales(events: DataFrame, orders_dim: DataFrame, products_dim: DataFr
     one row per (order, product), from the greatest event id. pending: events not accepted,
     with their reason. rejected: fact rows with a negative measure.
     """
-    verdict = sales_acceptance(events, orders_dim, products_dim)
-    accepted = verdict.where(F.col("reason").isNull()).select("event_id")
-    pending = verdict.where(F.col("reason").isNotNull())
-    rows = latest_per_key(sales_lines(events, accepted), ["order_key", "product_key"], ["event_id"])
+    judged = judged_rows(event_rows(events), orders_dim, products_dim)
+    pending = verdicts(judged).where(F.col("reason").isNotNull())
+    accepted_lines = _fact_rows(judged.where(F.col("reason").isNull()))
+    rows = latest_per_key(accepted_lines, ["order_key", "product_key"], ["event_id"])
     facts, rejected = split_by_rules(rows, sales_rules())
     return facts, pending, rejected
 
@@ -155,9 +193,10 @@ def merge_sales_events(store, raw: DataFrame, orders_dim: DataFrame, products_di
         raw = raw.unionByName(pending)
     raw = first_per_key(raw, ["id"], ["event_ts", "event_type", "event_value"]).checkpoint(eager=True)
     events = D.bonus_events(raw)
-    verdict = sales_acceptance(events, orders_dim, products_dim).checkpoint(eager=True)
-    accepted = verdict.where(F.col("reason").isNull()).select("event_id")
-    rows = sales_lines(events, accepted).checkpoint(eager=True)
+    # Judged once and kept: the verdicts and the fact rows are written by separate jobs.
+    judged = judged_rows(event_rows(events), orders_dim, products_dim).checkpoint(eager=True)
+    verdict = verdicts(judged)
+    rows = _fact_rows(judged.where(F.col("reason").isNull())).checkpoint(eager=True)
     facts = upsert(store.read(SALES_TABLE), rows, ["order_key", "product_key"], ["event_id"], newer_only=True)
     store.write(SALES_TABLE, facts)
     still = raw.join(verdict.where(F.col("reason").isNotNull()).select(F.col("event_id").alias("id")), "id", "left_semi")
