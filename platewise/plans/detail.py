@@ -18,6 +18,8 @@ from .store import TableStore
 def load_dimension(store: TableStore, table: str, rows: DataFrame, key: str, update: bool = False) -> DataFrame:
     """Merge ``rows`` (unique per ``key``) into ``table`` and return the stored result."""
     cols = ["id", *[c for c in rows.columns if c != "id"]]
+    # Numbering reads the rows twice (keys, then the rows with their ids); materialise them once.
+    rows = rows.checkpoint(eager=True)
     current = store.read(table)
     if current is None:
         return store.write(table, assign_ids(rows, key).select(*cols))

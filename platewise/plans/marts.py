@@ -254,7 +254,8 @@ def _refresh(store, table: str, fresh: DataFrame, keys: Sequence[str], amounts:
     has rows is removed."""
     from ..operators.quality import enforce
 
-    passed, _ = enforce(fresh, _mart_rules(amounts), mode=mode)
+    # Computed once: the checks and the write both read the materialised rows.
+    passed, _ = enforce(fresh.checkpoint(eager=True), _mart_rules(amounts), mode=mode)
     current = store.read(table)
     if current is None:
         return store.write(table, passed)
