@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platewise import jobs
 from platewise.functions.canonical import canonical_json
 from platewise.plans import model as ML
-from platewise.plans.reference_sql import WAREHOUSE
+from platewise.plans.expected_sql import WAREHOUSE
 
 from .conftest import duck
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from platewise import jobs
-from platewise.plans.reference_sql import BY_JOB
+from platewise.plans.expected_sql import BY_JOB
 
 from .conftest import duck
 from .helpers import duck_rows, spark_rows
