@@ -178,11 +178,13 @@ SALES_WORKFLOW = ("dds", "fct_product_sales")
 
 def merge_sales_events(store, raw: DataFrame, orders_dim: DataFrame, products_dim: DataFrame, cursor: dict | None = None) -> DataFrame:
     """Resolve new outbox rows together with the pending ones and merge accepted events into
-    the stored sales facts; returns the fact rows this run produced.
+    the stored sales facts; returns the fact rows this run produced, with their order day.
 
-    A fact row from a smaller event id never replaces one from a greater id, so a retried
-    event cannot overwrite a newer sale. Events that still do not resolve are stored as
-    pending, and the load's ``cursor`` is committed with them, after the facts.
+    The fact table is partitioned by the order's day, and only the days that receive rows
+    are read, merged and rewritten. A fact row from a smaller event id never replaces one
+    from a greater id, so a retried event cannot overwrite a newer sale. Events that still
+    do not resolve are stored as pending, and the load's ``cursor`` is committed with them,
+    after the facts.
     """
     from ..operators.dedup import first_per_key
     from ..operators.merge import upsert
@@ -196,9 +198,12 @@ def merge_sales_events(store, raw: DataFrame, orders_dim: DataFrame, products_di
     # Judged once and kept: the verdicts and the fact rows are written by separate jobs.
     judged = judged_rows(event_rows(events), orders_dim, products_dim).checkpoint(eager=True)
     verdict = verdicts(judged)
-    rows = _fact_rows(judged.where(F.col("reason").isNull())).checkpoint(eager=True)
-    facts = upsert(store.read(SALES_TABLE), rows, ["order_key", "product_key"], ["event_id"], newer_only=True)
-    store.write(SALES_TABLE, facts)
+    order_days = orders_dim.select("order_key", F.to_date("order_ts").alias(FACT_DAY))
+    rows = _fact_rows(judged.where(F.col("reason").isNull())).join(order_days, "order_key", "inner").checkpoint(eager=True)
+    days = sorted(str(r[0]) for r in rows.select(FACT_DAY).distinct().collect())
+    current = store.read_partitions(SALES_TABLE, days) if store.exists(SALES_TABLE) else None
+    merged = upsert(current, rows, ["order_key", "product_key"], ["event_id"], newer_only=True)
+    store.write_partitions(SALES_TABLE, merged, FACT_DAY, days)
     still = raw.join(verdict.where(F.col("reason").isNotNull()).select(F.col("event_id").alias("id")), "id", "left_semi")
     store.write(PENDING_TABLE, still, cursor=(*SALES_WORKFLOW, cursor) if cursor is not None else None)
     return rows

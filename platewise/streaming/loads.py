@@ -103,7 +103,9 @@ def sales_batch(
             .distinct()
             .checkpoint(eager=True)
         )
-        valid, _ = Fc.split_valid_sales(store.read(Fc.SALES_TABLE))
+        # Only the order days the batch touched are read back from the partitioned facts.
+        days = sorted(str(r[0]) for r in touched.select("settlement_date").distinct().collect())
+        valid, _ = Fc.split_valid_sales(store.read_partitions(Fc.SALES_TABLE, days))
         M.refresh_settlement(store, valid, orders_dim, restaurants_dim, scope=touched)
 
     return on_batch

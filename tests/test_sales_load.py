@@ -28,7 +28,9 @@ def _event(spark, event_id, order_id, lines):
 
 
 def _dims(spark, products):
-    orders = spark.createDataFrame([("o1",), ("o2",)], "order_key string")
+    orders = spark.createDataFrame(
+        [("o1", dt.datetime(2026, 3, 1, 11)), ("o2", dt.datetime(2026, 3, 2, 9))], "order_key string, order_ts timestamp_ntz"
+    )
     prods = spark.createDataFrame([(p,) for p in products], "product_id string")
     return orders, prods
 

@@ -67,6 +67,33 @@ def test_ledger_stream_over_many_batches_equals_the_batch_ledger(spark, sf0001):
     assert got == want
 
 
+def test_sales_stream_over_many_batches_equals_the_batch_settlement(spark, sf0001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from platewise import jobs
+    from platewise.jobs import Warehouse
+    from platewise.plans import marts as M
+
+    from .helpers import spark_rows
+
+    root = tempfile.mkdtemp(prefix="platewise-stream-")
+    source = f"{root}/outbox"
+    outbox = spark.read.parquet(f"{sf0001}/bonus_outbox.parquet")
+    # Split the outbox by id into three files, read one per micro-batch.
+    third = outbox.withColumn("t", F.ntile(3).over(Window.orderBy("id", "event_ts")))
+    for t in range(1, 4):
+        third.where(F.col("t") == t).drop("t").coalesce(1).write.parquet(f"{source}/part-{t}")
+    w = Warehouse(spark, sf0001)
+    store = TableStore(spark, f"{root}/wh")
+    on_batch = L.sales_batch(store, w.orders.checkpoint(eager=True), w.products.checkpoint(eager=True), w.restaurants)
+    L.run_stream(spark, source, SOURCE_SCHEMAS["bonus_outbox"], on_batch, f"{root}/ckpt", files_per_batch=1)
+    cols = ["restaurant_key", "restaurant_name", "settlement_date", "orders_count", *M.SETTLEMENT_AMOUNTS]
+    got = spark_rows(store.read(M.SETTLEMENT_MART).select(*cols))
+    want = spark_rows(jobs.settlement_report(spark, sf0001).select(*cols))
+    assert got == want
+
+
 def test_outbox_stream_restart_and_replay_give_each_event_once(spark):
     root = tempfile.mkdtemp(prefix="platewise-stream-")
     source = f"{root}/outbox"
