@@ -44,6 +44,16 @@ def test_window_reload_rewrites_only_touched_days(spark):
     assert all(os.path.isdir(p) for p in folders_before.values())
 
 
+def test_reopened_store_sees_the_same_partitioned_table(spark):
+    root = tempfile.mkdtemp(prefix="platewise-facts-")
+    store = TableStore(spark, root)
+    facts = _facts(spark, [("a", dt.datetime(2026, 1, 1, 9)), ("b", dt.datetime(2026, 1, 3, 9))])
+    Fc.reload_window(store, "f", facts, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 3, 23, 59, 59))
+    reopened = TableStore(spark, root)
+    assert sorted(r.delivery_key for r in reopened.read("f").collect()) == ["a", "b"]
+    assert sorted(r.delivery_key for r in reopened.read_partitions("f", ["2026-01-03"]).collect()) == ["b"]
+
+
 def test_catch_up_appends_from_latest_loaded_time_once(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="platewise-facts-"))
     all_facts = _facts(
