@@ -322,27 +322,33 @@ def top_products_by_restaurant_month(spark: SparkSession, source_dir: str) -> Da
 
 
 def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and their value per restaurant, day and latest status, for operations."""
     return A.order_status_daily(Sources(spark, source_dir).order_docs)
 
 
 def approx_daily_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closed orders and estimated distinct customers per restaurant and day."""
     return A.approx_daily_customers(Sources(spark, source_dir).order_docs)
 
 
 def delivery_minutes_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median and 90th-percentile delivery minutes per restaurant and month."""
     w = Warehouse(spark, source_dir)
     return A.delivery_minutes_quantiles(w.deliveries, w.orders)
 
 
 def heavy_hitter_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurants carrying at least one percent of all deliveries."""
     return A.heavy_hitter_restaurants(Warehouse(spark, source_dir).staged_deliveries)
 
 
 def late_delivery_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deliveries first pulled after the daily fact reload for their order day had run."""
     return A.late_delivery_arrivals(Sources(spark, source_dir).delivery_feed)
 
 
 def bonus_flow_by_user_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonus points paid and granted per bonus account and month."""
     s = Sources(spark, source_dir)
     return A.bonus_flow_by_user_month(s.bonus_outbox, s.bonus_users)
 
@@ -359,6 +365,7 @@ def deliveries_slice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def courier_renames(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Couriers whose name changed between pulls (the dimension keeps the first name)."""
     return A.courier_renames(Sources(spark, source_dir).courier_feed)
 
 
@@ -393,31 +400,37 @@ def document_increment(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_item_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per item line of each order's latest document version."""
     return R.order_item_lines(Sources(spark, source_dir).order_docs)
 
 
 def canonical_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restaurant documents as canonical JSON text, so equal documents give equal text."""
     from .functions.canonical import canonical_documents as canon
 
     return canon(Sources(spark, source_dir).restaurant_docs)
 
 
 def delivery_row_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every detail-layer rule each staged delivery breaks."""
     w = Warehouse(spark, source_dir)
     return R.delivery_row_checks(w.staged_deliveries, w.orders, w.src.courier_feed)
 
 
 def outbox_event_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every rule each bonus transaction breaks before it can become facts."""
     s = Sources(spark, source_dir)
     return R.outbox_event_checks(s.bonus_outbox, s.bonus_users)
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys repeated where the warehouse requires them to be unique."""
     w = Warehouse(spark, source_dir)
     return R.duplicate_key_report(w.staged_deliveries, w.src.bonus_users, w.src.bonus_outbox)
 
 
 def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References from orders, deliveries, sales and accounts that name no parent row."""
     w = Warehouse(spark, source_dir)
     return R.orphan_report(
         Dm.latest_orders(w.src.order_docs),
@@ -439,6 +452,7 @@ def order_cost_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def settlement_delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose status and delivery records disagree, between the two payout flows."""
     w = Warehouse(spark, source_dir)
     return R.settlement_delivery_reconciliation(w.orders, w.staged_deliveries)
 
@@ -456,6 +470,7 @@ def orders_resolved_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def batched_sales_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted and pending bonus transactions after each daily batch of the outbox."""
     s = Sources(spark, source_dir)
     return A.batched_sales_replay(s.order_docs, s.user_docs, s.restaurant_docs, s.bonus_outbox)
 
