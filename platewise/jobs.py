@@ -162,16 +162,18 @@ def restaurant_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Restaurant dimension with name versions and validity intervals."""
     hist = Dm.restaurant_history(Sources(spark, source_dir).restaurant_docs)
     keyed = hist.withColumn("_version", F.concat_ws("|", "restaurant_id", F.date_format("active_from", "yyyy-MM-dd HH:mm:ss.SSSSSS")))
-    return assign_ids(keyed, "_version").select("id", "restaurant_id", "restaurant_name", "active_from", "active_to")
+    rows = assign_ids(keyed, "_version").select("id", "restaurant_id", "restaurant_name", "active_from", "active_to")
+    return _fresh_store(spark, "restaurant-history").write("dds/dm_restaurants", rows)
 
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension with versions for name, price and owner changes."""
     hist = Dm.product_history(Sources(spark, source_dir).restaurant_docs)
     keyed = hist.withColumn("_version", F.concat_ws("|", "product_id", F.date_format("active_from", "yyyy-MM-dd HH:mm:ss.SSSSSS")))
-    return assign_ids(keyed, "_version").select(
+    rows = assign_ids(keyed, "_version").select(
         "id", "product_id", "restaurant_key", "product_name", "product_price", "active_from", "active_to"
     )
+    return _fresh_store(spark, "product-history").write("dds/dm_products", rows)
 
 
 def restaurant_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
