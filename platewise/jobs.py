@@ -468,7 +468,13 @@ def orders_resolved_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
     ).join(w.restaurants.select(F.col("restaurant_id").alias("_r")), F.col("restaurant_key") == F.col("_r"), "left")
     resolved = F.col("usable") & F.col("_u").isNotNull() & F.col("_r").isNotNull()
     loaded, _ = resolved_prefix(versions, ["update_ts", "object_id"], resolved)
-    return loaded.select(F.col("object_id").alias("order_key"), "order_status", "update_ts")
+    loaded = loaded.select(F.col("object_id").alias("order_key"), "order_status", "update_ts").checkpoint(eager=True)
+    # The cursor is the last loaded position; the next run starts after it, at the first
+    # order that did not resolve.
+    last = loaded.agg(F.max(F.struct("update_ts", "order_key")).alias("c")).first()["c"]
+    cursor = {"update_ts": last["update_ts"].isoformat(sep=" ", timespec="microseconds"), "object_id": last["order_key"]} if last else {}
+    store = _fresh_store(spark, "orders-prefix")
+    return store.write("dds/dm_orders", loaded, cursor=("dds", "dm_orders", cursor))
 
 
 def batched_sales_replay(spark: SparkSession, source_dir: str) -> DataFrame:
