@@ -63,9 +63,9 @@ def _hits(docs: DataFrame, windows: DataFrame, window: int) -> DataFrame:
     more foreign shingles pass, which the joins that follow discard.
     """
     slot = F.col("shingle").bitwiseAND((1 << _FILTER_BITS) - 1)
-    cells = windows.groupBy(F.shiftright(slot, 5).alias("cell")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(31).cast("int"))).alias("bits")).toPandas()
+    cells = windows.groupBy(F.shiftright(slot, 5).alias("cell")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(31).cast("int"))).alias("bits")).toArrow()
     table = np.zeros(1 << (_FILTER_BITS - 5), np.uint32)
-    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).astype(np.uint32)
+    table[cells["cell"].to_numpy()] = cells["bits"].to_numpy().astype(np.uint32)
     known = docs.sparkSession.sparkContext.broadcast(table)
     sizes = [r["size"] for r in windows.select("size").distinct().collect()]
 

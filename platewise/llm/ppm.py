@@ -150,8 +150,8 @@ def learn_trie(texts: DataFrame, context_bytes: int = CONTEXT_BYTES, max_nodes:
     rows, depth = total(texts.select("text").mapInArrow(count, "code long, n long")), context_bytes
     while depth and rows.count() > max_nodes:
         rows, depth = total(rows.withColumn("code", F.col("code").bitwiseAND((1 << 8 * depth) - 1))), depth - 1
-    counted = rows.toPandas().sort_values("code")
-    return ContextTrie(counted["code"].to_numpy(np.int64).view(np.uint64), counted["n"].to_numpy(np.float64), depth)
+    counted = rows.toArrow()
+    return ContextTrie(counted["code"].to_numpy().view(np.uint64), counted["n"].to_numpy().astype(np.float64), depth)
 
 
 def _word_hashes(text: bytes | None) -> np.ndarray:
