@@ -73,13 +73,17 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _passages(docs: DataFrame, window: int) -> DataFrame:
-    """Every document cut into ranges of windows with one anchor: ``anchor, passage, doc_id, start, windows``."""
+    """Every document cut into ranges of windows with one anchor: ``anchor, passage, doc_id, start, windows, inner``.
+
+    ``inner`` marks a range in which the anchor itself recurs, as in text that says the same over
+    and over. Only such a range can hold a repeat of its own windows.
+    """
     group = min(_ANCHOR_WORDS, window)
     factor = np.uint64(0x9E3779B97F4A7C15)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
-            found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(5)]
+            found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(6)]
             for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
                 words = (text or b"").split()
                 if len(words) < window:
@@ -91,16 +95,16 @@ def _passages(docs: DataFrame, window: int) -> DataFrame:
                 groups = (groups ^ groups >> np.uint64(32)) * factor
                 anchor = np.lib.stride_tricks.sliding_window_view(groups, window - group + 1).argmin(axis=1)
                 anchor += np.arange(len(anchor))
-                start = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
+                start = np.concatenate([[0], np.flatnonzero(np.diff(groups[anchor])) + 1])
                 end = np.append(start[1:], len(anchor))
                 content = [xxhash.xxh3_64_intdigest(b" ".join(words[a : b + window - 1])) for a, b in zip(start.tolist(), end.tolist())]
-                row = (groups[anchor[start]].view(np.int64), np.array(content, np.uint64).view(np.int64), np.full(len(start), doc), start, end - start)
+                row = (groups[anchor[start]].view(np.int64), np.array(content, np.uint64).view(np.int64), np.full(len(start), doc), start, end - start, anchor[start] != anchor[end - 1])
                 for column, values in zip(found, row):
                     column.append(values)
-            anchor, passage, doc, start, windows = (np.concatenate(x) for x in found)
-            yield pa.RecordBatch.from_pydict({"anchor": anchor, "passage": passage, "doc_id": doc, "start": start.astype(np.int32), "windows": windows.astype(np.int32)})
+            anchor, passage, doc, start, windows, inner = (np.concatenate(x) for x in found)
+            yield pa.RecordBatch.from_pydict({"anchor": anchor, "passage": passage, "doc_id": doc, "start": start.astype(np.int32), "windows": windows.astype(np.int32), "inner": inner.astype(bool)})
 
-    return docs.mapInArrow(cut, "anchor long, passage long, doc_id long, start int, windows int")
+    return docs.mapInArrow(cut, "anchor long, passage long, doc_id long, start int, windows int, inner boolean")
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
@@ -167,7 +171,7 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
         .withColumn("varied", F.min("passage").over(anchor) != F.max("passage").over(anchor))
         .withColumn("crowded", F.count("*").over(anchor) > _SHARD_ROWS)
         .withColumn("copy", place > F.min(place).over(passage))
-        .where("varied or copy")
+        .where("varied or copy or inner")
         .checkpoint()
     )
     matched = _matches(_texts(texts, shared.where("not copy"), window_words), window_words)
