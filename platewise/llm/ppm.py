@@ -31,6 +31,7 @@ _EDGE = b"\xff"  # never part of UTF-8: stands before a text and ends it
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _BLOCK_BYTES = 8 << 20
 _SMOOTHING = 0.1
+_BUCKET_BITS = 22
 
 
 def _strings(text: bytes, depth: int) -> np.ndarray:
@@ -78,20 +79,45 @@ class ContextTrie:
         return levels
 
     @cached_property
-    def _known(self) -> np.ndarray:
-        """log10 of the probability of every string's last byte after the others, at full depth."""
+    def _known(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every string of full depth with log10 of its last byte's probability, in buckets by hash.
+
+        The third array has the start of each bucket, so that a string is found in a step or two.
+        """
         codes, counts, contexts, total, different, _ = self.levels[-1]
         at, _ = _find(contexts, codes >> np.uint64(8))
-        return np.log10(counts / (total[at] + different[at])) if len(codes) else counts
+        logs = np.log10(counts / (total[at] + different[at])) if len(codes) else counts
+        bucket = self._bucket(codes)
+        order = np.argsort(bucket, kind="stable")
+        starts = np.searchsorted(bucket[order], np.arange((1 << _BUCKET_BITS) + 1))
+        return codes[order], logs[order], starts.astype(np.int32)
+
+    @staticmethod
+    def _bucket(strings: np.ndarray) -> np.ndarray:
+        return (strings * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _BUCKET_BITS)).astype(np.int64)
 
     def log_probabilities(self, strings: np.ndarray) -> np.ndarray:
         """log10 of the probability of each string's last byte after the others.
 
         An escape weighs as much as there are different bytes in its context.
         """
-        at, known = _find(self.levels[-1][0], strings)
-        result = self._known[at] if len(self._known) else np.zeros(len(strings))
-        new = np.flatnonzero(~known)
+        codes, logs, starts = self._known
+        bucket = self._bucket(strings)
+        result, at, end = np.zeros(len(strings)), starts[bucket], starts[bucket + 1]
+        open_ = new = np.arange(len(strings))
+        if len(codes):
+            found = codes[np.minimum(at, len(codes) - 1)] == strings  # most are the first of their bucket
+            result[found] = logs[at[found]]
+            open_, new = np.flatnonzero(~found), []
+            while len(open_):
+                at[open_] += 1
+                over = at[open_] >= end[open_]
+                new.append(open_[over])
+                open_ = open_[~over]
+                found = codes[at[open_]] == strings[open_]
+                result[open_[found]] = logs[at[open_[found]]]
+                open_ = open_[~found]
+            new = np.concatenate([np.zeros(0, np.int64), *new])
         if len(new):
             result[new] = self._escaped(strings[new])
         return result
