@@ -105,6 +105,4 @@ def parse_once(df: DataFrame, column: str, schema: T.StructType, keep: list[str]
     expressions, which would run the JSON parser once per referenced field; it cannot do
     that through a generator, so every later use reads the parsed struct.
     """
-    from ..sources.tables import spread_small_scan
-
-    return spread_small_scan(df).select(*keep, F.inline(F.array(F.struct(parse(column, schema).alias(name)))))
+    return df.select(*keep, F.inline(F.array(F.struct(parse(column, schema).alias(name)))))

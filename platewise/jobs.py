@@ -320,9 +320,19 @@ def top_products_by_restaurant_month(spark: SparkSession, source_dir: str) -> Da
     return M.top_products(w.sales[0], w.orders, w.products)
 
 
+def platform_monthly_result(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the platform keeps each month after paying restaurants and couriers."""
+    return M.platform_monthly_result(settlement_report(spark, source_dir), courier_ledger(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reports and analytics
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-order month who order again in later months."""
+    return A.customer_retention(Warehouse(spark, source_dir).orders)
+
+
 def order_status_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and their value per restaurant, day and latest status, for operations."""
     return A.order_status_daily(Sources(spark, source_dir).order_docs)

@@ -26,7 +26,8 @@ def upsert(
 ) -> DataFrame:
     """Insert new keys and overwrite existing ones with the last incoming row per key.
 
-    ``keep`` lists target columns an update leaves alone (such as a surrogate id).
+    ``keep`` lists target columns an update leaves alone (such as a surrogate id); a new key
+    takes them from its incoming row.
     With ``newer_only`` an incoming row replaces a stored one only if its ``order`` is
     greater, so an old version arriving late never overwrites a newer one.
     An update to NULL stores NULL: the new row is chosen by presence, not by coalesce.
@@ -48,7 +49,7 @@ def upsert(
                 *[F.coalesce(F.col(f"_keep_{c}"), F.col(c)).alias(c) if c in keep else F.col(c) for c in cols]
             )
         return kept.select(*cols)
-    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
+    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_in_old"))
     n = latest.select(*[F.col(c).alias(f"_n_{c}") for c in latest.columns], F.lit(True).alias("_in_new"))
     cond = None
     for k in keys:
@@ -60,8 +61,10 @@ def upsert(
     for c in cols:
         if c in keys:
             out.append(F.when(present, F.col(f"_n_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
-        elif c in keep or c not in latest.columns:
+        elif c not in latest.columns:
             out.append(F.col(f"_t_{c}").alias(c))
+        elif c in keep:
+            out.append(F.when(F.col("_in_old").isNotNull(), F.col(f"_t_{c}")).otherwise(F.col(f"_n_{c}")).alias(c))
         else:
             out.append(F.when(present, F.col(f"_n_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
     return joined.select(*out)
@@ -84,14 +87,6 @@ def insert_if_absent(target: DataFrame | None, incoming: DataFrame, keys: Sequen
     return target.unionByName(fresh.select(*target.columns))
 
 
-def new_rows_only(target: DataFrame | None, incoming: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows ``insert_if_absent`` would add (first per unseen key)."""
-    first = first_per_key(incoming, keys, order)
-    if target is None:
-        return first
-    return first.join(target.select(*keys), list(keys), "left_anti")
-
-
 def in_closed_range(ts: Column, lo, hi) -> Column:
     return (ts >= lo) & (ts <= hi)
 

@@ -49,5 +49,4 @@ def repeated_keys(df: DataFrame, keys: Sequence[str], count_of: str | None = Non
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose ``fk`` is NULL or names no parent ``pk``."""
     parents = parent.select(F.col(pk).alias("_pk")).distinct()
-    with_key = child.where(F.col(fk).isNotNull()).join(parents, F.col(fk) == F.col("_pk"), "left_anti")
-    return with_key.unionByName(child.where(F.col(fk).isNull()))
+    return child.join(parents, F.col(fk) == F.col("_pk"), "left_anti")

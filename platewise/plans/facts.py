@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -176,7 +177,9 @@ PENDING_TABLE = "dds/pending_sales_events"
 SALES_WORKFLOW = ("dds", "fct_product_sales")
 
 
-def merge_sales_events(store, raw: DataFrame, orders_dim: DataFrame, products_dim: DataFrame, cursor: dict | None = None) -> DataFrame:
+def merge_sales_events(
+    store, raw: DataFrame, orders_dim: DataFrame, products_dim: DataFrame, cursor: dict | None = None, before_write: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
     """Resolve new outbox rows together with the pending ones and merge accepted events into
     the stored sales facts; returns the fact rows this run produced, with their order day.
 
@@ -184,7 +187,7 @@ def merge_sales_events(store, raw: DataFrame, orders_dim: DataFrame, products_di
     are read, merged and rewritten. A fact row from a smaller event id never replaces one
     from a greater id, so a retried event cannot overwrite a newer sale. Events that still
     do not resolve are stored as pending, and the load's ``cursor`` is committed with them,
-    after the facts.
+    after the facts. ``before_write`` gets the new fact rows before anything is stored.
     """
     from ..operators.dedup import first_per_key
     from ..operators.merge import upsert
@@ -200,6 +203,8 @@ def merge_sales_events(store, raw: DataFrame, orders_dim: DataFrame, products_di
     verdict = verdicts(judged)
     order_days = orders_dim.select("order_key", F.to_date("order_ts").alias(FACT_DAY))
     rows = _fact_rows(judged.where(F.col("reason").isNull())).join(order_days, "order_key", "inner").checkpoint(eager=True)
+    if before_write:
+        before_write(rows)
     days = sorted(str(r[0]) for r in rows.select(FACT_DAY).distinct().collect())
     current = store.read_partitions(SALES_TABLE, days) if store.exists(SALES_TABLE) else None
     merged = upsert(current, rows, ["order_key", "product_key"], ["event_id"], newer_only=True)

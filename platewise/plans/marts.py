@@ -289,3 +289,18 @@ def refresh_ledger(store, facts: DataFrame, scope: DataFrame | None = None, mode
     fresh = courier_ledger(facts).select("courier_key", "courier_name", "settlement_year", "settlement_month", *LEDGER_AMOUNTS)
     amounts = [a for a in LEDGER_AMOUNTS if a != "orders_count"]
     return _refresh(store, LEDGER_MART, fresh, LEDGER_KEYS, amounts, [], scope, mode)
+
+
+def platform_monthly_result(settlement: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What the platform keeps per month: restaurant fees and tips less courier payouts.
+
+    A month that has rows in one of the two marts only counts as zero in the other.
+    """
+    amounts = ["restaurant_fees", "restaurant_payouts", "courier_payouts", "tips"]
+    none = F.lit(0).cast("decimal(14,2)")
+    fees = settlement.select(
+        F.year("settlement_date").alias("year"), F.month("settlement_date").alias("month"), F.col("order_processing_fee"), F.col("restaurant_reward_sum"), none, none
+    ).toDF("year", "month", *amounts)
+    pay = ledger.select("settlement_year", "settlement_month", none, none, "courier_reward_sum", "courier_tips_sum").toDF("year", "month", *amounts)
+    sums = fees.union(pay).groupBy("year", "month").agg(*(F.sum(c).cast("decimal(24,2)").alias(c) for c in amounts))
+    return sums.withColumn("platform_result", (F.col("restaurant_fees") + F.col("tips") - F.col("courier_payouts")).cast("decimal(24,2)"))

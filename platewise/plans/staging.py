@@ -40,20 +40,26 @@ TABLES = {
 }
 
 
-def catch_up(load: Callable[[], int], max_runs: int = 1_000_000) -> int:
+def catch_up(load: Callable[[], int]) -> int:
     """Run ``load`` until a run loads nothing; returns the number of runs that loaded rows."""
     runs = 0
-    while runs < max_runs and load() > 0:
+    while load() > 0:
         runs += 1
     return runs
 
 
 def load_ranks(store: TableStore, ranks: DataFrame, batch_size: int = DOCUMENT_BATCH) -> int:
-    """Upsert the next ``batch_size`` ranks after the id cursor, smallest ids first."""
-    cursor = store.get_cursor(LAYER, "stg_ranks", {"last_loaded_id": FIRST_ID})["last_loaded_id"]
+    """Upsert the next ``batch_size`` ranks after the id cursor, smallest ids first.
+
+    A run that finds none ends the pass over the table. The next run starts again from the first id,
+    so a rank changed in the source overwrites the staged row.
+    """
+    saved = store.get_cursor(LAYER, "stg_ranks", {"last_loaded_id": FIRST_ID})
+    cursor = FIRST_ID if saved.get("pass_ended") else saved["last_loaded_id"]
     batch = next_batch(ranks, ["id"], [cursor], batch_size).checkpoint(eager=True)
     stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).first()
     if not stats["n"]:
+        store.set_cursor(LAYER, "stg_ranks", {**saved, "pass_ended": True})
         return 0
     merged = upsert(store.read(TABLES["stg_ranks"]), batch, ["id"], ["id"])
     store.write(TABLES["stg_ranks"], merged, cursor=(LAYER, "stg_ranks", {"last_loaded_id": int(stats["top"])}))

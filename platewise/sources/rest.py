@@ -1,8 +1,9 @@
 """Paged REST endpoints (couriers, deliveries, restaurants) as a Spark data source.
 
 Each input partition is one slice of the endpoint (for example one restaurant, or one
-delivery-time range) and pages through it on an executor, ``offset`` by ``limit``, until
-a short or empty page, so no response passes through the driver. How a page is fetched is
+delivery-time range) and pages through it on an executor until an empty page, so no response
+passes through the driver. The offset moves by the objects received, since a server may send
+fewer than asked for long before the end. How a page is fetched is
 pluggable: the ``fetcher`` option names a function ``fetch(endpoint, params, options) ->
 list[dict]`` as ``module:function``; the default calls the HTTP endpoint.
 
@@ -93,9 +94,9 @@ class PagedEndpointReader(DataSourceReader):
             page = fetch(self.options["endpoint"], {**base, "limit": limit, "offset": offset}, self.options)
             for item in page:
                 yield tuple(_convert(item.get(f.name), f.dataType) for f in fields)
-            if len(page) < limit:
+            if not page:
                 return
-            offset += limit
+            offset += len(page)
 
 
 class PagedEndpoint(DataSource):
@@ -116,13 +117,16 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PagedEndpoint)
 
 
-def delivery_slices(restaurant_ids: list[str], start: dt.datetime, end: dt.datetime, step: dt.timedelta) -> str:
-    """Slices for the deliveries endpoint: each restaurant and half-open time range [from, to)."""
+def delivery_slices(
+    restaurant_ids: list[str], start: dt.datetime, end: dt.datetime, step: dt.timedelta, bounds: tuple[str, str] = ("from_date", "to_date")
+) -> str:
+    """Slices for the deliveries endpoint: each restaurant and half-open time range, whose two
+    query parameters ``bounds`` names."""
     out = []
     for rid in restaurant_ids:
         t = start
         while t < end:
             nxt = min(t + step, end)
-            out.append({"restaurant_id": rid, "from": t.strftime("%Y-%m-%d %H:%M:%S"), "to": nxt.strftime("%Y-%m-%d %H:%M:%S")})
+            out.append({"restaurant_id": rid, bounds[0]: t.strftime("%Y-%m-%d %H:%M:%S"), bounds[1]: nxt.strftime("%Y-%m-%d %H:%M:%S")})
             t = nxt
     return json.dumps(out)

@@ -80,19 +80,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores, round-robin.
-
-    Parquet splits at row-group boundaries, so a small export written as one row group is
-    read by a single task and its JSON parsed on one core. Large inputs already have more
-    splits than cores and are returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class Sources:
     """The raw inputs under one folder, read lazily by name."""
 

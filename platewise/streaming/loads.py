@@ -81,6 +81,16 @@ def latest_version_batch(store: TableStore, table: str, key: str, order: str) ->
     return on_batch
 
 
+def remember(store: TableStore, table: str, changed: DataFrame) -> DataFrame:
+    """Add to the stored list of what a mart has yet to recompute.
+
+    It is written before the tables a mart reads and emptied after the mart. A batch that
+    stops in between and runs again therefore also finds what its first attempt had changed.
+    """
+    left = store.read(table)
+    return store.write(table, (changed if left is None else left.unionByName(changed)).distinct().checkpoint(eager=True))
+
+
 def sales_batch(
     store: TableStore,
     orders_dim: DataFrame,
@@ -94,19 +104,20 @@ def sales_batch(
     rest stay pending for the next batch. Only (restaurant, day) pairs touched by accepted
     events are recomputed, each from all facts of that day.
     """
+    stale = "cdm/stale_settlement_days"
+
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        rows = Fc.merge_sales_events(store, batch, orders_dim, products_dim)
-        touched_orders = rows.select("order_key").distinct()
-        touched = (
-            orders_dim.join(touched_orders, "order_key", "left_semi")
-            .select("restaurant_key", F.to_date("order_ts").alias("settlement_date"))
-            .distinct()
-            .checkpoint(eager=True)
-        )
+        def note(rows: DataFrame) -> None:
+            days = orders_dim.join(rows, "order_key", "left_semi").select("restaurant_key", F.to_date("order_ts").alias("settlement_date"))
+            remember(store, stale, days)
+
+        Fc.merge_sales_events(store, batch, orders_dim, products_dim, before_write=note)
+        touched = store.read(stale)
         # Only the order days the batch touched are read back from the partitioned facts.
         days = sorted(str(r[0]) for r in touched.select("settlement_date").distinct().collect())
         valid, _ = Fc.split_valid_sales(store.read_partitions(Fc.SALES_TABLE, days))
         M.refresh_settlement(store, valid, orders_dim, restaurants_dim, scope=touched)
+        store.write(stale, touched.limit(0))
 
     return on_batch
 
@@ -125,7 +136,7 @@ def ledger_batch(
     those fact partitions are rewritten) and the changed courier-months (only those ledger
     rows are recomputed, each from all facts of its month).
     """
-    staged_table, facts_table = "stg/api_deliveries", "dds/fct_couriers_deliveries"
+    staged_table, facts_table, stale = "stg/api_deliveries", "dds/fct_couriers_deliveries", "cdm/stale_courier_months"
     cols = Fc.DELIVERY_FACT_COLUMNS
     period = ["courier_key", "courier_name", "settlement_year", "settlement_month"]
 
@@ -140,7 +151,9 @@ def ledger_batch(
             moved = before.join(batch.select("delivery_id"), "delivery_id", "left_semi").select(F.col("order_id").alias("order_key"))
             affected = affected.unionByName(moved)
         affected = affected.distinct().checkpoint(eager=True)
-        staged = store.write(staged_table, upsert(before, batch, ["delivery_id"], ["fetched_at"], newer_only=True))
+        # Staging is stored after the facts: until then a batch that runs again still sees which
+        # orders its deliveries named before.
+        staged = upsert(before, batch, ["delivery_id"], ["fetched_at"], newer_only=True).checkpoint(eager=True)
 
         scope = staged.join(affected.withColumnRenamed("order_key", "order_id"), "order_id", "left_semi")
         deliveries, _ = Dm.deliveries(scope, orders_dim, courier_feed)
@@ -150,16 +163,18 @@ def ledger_batch(
         old_rows = old_facts.join(affected, "order_key", "left_semi") if old_facts is not None else None
         changed_rows = new_rows if old_rows is None else new_rows.unionByName(old_rows)
         days = [r[0] for r in changed_rows.select(Fc.FACT_DAY).distinct().collect()]
-        changed = periods(changed_rows).distinct().checkpoint(eager=True)
+        changed = remember(store, stale, periods(changed_rows))
         if old_facts is None:
             content = new_rows
         else:
             keep = old_facts.where(F.col(Fc.FACT_DAY).isin(days)).join(affected, "order_key", "left_anti")
             content = keep.unionByName(new_rows.select(*old_facts.columns))
         store.write_partitions(facts_table, content, Fc.FACT_DAY, days)
+        store.write(staged_table, staged)
         months = sorted({f"{r.settlement_year:04d}-{r.settlement_month:02d}" for r in changed.select("settlement_year", "settlement_month").distinct().collect()})
         facts = store.read_partitions(facts_table, months)
 
         M.refresh_ledger(store, facts.select(*cols), scope=changed)
+        store.write(stale, changed.limit(0))
 
     return on_batch

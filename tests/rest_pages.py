@@ -27,9 +27,9 @@ def fetch(endpoint: str, params: dict, options: dict) -> list[dict]:
     rows = {"couriers": COURIERS, "deliveries": DELIVERIES}[endpoint]
     if "restaurant_id" in params:
         rows = [r for r in rows if r["restaurant_id"] == params["restaurant_id"]]
-    if "from" in params:
-        rows = [r for r in rows if params["from"] <= r["delivery_ts"] < params["to"]]
+    if "from_date" in params:
+        rows = [r for r in rows if params["from_date"] <= r["delivery_ts"] < params["to_date"]]
     if "sort_field" in params:
         rows = sorted(rows, key=lambda r: r[params["sort_field"]], reverse=params.get("sort_direction") == "desc")
-    offset, limit = int(params["offset"]), int(params["limit"])
+    offset, limit = int(params["offset"]), min(int(params["limit"]), int(options.get("server_limit", 1000)))
     return rows[offset : offset + limit]

@@ -149,3 +149,26 @@ def test_status_match_is_case_sensitive(spark):
     r = M.settlement_by_day(facts, orders, restaurants).collect()[0]
     assert r.orders_count == 1
     assert r.orders_total_sum == D("250.00")
+
+
+def test_platform_keeps_fees_and_tips_less_courier_payouts(spark):
+    settlement = spark.createDataFrame(
+        [(dt.date(2026, 1, 3), D("600"), D("1800")), (dt.date(2026, 1, 9), D("400"), D("1200"))],
+        "settlement_date date, order_processing_fee decimal(14,2), restaurant_reward_sum decimal(14,2)",
+    )
+    ledger = spark.createDataFrame(
+        [(2026, 1, D("495"), D("100")), (2026, 2, D("30"), D("5"))],
+        "settlement_year int, settlement_month int, courier_reward_sum decimal(14,2), courier_tips_sum decimal(14,2)",
+    )
+    rows = {(r.year, r.month): (r.restaurant_payouts, r.platform_result) for r in M.platform_monthly_result(settlement, ledger).collect()}
+    assert rows == {(2026, 1): (D("3000.00"), D("605.00")), (2026, 2): (D("0.00"), D("-25.00"))}
+
+
+def test_retention_has_a_row_for_every_month_up_to_the_latest(spark):
+    from platewise.plans import analytics as A
+
+    orders = [("a", "2026-01-31 23:00:00", "CLOSED"), ("a", "2026-03-01 00:00:00", "CLOSED"), ("a", "2026-03-02 00:00:00", "CLOSED"), ("b", "2026-01-01 00:00:00", "CLOSED")]
+    orders += [("c", "2026-03-05 00:00:00", "CLOSED"), ("b", "2026-04-05 00:00:00", "CANCELLED")]
+    df = spark.createDataFrame(orders, "user_key string, t string, order_status string").selectExpr("user_key", "cast(t as timestamp_ntz) as order_ts", "order_status")
+    rows = sorted((str(r.cohort_month), r.months_since, r.cohort_size, r.customers, r.orders) for r in A.customer_retention(df).collect())
+    assert rows == [("2026-01-01", 0, 2, 2, 2), ("2026-01-01", 1, 2, 0, 0), ("2026-01-01", 2, 2, 1, 2), ("2026-03-01", 0, 1, 1, 1)]

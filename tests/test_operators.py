@@ -141,3 +141,12 @@ def test_latest_and_first_per_key(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("a", 2, "z"), ("b", 1, "w")], "k string, ts int, v string")
     assert {r.k: r.v for r in latest_per_key(df, ["k"], ["ts"]).collect()} == {"a": "y", "b": "w"}
     assert {r.k: r.v for r in first_per_key(df, ["k"], ["ts"]).collect()} == {"a": "x", "b": "w"}
+
+
+def test_partial_upsert_keeps_a_new_row_whole(spark):
+    from platewise.operators.merge import upsert_columns
+
+    target = spark.createDataFrame([(1, "old", 10)], "id int, name string, amount int")
+    incoming = spark.createDataFrame([(1, "new", 11), (2, "fresh", 20)], "id int, name string, amount int")
+    merged = upsert_columns(target, incoming, ["id"], ["amount"], ["amount"])
+    assert sorted(map(tuple, merged.collect())) == [(1, "old", 11), (2, "fresh", 20)]

@@ -40,3 +40,10 @@ def test_delivery_slices_cover_restaurants_and_half_open_ranges(spark):
     ids = [r.delivery_id for r in df.collect()]
     assert sorted(ids) == sorted(d["delivery_id"] for d in rest_pages.DELIVERIES)
     assert len(ids) == len(set(ids))
+
+
+def test_a_server_that_sends_short_pages_is_read_to_the_end(spark):
+    rest.register(spark)
+    options = {"endpoint": "couriers", "fetcher": "tests.rest_pages:fetch", "limit": "10", "server_limit": "4"}
+    df = spark.read.format("paged_endpoint").options(**options).schema("_id string").load()
+    assert sorted(r["_id"] for r in df.collect()) == sorted(c["_id"] for c in rest_pages.COURIERS)

@@ -92,8 +92,7 @@ def test_ranks_move_one_batch_per_run_and_upsert(spark):
     )
     assert S.catch_up(lambda: S.load_ranks(store, ranks, batch_size=1)) == 3
     changed = ranks.selectExpr("id", "case when id = 2 then 'B2' else name end as name", "bonus_percent", "min_payment_threshold")
-    # a changed source row is picked up once the cursor is reset for a full copy
-    store.set_cursor("stg", "stg_ranks", {"last_loaded_id": -1})
+    # the next pass over the source picks up the changed row
     S.catch_up(lambda: S.load_ranks(store, changed, batch_size=2))
     assert {r.id: r.name for r in store.read("stg/bonussystem_ranks").collect()} == {1: "A", 2: "B2", 3: "C"}
     assert schema is not None

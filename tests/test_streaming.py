@@ -114,3 +114,55 @@ def test_outbox_stream_restart_and_replay_give_each_event_once(spark):
     L.outbox_batch(restarted)(replay, 99)
     ids = sorted(r.id for r in restarted.read("stg/bonussystem_events").collect())
     assert ids == [1, 2, 3]
+
+
+class Stopping(TableStore):
+    """A store that stops a batch after a given number of writes, as a lost driver would."""
+
+    left = None
+
+    def _append(self, *args, **kwargs):
+        super()._append(*args, **kwargs)
+        if self.left is not None:
+            self.left -= 1
+            if self.left == 0:
+                raise InterruptedError
+
+
+def run_with_stops(store: Stopping, on_batch, batches: list) -> None:
+    """Run each batch again and again, stopping it after one write more each time."""
+    for batch in batches:
+        for stop_after in range(1, 20):
+            store.left = stop_after
+            try:
+                on_batch(batch, 0)
+                break
+            except InterruptedError:
+                continue
+        store.left = None
+
+
+def test_money_streams_stopped_after_every_write_give_the_uninterrupted_result(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from platewise import jobs
+    from platewise.jobs import Warehouse
+    from platewise.plans import marts as M
+
+    from .helpers import spark_rows
+
+    w = Warehouse(spark, sf0001)
+    orders = w.orders.checkpoint(eager=True)
+    store = Stopping(spark, f"{tempfile.mkdtemp(prefix='platewise-stream-')}/wh")
+    half = w.src.delivery_feed.where("crc32(delivery_id) % 2 = 0"), w.src.delivery_feed
+    run_with_stops(store, L.ledger_batch(store, orders, w.src.courier_feed, w.couriers), list(half))
+    cols = ["courier_key", "courier_name", "settlement_year", "settlement_month", *M.LEDGER_AMOUNTS]
+    assert spark_rows(store.read("cdm/dm_courier_ledger").select(*cols)) == spark_rows(jobs.courier_ledger(spark, sf0001).select(*cols))
+
+    # Products appear only with the second run, so its first batch retries all events of the first.
+    products = w.products.checkpoint(eager=True)
+    outbox = w.src.bonus_outbox
+    run_with_stops(store, L.sales_batch(store, orders, products.where(F.crc32("product_id") % 2 == 0), w.restaurants), [outbox])
+    run_with_stops(store, L.sales_batch(store, orders, products, w.restaurants), [outbox.limit(0)])
+    cols = ["restaurant_key", "restaurant_name", "settlement_date", "orders_count", *M.SETTLEMENT_AMOUNTS]
+    assert spark_rows(store.read(M.SETTLEMENT_MART).select(*cols)) == spark_rows(jobs.settlement_report(spark, sf0001).select(*cols))
