@@ -1,8 +1,9 @@
 """Named jobs of the warehouse, each a function of (spark, source_dir) returning a DataFrame.
 
 ``source_dir`` holds the raw inputs as Parquet (see ``sources.tables``). Jobs that persist
-tables (staging loads, incremental dimension loads, streams) write into a fresh folder under
-the session's checkpoint root and return the table they wrote.
+tables (staging loads, dimensions, facts, marts, streams) take an optional ``warehouse`` folder and
+return the table they wrote. With the same folder the next run continues where the last one ended: cursors,
+surrogate ids and pending rows are kept. Without one, a run gets a new folder under the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from .functions.times import ts_literal
 from .operators.keys import assign_ids
-from .operators.paging import next_batch, next_distinct_batch, page
+from .operators.merge import upsert
+from .operators.paging import after_cursor, next_batch, next_distinct_batch, page
 from .operators.incremental import resolved_prefix
 from .plans import analytics as A
 from .plans import dimensions as Dm
@@ -24,6 +26,7 @@ from .plans import facts as Fc
 from .plans import marts as M
 from .plans import reports as R
 from .plans import staging as S
+from .plans.detail import load_dimension, load_history, quarantine
 from .sources.tables import Sources
 
 
@@ -52,7 +55,7 @@ class Warehouse:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return Dm.orders(self.src.order_docs, self.users, self.restaurants, self.timestamps)[0]
+        return Dm.orders(self.src.order_docs, self.users, self.restaurants, self.timestamps)
 
     @cached_property
     def couriers(self) -> DataFrame:
@@ -64,11 +67,11 @@ class Warehouse:
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return Dm.deliveries(self.staged_deliveries, self.orders, self.src.courier_feed)[0]
+        return Dm.deliveries(self.staged_deliveries, self.orders, self.src.courier_feed)
 
     @cached_property
     def delivery_facts(self) -> DataFrame:
-        return Fc.delivery_facts(self.deliveries, self.couriers)[0]
+        return Fc.delivery_facts(self.deliveries, self.couriers)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -83,23 +86,23 @@ def _with_ids(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return assign_ids(df, key).select("id", *cols)
 
 
-def _load_dimension(spark: SparkSession, table: str, rows: DataFrame, key: str, cols: list[str], update: bool = False) -> DataFrame:
-    """Load ``rows`` into a stored detail table (a fresh warehouse folder) and return it."""
-    from .plans.detail import load_dimension
-
-    store = _fresh_store(spark, table.replace("/", "-").replace("_", "-"))
+def _load_dimension(
+    spark: SparkSession, table: str, rows: DataFrame, key: str, cols: list[str], warehouse: str | None, update: bool = False
+) -> DataFrame:
+    """Load ``rows`` into a stored detail table and return it."""
+    store = _store(spark, table.replace("/", "-").replace("_", "-"), warehouse)
     return load_dimension(store, table, rows.select(*cols), key, update=update).select("id", *cols)
 
 
 # ---------------------------------------------------------------- dimensions
 
 
-def dm_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_users(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """User dimension: first usable version of each user wins; stable surrogate ids."""
-    return _load_dimension(spark, "dds/dm_users", Warehouse(spark, source_dir).users, "user_id", ["user_id", "user_name", "user_login"])
+    return _load_dimension(spark, "dds/dm_users", Warehouse(spark, source_dir).users, "user_id", ["user_id", "user_name", "user_login"], warehouse)
 
 
-def dm_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_restaurants(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Restaurant dimension: first usable version wins; valid until 2099-12-31."""
     return _load_dimension(
         spark,
@@ -107,10 +110,11 @@ def dm_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
         Warehouse(spark, source_dir).restaurants,
         "restaurant_id",
         ["restaurant_id", "restaurant_name", "active_from", "active_to"],
+        warehouse,
     )
 
 
-def dm_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_products(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Product dimension: one row per dish from its first menu appearance."""
     return _load_dimension(
         spark,
@@ -118,68 +122,62 @@ def dm_products(spark: SparkSession, source_dir: str) -> DataFrame:
         Warehouse(spark, source_dir).products,
         "product_id",
         ["product_id", "product_name", "product_price", "restaurant_key", "active_from", "active_to"],
+        warehouse,
     )
 
 
-def dm_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_timestamps(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Time dimension: distinct order placement times with their calendar parts."""
     return _load_dimension(
-        spark, "dds/dm_timestamps", Warehouse(spark, source_dir).timestamps, "ts", ["ts", "year", "month", "day", "time", "date"]
+        spark, "dds/dm_timestamps", Warehouse(spark, source_dir).timestamps, "ts", ["ts", "year", "month", "day", "time", "date"], warehouse
     )
 
 
-def dm_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_orders(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Order dimension: latest status of each order whose user, restaurant and time are loaded;
-    a status update keeps the order's id."""
-    return _load_dimension(
-        spark,
-        "dds/dm_orders",
-        Warehouse(spark, source_dir).orders,
-        "order_key",
-        ["order_key", "order_status", "user_key", "restaurant_key", "order_ts"],
-        update=True,
-    )
+    a status update keeps the order's id. The other orders are stored as pending."""
+    w = Warehouse(spark, source_dir)
+    judged = Dm.judged_orders(w.src.order_docs, w.users, w.restaurants, w.timestamps).checkpoint(eager=True)
+    store = _store(spark, "dds-dm-orders", warehouse)
+    store.write("dds/pending_orders", judged.where("not resolved").drop("resolved"))
+    orders = judged.where("resolved").select(*Dm.ORDER_COLUMNS)
+    return load_dimension(store, "dds/dm_orders", orders, "order_key", update=True).select("id", *Dm.ORDER_COLUMNS)
 
 
-def dm_couriers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dm_couriers(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Courier dimension: the first name a courier was pulled with."""
-    return _load_dimension(spark, "dds/dm_couriers", Warehouse(spark, source_dir).couriers, "courier_key", ["courier_key", "courier_name"])
+    return _load_dimension(spark, "dds/dm_couriers", Warehouse(spark, source_dir).couriers, "courier_key", ["courier_key", "courier_name"], warehouse)
 
 
-def dm_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Delivery dimension: valid deliveries of known orders and couriers, one per order."""
-    return _load_dimension(
-        spark,
-        "dds/dm_deliveries",
-        Warehouse(spark, source_dir).deliveries,
-        "delivery_key",
-        ["delivery_key", "order_key", "courier_key", "delivery_sum", "order_ts", "delivery_ts", "address", "rate", "tip_sum"],
-        update=True,
-    )
+def dm_deliveries(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Delivery dimension: valid deliveries of known orders and couriers, one per order.
+    Deliveries that break a rule are stored in quarantine with the rules they failed."""
+    w = Warehouse(spark, source_dir)
+    judged = Dm.judged_deliveries(w.staged_deliveries, w.orders, w.src.courier_feed).checkpoint(eager=True)
+    store = _store(spark, "dds-dm-deliveries", warehouse)
+    quarantine(store, "dds/quarantined_deliveries", judged.where("size(failed) > 0"), "quarantine")
+    valid = judged.where("size(failed) = 0").select(*Dm.DELIVERY_COLUMNS)
+    return load_dimension(store, "dds/dm_deliveries", valid, "delivery_key", update=True).select("id", *Dm.DELIVERY_COLUMNS)
 
 
-def restaurant_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def restaurant_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Restaurant dimension with name versions and validity intervals."""
     hist = Dm.restaurant_history(Sources(spark, source_dir).restaurant_docs)
-    keyed = hist.withColumn("_version", F.concat_ws("|", "restaurant_id", F.date_format("active_from", "yyyy-MM-dd HH:mm:ss.SSSSSS")))
-    rows = assign_ids(keyed, "_version").select("id", "restaurant_id", "restaurant_name", "active_from", "active_to")
-    return _fresh_store(spark, "restaurant-history").write("dds/dm_restaurants", rows)
+    stored = load_history(_store(spark, "restaurant-history", warehouse), "dds/restaurant_versions", hist, "restaurant_id")
+    return stored.select("id", "restaurant_id", "restaurant_name", "active_from", "active_to")
 
 
-def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def product_price_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Product dimension with versions for name, price and owner changes."""
     hist = Dm.product_history(Sources(spark, source_dir).restaurant_docs)
-    keyed = hist.withColumn("_version", F.concat_ws("|", "product_id", F.date_format("active_from", "yyyy-MM-dd HH:mm:ss.SSSSSS")))
-    rows = assign_ids(keyed, "_version").select(
-        "id", "product_id", "restaurant_key", "product_name", "product_price", "active_from", "active_to"
-    )
-    return _fresh_store(spark, "product-history").write("dds/dm_products", rows)
+    stored = load_history(_store(spark, "product-history", warehouse), "dds/product_versions", hist, "product_id")
+    return stored.select("id", "product_id", "restaurant_key", "product_name", "product_price", "active_from", "active_to")
 
 
-def restaurant_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def restaurant_full_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Restaurant dimension rebuilt from the latest staged version of each restaurant, ids in key order."""
     latest = Dm.restaurants_latest(Sources(spark, source_dir).restaurant_docs)
-    store = _fresh_store(spark, "restaurant-refresh")
+    store = _store(spark, "restaurant-refresh", warehouse)
     # The new table is written as a new version; the old one stays readable until the
     # commit switches to it.
     table = store.write("dds/dm_restaurants", _with_ids(latest, "restaurant_id", ["restaurant_id", "restaurant_name", "active_from", "active_to"]))
@@ -211,26 +209,35 @@ WINDOW_TO = dt.datetime(2026, 3, 2)
 CATCHUP_TO = dt.datetime(2026, 3, 15)
 
 
-def fct_deliveries_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Courier delivery facts over the whole history."""
-    return Warehouse(spark, source_dir).delivery_facts.select(*Fc.DELIVERY_FACT_COLUMNS)
+DELIVERY_FACTS_TABLE = "dds/fct_couriers_deliveries"
 
 
-DELIVERY_FACTS_TABLE = "dds/fct_couriers_deliveries"
+def _priced_deliveries(store, w: Warehouse) -> DataFrame:
+    """The delivery facts; those with a negative price are stored in quarantine."""
+    judged = Fc.judged_delivery_facts(w.deliveries, w.couriers).checkpoint(eager=True)
+    quarantine(store, "dds/quarantined_delivery_facts", judged.where("size(failed) > 0"), "quarantine")
+    return judged.where("size(failed) = 0").select(*Fc.DELIVERY_FACT_COLUMNS)
+
+
+def fct_deliveries_backfill(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Courier delivery facts over the whole history, merged into the stored ones."""
+    store = _store(spark, "fct-backfill", warehouse)
+    facts = _priced_deliveries(store, Warehouse(spark, source_dir))
+    return Fc.upsert_delivery_facts(store, DELIVERY_FACTS_TABLE, facts).select(*Fc.DELIVERY_FACT_COLUMNS)
 
 
-def fct_deliveries_window(spark: SparkSession, source_dir: str) -> DataFrame:
+def fct_deliveries_window(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Delivery facts reloaded for the closed window [2026-03-01, 2026-03-02] into an empty
     table partitioned by order day."""
-    facts = Warehouse(spark, source_dir).delivery_facts.select(*Fc.DELIVERY_FACT_COLUMNS)
-    store = _fresh_store(spark, "fct-window")
+    store = _store(spark, "fct-window", warehouse)
+    facts = _priced_deliveries(store, Warehouse(spark, source_dir))
     return Fc.reload_window(store, DELIVERY_FACTS_TABLE, facts, WINDOW_FROM, WINDOW_TO).select(*Fc.DELIVERY_FACT_COLUMNS)
 
 
-def fct_deliveries_catchup(spark: SparkSession, source_dir: str) -> DataFrame:
+def fct_deliveries_catchup(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """After the window load, append facts from the latest loaded order time to 2026-03-15."""
-    facts = Warehouse(spark, source_dir).delivery_facts.select(*Fc.DELIVERY_FACT_COLUMNS).checkpoint(eager=True)
-    store = _fresh_store(spark, "fct-catchup")
+    store = _store(spark, "fct-catchup", warehouse)
+    facts = _priced_deliveries(store, Warehouse(spark, source_dir))
     Fc.reload_window(store, DELIVERY_FACTS_TABLE, facts, WINDOW_FROM, WINDOW_TO)
     loaded = Fc.catch_up_store(store, DELIVERY_FACTS_TABLE, facts, CATCHUP_TO)
     return loaded.select(*Fc.DELIVERY_FACT_COLUMNS)
@@ -241,24 +248,24 @@ def latest_order_ts(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.latest_order_ts(Warehouse(spark, source_dir).delivery_facts)
 
 
-def _load_sales(spark: SparkSession, source_dir: str):
+def _load_sales(spark: SparkSession, source_dir: str, warehouse: str | None = None):
     """Run the sales-fact load over the outbox (event-id cursor, pending retries)."""
     w = Warehouse(spark, source_dir)
-    store = _fresh_store(spark, "sales")
+    store = _store(spark, "sales", warehouse)
     Fc.load_product_sales(store, w.src.bonus_outbox, w.orders, w.products)
     return w, store, w.orders, w.products
 
 
-def fct_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def fct_product_sales(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Sales facts per order and product from fully resolved bonus transactions."""
-    _, store, _, _ = _load_sales(spark, source_dir)
+    _, store, _, _ = _load_sales(spark, source_dir, warehouse)
     valid, _ = Fc.split_valid_sales(store.read(Fc.SALES_TABLE))
     return valid.select("order_key", "product_key", "event_id", *Fc.SALES_MEASURES)
 
 
-def pending_sales_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def pending_sales_events(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Bonus transactions held back from the sales facts, with the reason."""
-    _, store, orders, products = _load_sales(spark, source_dir)
+    _, store, orders, products = _load_sales(spark, source_dir, warehouse)
     pending = store.read(Fc.PENDING_TABLE)
     verdict = Fc.sales_acceptance(Doc.bonus_events(pending), orders, products)
     return verdict.select("event_id", "order_id", "reason", "unknown_products")
@@ -267,11 +274,11 @@ def pending_sales_events(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 
-def settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def settlement_report(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """What each restaurant is owed per day from closed orders' sales, validated and written
     to the settlement mart."""
     w = Warehouse(spark, source_dir)
-    store = _fresh_store(spark, "settlement")
+    store = _store(spark, "settlement", warehouse)
     mart = M.refresh_settlement(store, w.sales[0], w.orders, w.restaurants)
     return mart.select("restaurant_key", "restaurant_name", "settlement_date", "orders_count", *M.SETTLEMENT_AMOUNTS)
 
@@ -288,9 +295,9 @@ def settlement_with_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.settlement_with_history(w.sales[0], w.orders, Dm.restaurant_history(w.src.restaurant_docs))
 
 
-def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def courier_ledger(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """What each courier is owed per month, validated and written to the ledger mart."""
-    store = _fresh_store(spark, "ledger")
+    store = _store(spark, "ledger", warehouse)
     mart = M.refresh_ledger(store, Warehouse(spark, source_dir).delivery_facts)
     return mart.select("courier_key", "courier_name", "settlement_year", "settlement_month", *M.LEDGER_AMOUNTS)
 
@@ -423,16 +430,18 @@ def canonical_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return canon(Sources(spark, source_dir).restaurant_docs)
 
 
-def delivery_row_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every detail-layer rule each staged delivery breaks."""
+def delivery_row_checks(spark: SparkSession, source_dir: str, warehouse: str | None = None, on_failure: str = "quarantine") -> DataFrame:
+    """Every detail-layer rule each staged delivery breaks, stored in quarantine."""
     w = Warehouse(spark, source_dir)
-    return R.delivery_row_checks(w.staged_deliveries, w.orders, w.src.courier_feed)
+    failures = R.delivery_row_checks(w.staged_deliveries, w.orders, w.src.courier_feed)
+    return quarantine(_store(spark, "delivery-checks", warehouse), "dds/failed_deliveries", failures, on_failure)
 
 
-def outbox_event_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every rule each bonus transaction breaks before it can become facts."""
+def outbox_event_checks(spark: SparkSession, source_dir: str, warehouse: str | None = None, on_failure: str = "quarantine") -> DataFrame:
+    """Every rule each bonus transaction breaks before it can become facts, stored in quarantine."""
     s = Sources(spark, source_dir)
-    return R.outbox_event_checks(s.bonus_outbox, s.bonus_users)
+    failures = R.outbox_event_checks(s.bonus_outbox, s.bonus_users)
+    return quarantine(_store(spark, "event-checks", warehouse), "dds/failed_events", failures, on_failure)
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -469,22 +478,26 @@ def settlement_delivery_reconciliation(spark: SparkSession, source_dir: str) ->
     return R.settlement_delivery_reconciliation(w.orders, w.staged_deliveries)
 
 
-def orders_resolved_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
+def orders_resolved_prefix(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Staged orders in load order up to the first one whose user or restaurant is unknown."""
     w = Warehouse(spark, source_dir)
+    store = _store(spark, "orders-prefix", warehouse)
+    position = ["update_ts", "object_id"]
+    # The cursor is the last loaded position; a run starts after it, at the first order that did not resolve.
+    saved = store.get_cursor("dds", "dm_orders", {})
     staged = Dm.latest_pulls_documents(w.src.order_docs)
+    if saved:
+        staged = staged.where(after_cursor(position, [ts_literal(dt.datetime.fromisoformat(saved["update_ts"])), saved["object_id"]]))
     versions = Doc.order_versions(staged).join(
         w.users.select(F.col("user_id").alias("_u")), F.col("user_key") == F.col("_u"), "left"
     ).join(w.restaurants.select(F.col("restaurant_id").alias("_r")), F.col("restaurant_key") == F.col("_r"), "left")
     resolved = F.col("usable") & F.col("_u").isNotNull() & F.col("_r").isNotNull()
-    loaded, _ = resolved_prefix(versions, ["update_ts", "object_id"], resolved)
+    loaded, _ = resolved_prefix(versions, position, resolved)
     loaded = loaded.select(F.col("object_id").alias("order_key"), "order_status", "update_ts").checkpoint(eager=True)
-    # The cursor is the last loaded position; the next run starts after it, at the first
-    # order that did not resolve.
     last = loaded.agg(F.max(F.struct("update_ts", "order_key")).alias("c")).first()["c"]
-    cursor = {"update_ts": last["update_ts"].isoformat(sep=" ", timespec="microseconds"), "object_id": last["order_key"]} if last else {}
-    store = _fresh_store(spark, "orders-prefix")
-    return store.write("dds/dm_orders", loaded, cursor=("dds", "dm_orders", cursor))
+    cursor = {"update_ts": last["update_ts"].isoformat(sep=" ", timespec="microseconds"), "object_id": last["order_key"]} if last else saved
+    merged = upsert(store.read("dds/prefix_orders"), loaded, ["order_key"], ["update_ts"])
+    return store.write("dds/prefix_orders", merged, cursor=("dds", "dm_orders", cursor))
 
 
 def batched_sales_replay(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -496,75 +509,76 @@ def batched_sales_replay(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- staging loads
 
 
-def _fresh_store(spark: SparkSession, label: str):
+def _store(spark: SparkSession, label: str, warehouse: str | None):
+    """The tables under ``warehouse``, or under a new folder if none is given."""
     from .plans.store import TableStore
     from .session import fresh_folder
 
-    return TableStore(spark, fresh_folder(spark, label))
+    return TableStore(spark, warehouse or fresh_folder(spark, label))
 
 
-def stg_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_ranks(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Bonus ranks copied into staging, batch by batch after an id cursor."""
-    store = _fresh_store(spark, "stg-ranks")
+    store = _store(spark, "stg-ranks", warehouse)
     ranks = Sources(spark, source_dir).bonus_ranks
     S.catch_up(lambda: S.load_ranks(store, ranks))
     return store.read(S.TABLES["stg_ranks"])
 
 
-def stg_bonus_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_bonus_users(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Bonus accounts staged with the first account per order user id."""
-    store = _fresh_store(spark, "stg-bonus-users")
+    store = _store(spark, "stg-bonus-users", warehouse)
     S.load_bonus_users(store, Sources(spark, source_dir).bonus_users)
     return store.read(S.TABLES["stg_bonus_users"])
 
 
-def stg_outbox(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_outbox(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every outbox event staged once, after an id cursor."""
-    store = _fresh_store(spark, "stg-outbox")
+    store = _store(spark, "stg-outbox", warehouse)
     outbox = Sources(spark, source_dir).bonus_outbox
     S.catch_up(lambda: S.load_outbox(store, outbox))
     return store.read(S.TABLES["stg_outbox"])
 
 
-def _stage_documents(spark: SparkSession, source_dir: str, workflow: str, source: str) -> DataFrame:
-    store = _fresh_store(spark, workflow.replace("_", "-"))
+def _stage_documents(spark: SparkSession, source_dir: str, workflow: str, source: str, warehouse: str | None) -> DataFrame:
+    store = _store(spark, workflow.replace("_", "-"), warehouse)
     docs = getattr(Sources(spark, source_dir), source)
     S.catch_up(lambda: S.load_documents(store, workflow, docs))
     return store.read(S.TABLES[workflow])
 
 
-def stg_restaurants(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_restaurants(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Latest version of each restaurant document, loaded 10,000 versions per run."""
-    return _stage_documents(spark, source_dir, "stg_restaurants", "restaurant_docs")
+    return _stage_documents(spark, source_dir, "stg_restaurants", "restaurant_docs", warehouse)
 
 
-def stg_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_users(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Latest version of each user document, loaded 10,000 versions per run."""
-    return _stage_documents(spark, source_dir, "stg_users", "user_docs")
+    return _stage_documents(spark, source_dir, "stg_users", "user_docs", warehouse)
 
 
-def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_orders(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Latest version of each order document, loaded 10,000 versions per run."""
-    return _stage_documents(spark, source_dir, "stg_orders", "order_docs")
+    return _stage_documents(spark, source_dir, "stg_orders", "order_docs", warehouse)
 
 
-def stg_couriers(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_couriers(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Couriers staged from the couriers feed, the latest pull winning."""
-    store = _fresh_store(spark, "stg-couriers")
+    store = _store(spark, "stg-couriers", warehouse)
     S.load_feed(store, "stg_couriers", Sources(spark, source_dir).courier_feed, "courier_id")
     return store.read(S.TABLES["stg_couriers"]).select("courier_id", "name")
 
 
-def stg_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+def stg_deliveries(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Deliveries staged from the deliveries feed, the latest pull winning."""
-    store = _fresh_store(spark, "stg-deliveries")
+    store = _store(spark, "stg-deliveries", warehouse)
     S.load_feed(store, "stg_deliveries", Sources(spark, source_dir).delivery_feed, "delivery_id")
     return store.read(S.TABLES["stg_deliveries"])
 
 
-def load_cursors(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_cursors(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """High-water marks of the five cursor-driven staging loads after they caught up."""
-    store = _fresh_store(spark, "stg-cursors")
+    store = _store(spark, "stg-cursors", warehouse)
     src = Sources(spark, source_dir)
     S.catch_up(lambda: S.load_ranks(store, src.bonus_ranks))
     S.catch_up(lambda: S.load_outbox(store, src.bonus_outbox))
@@ -583,12 +597,12 @@ def _stream_source(source_dir: str, name: str) -> str:
     return source_path(source_dir, name)
 
 
-def outbox_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def outbox_stream_ingest(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """The outbox read as a stream into staging, each event once."""
     from .sources.tables import SOURCE_SCHEMAS
     from .streaming import loads as L
 
-    store = _fresh_store(spark, "outbox-stream")
+    store = _store(spark, "outbox-stream", warehouse)
     L.run_stream(
         spark, _stream_source(source_dir, "bonus_outbox"), SOURCE_SCHEMAS["bonus_outbox"],
         L.outbox_batch(store), f"{store.root}/_checkpoints/outbox",
@@ -596,12 +610,12 @@ def outbox_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("stg/bonussystem_events")
 
 
-def document_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def document_stream_upsert(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Three document exports read as streams; staging keeps each document's newest version."""
     from .sources.tables import SOURCE_SCHEMAS
     from .streaming import loads as L
 
-    store = _fresh_store(spark, "document-stream")
+    store = _store(spark, "document-stream", warehouse)
     parts = []
     for collection, source in L.COLLECTIONS.items():
         table = f"stg/ordersystem_{collection}"
@@ -616,12 +630,12 @@ def document_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def delivery_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def delivery_stream_upsert(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """The deliveries feed read as a stream; staging keeps each delivery's latest pull."""
     from .sources.tables import DELIVERY_COLUMNS, SOURCE_SCHEMAS
     from .streaming import loads as L
 
-    store = _fresh_store(spark, "delivery-stream")
+    store = _store(spark, "delivery-stream", warehouse)
     L.run_stream(
         spark, _stream_source(source_dir, "delivery_feed"), SOURCE_SCHEMAS["delivery_feed"],
         L.latest_version_batch(store, "stg/api_deliveries", "delivery_id", "fetched_at"), f"{store.root}/_checkpoints/deliveries",
@@ -629,13 +643,13 @@ def delivery_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("stg/api_deliveries").select(*DELIVERY_COLUMNS)
 
 
-def sales_stream_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_stream_settlement(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Streamed bonus transactions turned into sales facts, keeping the daily settlement current."""
     from .sources.tables import SOURCE_SCHEMAS
     from .streaming import loads as L
 
     w = Warehouse(spark, source_dir)
-    store = _fresh_store(spark, "sales-stream")
+    store = _store(spark, "sales-stream", warehouse)
     orders = w.orders.checkpoint(eager=True)
     products = w.products.checkpoint(eager=True)
     L.run_stream(
@@ -648,13 +662,13 @@ def sales_stream_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart.select("restaurant_key", "restaurant_name", "settlement_date", "orders_count", *M.SETTLEMENT_AMOUNTS)
 
 
-def courier_ledger_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def courier_ledger_stream(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Delivery pulls read as a stream, keeping the monthly courier ledger current."""
     from .sources.tables import SOURCE_SCHEMAS
     from .streaming import loads as L
 
     w = Warehouse(spark, source_dir)
-    store = _fresh_store(spark, "ledger-stream")
+    store = _store(spark, "ledger-stream", warehouse)
     orders = w.orders.checkpoint(eager=True)
     L.run_stream(
         spark, _stream_source(source_dir, "delivery_feed"), SOURCE_SCHEMAS["delivery_feed"],

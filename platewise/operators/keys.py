@@ -3,14 +3,14 @@
 The numbering is a distributed dense rank. Keys are range-partitioned and sorted inside each
 partition, so their global position is (rows in earlier partitions) + (position in the
 partition). ``monotonically_increasing_id`` already carries both parts (partition index in
-the upper bits, row index in the lower 33 bits); the partition sizes are a table with one
-row per partition, which is the only thing that reaches the driver. The ranged keys are
+the upper bits, row index in the lower 33 bits); the rows before each partition are a table with
+one row per partition, small enough to broadcast. The ranged keys are
 checkpointed first so the partition boundaries cannot move between the count and the use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33
@@ -34,19 +34,12 @@ def dense_ids(keys: DataFrame, key: str, id_col: str = "id", start_after: int =
         .withColumn("_m", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    sizes = ranged.groupBy((F.shiftright(F.col("_m"), _ROW_BITS)).alias("pid")).agg(F.count(F.lit(1)).alias("n")).collect()
-    sizes = sorted((int(r["pid"]), int(r["n"])) for r in sizes)
-    offsets: dict[int, int] = {}
-    running = 0
-    for pid, count in sizes:
-        offsets[pid] = running
-        running += count
-    if not offsets:
-        return ranged.select(key, F.lit(None).cast("long").alias(id_col)).limit(0)
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off).cast("long"))])
-    pid = F.shiftright(F.col("_m"), _ROW_BITS)
+    placed = ranged.withColumn("_pid", F.shiftright("_m", _ROW_BITS))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_pid").agg(F.count("*").alias("_n")).select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     local = F.col("_m").bitwiseAND(F.lit(_ROW_MASK))
-    return ranged.select(key, (F.lit(start_after).cast("long") + offset_map[pid] + local + 1).alias(id_col))
+    numbered = placed.join(F.broadcast(offsets), "_pid")
+    return numbered.select(key, (F.lit(start_after).cast("long") + F.col("_before") + local + 1).alias(id_col))
 
 
 def assign_ids(rows: DataFrame, key: str, existing: DataFrame | None = None, id_col: str = "id") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.keys import assign_ids
+from ..operators.quality import ValidationError
 from .store import TableStore
 
 
@@ -35,3 +36,25 @@ def load_dimension(store: TableStore, table: str, rows: DataFrame, key: str, upd
         ids = dense_ids(fresh, key, start_after=int(top))
         merged = current.select(*cols).unionByName(fresh.join(ids, key).select(*cols))
     return store.write(table, merged)
+
+
+def load_history(store: TableStore, table: str, versions: DataFrame, key: str) -> DataFrame:
+    """Store the version history of a dimension: one row per ``key`` and ``active_from``.
+
+    A version keeps the id it was first stored with. When a newer one follows, only its ``active_to`` changes.
+    """
+    begun = F.date_format("active_from", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    named = versions.withColumn("version", F.concat_ws("|", key, begun)).checkpoint(eager=True)
+    current = store.read(table)
+    known = None if current is None else current.select("version", "id")
+    return store.write(table, assign_ids(named, "version", existing=known))
+
+
+def quarantine(store: TableStore, table: str, failures: DataFrame, on_failure: str = "raise") -> DataFrame:
+    """Store rows that broke a rule, with their reasons; unless asked to ``quarantine`` them, raise if there are any."""
+    if on_failure not in ("raise", "quarantine"):
+        raise ValueError(f"unknown on_failure {on_failure!r}")
+    stored = store.write(table, failures)
+    if on_failure == "raise" and (some := stored.limit(5).collect()):
+        raise ValidationError(f"rows failed their checks, see {table}: {some}")
+    return stored

@@ -7,14 +7,14 @@ the same table as the incremental loads converge to. Surrogate ids are added sep
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import payloads as P
 from ..functions.times import open_end, parse_fraction, time_text
 from ..operators.dedup import first_per_key, latest_per_key
 from ..operators.history import versions_from_observations
-from ..operators.quality import split_by_rules
+from ..operators.quality import failed_rules, split_by_rules
 from . import documents as D
 
 
@@ -148,12 +148,11 @@ def latest_orders(order_docs: DataFrame, with_items: bool = False) -> DataFrame:
     return latest_per_key(v, ["order_key"], ["update_ts", "object_id"])
 
 
-def orders(order_docs: DataFrame, users_dim: DataFrame, restaurants_dim: DataFrame, timestamps_dim: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(orders, pending): latest usable version per order; an order whose user, restaurant
-    or time is not loaded yet stays pending.
+ORDER_COLUMNS = ["order_key", "order_status", "user_key", "restaurant_key", "order_ts"]
 
-    orders: order_key, order_status, user_key, restaurant_key, order_ts.
-    """
+
+def judged_orders(order_docs: DataFrame, users_dim: DataFrame, restaurants_dim: DataFrame, timestamps_dim: DataFrame | None = None) -> DataFrame:
+    """The latest usable version per order, with ``resolved``: whether its user, restaurant and time are loaded."""
     latest = latest_orders(order_docs).select("order_key", "order_status", "user_key", "restaurant_key", "order_ts", "update_ts")
     u = users_dim.select(F.col("user_id").alias("_u"))
     r = restaurants_dim.select(F.col("restaurant_id").alias("_r"))
@@ -163,9 +162,12 @@ def orders(order_docs: DataFrame, users_dim: DataFrame, restaurants_dim: DataFra
         t = timestamps_dim.select(F.col("ts").alias("_t"))
         resolved = resolved.join(t, resolved.order_ts == t._t, "left")
         ok = ok & F.col("_t").isNotNull()
-    tagged = resolved.withColumn("_ok", ok)
-    cols = ["order_key", "order_status", "user_key", "restaurant_key", "order_ts"]
-    return tagged.where("_ok").select(*cols), tagged.where(~F.col("_ok")).select(*cols, "update_ts")
+    return resolved.select(*ORDER_COLUMNS, "update_ts", ok.alias("resolved"))
+
+
+def orders(order_docs: DataFrame, users_dim: DataFrame, restaurants_dim: DataFrame, timestamps_dim: DataFrame | None = None) -> DataFrame:
+    """order_key, order_status, user_key, restaurant_key, order_ts of the orders that resolve."""
+    return judged_orders(order_docs, users_dim, restaurants_dim, timestamps_dim).where("resolved").select(*ORDER_COLUMNS)
 
 
 def couriers(courier_feed: DataFrame) -> DataFrame:
@@ -209,12 +211,13 @@ def delivery_row_rules() -> dict:
     }
 
 
-def deliveries(staged: DataFrame, orders_dim: DataFrame, courier_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(deliveries, quarantine) for the detail layer.
+DELIVERY_COLUMNS = ["delivery_key", "order_key", "courier_key", "delivery_sum", "order_ts", "delivery_ts", "address", "rate", "tip_sum"]
 
-    Keeps deliveries of known orders and couriers; rows breaking a row rule, and every
-    delivery of an order that has two or more valid deliveries, go to quarantine with reasons.
-    deliveries: delivery_key, order_key, courier_key, delivery_sum, order_ts, delivery_ts, address, rate, tip_sum.
+
+def judged_deliveries(staged: DataFrame, orders_dim: DataFrame, courier_feed: DataFrame) -> DataFrame:
+    """Deliveries of known orders and couriers, with the rules each one has ``failed``.
+
+    Besides the row rules, every delivery of an order that has two or more valid deliveries fails.
     """
     conformed = conform_deliveries(staged)
     known_orders = orders_dim.select(F.col("order_key").alias("_o")).distinct()
@@ -222,12 +225,16 @@ def deliveries(staged: DataFrame, orders_dim: DataFrame, courier_feed: DataFrame
     known = conformed.join(known_orders, conformed.order_key == known_orders._o, "left_semi").join(
         known_couriers, conformed.courier_key == known_couriers._c, "left_semi"
     )
-    passed, failed = split_by_rules(known, delivery_row_rules())
-    repeated = passed.groupBy("order_key").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("order_key")
-    unique = passed.join(repeated, "order_key", "left_anti")
-    duplicated = passed.join(repeated, "order_key", "left_semi").withColumn("failed", F.array(F.lit("duplicate_order")))
-    cols = ["delivery_key", "order_key", "courier_key", "delivery_sum", "order_ts", "delivery_ts", "address", "rate", "tip_sum"]
-    return unique.select(*cols), failed.unionByName(duplicated)
+    checked = known.select(*DELIVERY_COLUMNS, failed_rules(delivery_row_rules()).alias("failed"))
+    valid = F.size("failed") == 0
+    valid_of_order = F.count(F.when(valid, 1)).over(Window.partitionBy("order_key"))
+    repeated = F.when(valid & (valid_of_order >= 2), F.array(F.lit("duplicate_order")))
+    return checked.withColumn("failed", F.coalesce(repeated, "failed"))
+
+
+def deliveries(staged: DataFrame, orders_dim: DataFrame, courier_feed: DataFrame) -> DataFrame:
+    """The valid deliveries for the detail layer, one per order."""
+    return judged_deliveries(staged, orders_dim, courier_feed).where(F.size("failed") == 0).select(*DELIVERY_COLUMNS)
 
 
 def latest_pulls_documents(docs: DataFrame) -> DataFrame:

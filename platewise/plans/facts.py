@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions import payloads as P
 from ..operators.dedup import latest_per_key
-from ..operators.quality import split_by_rules
+from ..operators.quality import failed_rules, split_by_rules
 from . import documents as D
 
 DELIVERY_FACT_COLUMNS = [
@@ -26,11 +26,11 @@ DELIVERY_FACT_COLUMNS = [
 ]
 
 
-def delivery_facts(deliveries_dim: DataFrame, couriers_dim: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(facts, rejected): one fact per detail delivery, priced at its order sum.
+def judged_delivery_facts(deliveries_dim: DataFrame, couriers_dim: DataFrame) -> DataFrame:
+    """One fact per detail delivery, priced at its order sum, with the rules it has ``failed``.
 
     delivery_price is delivery_sum; courier_name comes from the courier dimension; a
-    negative price is rejected with reason 'negative_price'.
+    negative price fails as 'negative_price'.
     """
     joined = deliveries_dim.join(couriers_dim.select("courier_key", "courier_name"), "courier_key", "inner")
     shaped = joined.select(
@@ -44,7 +44,12 @@ def delivery_facts(deliveries_dim: DataFrame, couriers_dim: DataFrame) -> tuple[
         "rate",
         F.col("tip_sum").cast(P.MONEY).alias("tip_sum"),
     )
-    return split_by_rules(shaped, {"negative_price": F.col("delivery_price") < 0})
+    return shaped.withColumn("failed", failed_rules({"negative_price": F.col("delivery_price") < 0}))
+
+
+def delivery_facts(deliveries_dim: DataFrame, couriers_dim: DataFrame) -> DataFrame:
+    """The delivery facts that break no rule."""
+    return judged_delivery_facts(deliveries_dim, couriers_dim).where(F.size("failed") == 0).drop("failed")
 
 
 def in_window(ts: Column, lo: Column, hi: Column) -> Column:
@@ -253,6 +258,21 @@ def reload_window(store, table: str, facts: DataFrame, lo: dt.datetime, hi: dt.d
     return store.write_partitions(table, fresh, FACT_DAY, days)
 
 
+def upsert_delivery_facts(store, table: str, facts: DataFrame) -> DataFrame:
+    """Merge ``facts`` into the stored ones on courier, delivery and order, rewriting only the order days that change."""
+    keys = ["courier_key", "delivery_key", "order_key"]
+    fresh = facts.withColumn(FACT_DAY, F.to_date("order_ts"))
+    current = store.read(table)
+    if current is None:
+        days = []
+    else:
+        replaced = current.join(fresh.select(*keys), keys, "left_semi").select(FACT_DAY)
+        days = [r[0] for r in fresh.select(FACT_DAY).union(replaced).distinct().collect()]
+        kept = current.where(F.col(FACT_DAY).isin(days)).join(fresh.select(*keys), keys, "left_anti")
+        fresh = kept.unionByName(fresh.select(*current.columns))
+    return store.write_partitions(table, fresh, FACT_DAY, days)
+
+
 def catch_up_store(store, table: str, facts: DataFrame, until: dt.datetime) -> DataFrame | None:
     """Append facts with order_ts from the latest stored order time through ``until``, skipping
     deliveries already stored; only the order-day partitions that receive rows are rewritten.

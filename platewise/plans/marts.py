@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,8 +38,10 @@ def closed_order_sales(sales_facts: DataFrame, orders_dim: DataFrame) -> DataFra
     return per_order.join(closed, "order_key", "inner")
 
 
-def _settle(grouped, keys: Sequence[str]) -> DataFrame:
+def _settle(grouped, keys: Sequence[str], latest: str | None = None) -> DataFrame:
+    """Order count and amounts per group; ``latest`` names a further column for the group's latest order time."""
     agg = grouped.agg(
+        *([F.max("order_ts").alias(latest)] if latest else []),
         F.count(F.lit(1)).alias("orders_count"),
         F.sum("total").alias("t"),
         F.sum("paid").alias("p"),
@@ -54,6 +56,7 @@ def _settle(grouped, keys: Sequence[str]) -> DataFrame:
         M.to_cash(F.col("g")).alias("orders_bonus_granted_sum"),
         M.to_cash(fee).alias("order_processing_fee"),
         M.to_cash(F.col("t") - fee - F.col("p")).alias("restaurant_reward_sum"),
+        *([latest] if latest else []),
     )
 
 
@@ -85,29 +88,15 @@ def settlement_with_history(sales_facts: DataFrame, orders_dim: DataFrame, histo
     day's latest counted order (the earliest version if that order precedes them all)."""
     sales = closed_order_sales(sales_facts, orders_dim).withColumn("settlement_date", F.to_date("order_ts"))
     keys = ["restaurant_key", "settlement_date"]
-    daily = _settle(sales.groupBy(*keys), keys)
-    last = sales.groupBy(*keys).agg(F.max("order_ts").alias("_last"))
-    h = history.select(
-        F.col("restaurant_id").alias("restaurant_key"), "restaurant_name", "active_from", "active_to"
-    )
-    # Versions per restaurant are few; the join is on the restaurant key with a range condition.
-    in_force = (
-        last.join(h, "restaurant_key", "left")
-        .where((F.col("_last") >= F.col("active_from")) & (F.col("_last") < F.col("active_to")))
-        .select(*keys, F.col("restaurant_name").alias("_in_force"))
-    )
-    earliest = h.groupBy("restaurant_key").agg(F.min_by("restaurant_name", "active_from").alias("_earliest"))
-    return (
-        daily.join(in_force, keys, "left")
-        .join(earliest, "restaurant_key", "left")
-        .select(
-            "restaurant_key",
-            F.coalesce("_in_force", "_earliest").alias("restaurant_name"),
-            "settlement_date",
-            "orders_count",
-            *SETTLEMENT_AMOUNTS,
-        )
-    )
+    daily = _settle(sales.groupBy(*keys), keys, latest="_at")
+    # Days and versions of a restaurant in one line of time: each day takes the version before it.
+    versions = history.select(F.col("restaurant_id").alias("restaurant_key"), F.col("active_from").alias("_at"), F.struct("restaurant_name").alias("_version"))
+    both = daily.unionByName(versions, allowMissingColumns=True)
+    restaurant = Window.partitionBy("restaurant_key").orderBy("_at", F.col("_version").isNull())
+    in_force = F.last("_version", ignorenulls=True).over(restaurant.rowsBetween(Window.unboundedPreceding, 0))
+    earliest = F.first("_version", ignorenulls=True).over(restaurant.rowsBetween(0, Window.unboundedFollowing))
+    named = both.withColumn("_named", F.coalesce(in_force, earliest)).where("settlement_date is not null")
+    return named.select("restaurant_key", F.col("_named.restaurant_name").alias("restaurant_name"), "settlement_date", "orders_count", *SETTLEMENT_AMOUNTS)
 
 
 LEDGER_AMOUNTS = [
@@ -141,7 +130,7 @@ def _ledger_aggregates(facts: DataFrame, keys: Sequence[str], per_order_minimum:
     return facts.groupBy(*keys).agg(*aggs)
 
 
-def _ledger_amounts(agg: DataFrame, keys: Sequence[str], per_order_minimum: bool) -> DataFrame:
+def _ledger_amounts(agg: DataFrame, keys: Sequence[str | Column], per_order_minimum: bool) -> DataFrame:
     tier = M.tier_index(F.col("rate_sum"), F.col("rated"))
     share = M.tier_value(tier, "share")
     minimum = M.tier_value(tier, "minimum")
@@ -192,9 +181,7 @@ def courier_monthly_tiers(facts: DataFrame) -> DataFrame:
     keys = ["courier_key", "courier_name", "settlement_year", "settlement_month"]
     agg = _ledger_aggregates(with_period(facts), keys, False)
     tier = M.tier_index(F.col("rate_sum"), F.col("rated"))
-    rows = _ledger_amounts(agg, keys, False).join(
-        agg.select(*keys, tier.alias("_tier"), F.col("total").alias("_total")), keys
-    )
+    rows = _ledger_amounts(agg, [*keys, tier.alias("_tier"), F.col("total").alias("_total")], False)
     lifted = F.col("_total") * M.tier_value(F.col("_tier"), "share") < M.tier_value(F.col("_tier"), "minimum")
     return rows.groupBy("settlement_year", "settlement_month", M.tier_value(F.col("_tier"), "label").alias("tier")).agg(
         F.count(F.lit(1)).alias("couriers"),

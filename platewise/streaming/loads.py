@@ -156,8 +156,8 @@ def ledger_batch(
         staged = upsert(before, batch, ["delivery_id"], ["fetched_at"], newer_only=True).checkpoint(eager=True)
 
         scope = staged.join(affected.withColumnRenamed("order_key", "order_id"), "order_id", "left_semi")
-        deliveries, _ = Dm.deliveries(scope, orders_dim, courier_feed)
-        new_rows = Fc.delivery_facts(deliveries, couriers_dim)[0].select(*cols)
+        deliveries = Dm.deliveries(scope, orders_dim, courier_feed)
+        new_rows = Fc.delivery_facts(deliveries, couriers_dim).select(*cols)
         new_rows = new_rows.withColumn(Fc.FACT_DAY, F.to_date("order_ts")).checkpoint(eager=True)
         old_facts = store.read(facts_table)
         old_rows = old_facts.join(affected, "order_key", "left_semi") if old_facts is not None else None

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
-from platewise.plans.detail import load_dimension
+import pytest
+
+from platewise import jobs
+from platewise.operators.quality import ValidationError
+from platewise.plans.detail import load_dimension, load_history, quarantine
 from platewise.plans.store import TableStore
 
 
@@ -25,3 +30,34 @@ def test_updating_load_keeps_ids_and_takes_new_attributes(spark):
     second = spark.createDataFrame([("o2", "CLOSED"), ("o3", "OPEN")], "order_key string, order_status string")
     out = {r.order_key: (r.id, r.order_status) for r in load_dimension(store, "dds/dm_orders", second, "order_key", update=True).collect()}
     assert out == {"o1": (1, "OPEN"), "o2": (2, "CLOSED"), "o3": (3, "OPEN")}
+
+
+def test_a_new_version_closes_the_last_one_and_changes_no_id(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="platewise-dims-"))
+    day = [dt.datetime(2026, 1, d) for d in range(1, 4)]
+    end = dt.datetime(2099, 12, 31)
+    schema = "restaurant_id string, restaurant_name string, active_from timestamp_ntz, active_to timestamp_ntz"
+    # Restaurant versions made up for the test.
+    load_history(store, "versions", spark.createDataFrame([("r1", "A", day[0], end), ("r2", "B", day[0], end)], schema), "restaurant_id")
+    later = [("r1", "A", day[0], day[2]), ("r1", "A2", day[2], end), ("r2", "B", day[0], end)]
+    stored = load_history(store, "versions", spark.createDataFrame(later, schema), "restaurant_id")
+    assert {(r.id, r.restaurant_name, r.active_to) for r in stored.collect()} == {(1, "A", day[2]), (2, "B", end), (3, "A2", end)}
+
+
+def test_failures_are_stored_and_raise_unless_quarantined(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="platewise-dims-"))
+    # A delivery without an address, made up for the test.
+    failures = spark.createDataFrame([("d1", ["null_address"])], "delivery_id string, failed array<string>")
+    assert quarantine(store, "failed", failures, "quarantine").count() == 1
+    with pytest.raises(ValidationError):
+        quarantine(store, "failed", failures)
+    assert store.read("failed").first().failed == ["null_address"]
+    assert quarantine(store, "failed", failures.limit(0)).count() == 0
+
+
+def test_a_second_run_over_the_same_warehouse_changes_nothing(spark, odd):
+    folder = tempfile.mkdtemp(prefix="platewise-warehouse-")
+    for job in (jobs.dm_deliveries, jobs.restaurant_history, jobs.fct_deliveries_backfill, jobs.orders_resolved_prefix):
+        first = sorted(job(spark, odd, folder).collect(), key=str)
+        assert first and sorted(job(spark, odd, folder).collect(), key=str) == first, job.__name__
+    assert TableStore(spark, folder).read("dds/quarantined_deliveries").where("size(failed) = 0").count() == 0

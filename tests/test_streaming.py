@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from platewise.plans import documents as Doc
+from platewise.plans import facts as Fc
 from platewise.plans.store import TableStore
 from platewise.sources.tables import DOCUMENT_EXPORT, SOURCE_SCHEMAS
 from platewise.streaming import loads as L
@@ -142,9 +144,7 @@ def run_with_stops(store: Stopping, on_batch, batches: list) -> None:
         store.left = None
 
 
-def test_money_streams_stopped_after_every_write_give_the_uninterrupted_result(spark, sf0001):
-    from pyspark.sql import functions as F
-
+def test_ledger_stream_stopped_after_every_write_gives_the_uninterrupted_result(spark, sf0001):
     from platewise import jobs
     from platewise.jobs import Warehouse
     from platewise.plans import marts as M
@@ -159,10 +159,24 @@ def test_money_streams_stopped_after_every_write_give_the_uninterrupted_result(s
     cols = ["courier_key", "courier_name", "settlement_year", "settlement_month", *M.LEDGER_AMOUNTS]
     assert spark_rows(store.read("cdm/dm_courier_ledger").select(*cols)) == spark_rows(jobs.courier_ledger(spark, sf0001).select(*cols))
 
-    # Products appear only with the second run, so its first batch retries all events of the first.
-    products = w.products.checkpoint(eager=True)
-    outbox = w.src.bonus_outbox
-    run_with_stops(store, L.sales_batch(store, orders, products.where(F.crc32("product_id") % 2 == 0), w.restaurants), [outbox])
-    run_with_stops(store, L.sales_batch(store, orders, products, w.restaurants), [outbox.limit(0)])
-    cols = ["restaurant_key", "restaurant_name", "settlement_date", "orders_count", *M.SETTLEMENT_AMOUNTS]
-    assert spark_rows(store.read(M.SETTLEMENT_MART).select(*cols)) == spark_rows(jobs.settlement_report(spark, sf0001).select(*cols))
+
+def test_sales_stream_stopped_after_every_write_gives_the_uninterrupted_result(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from platewise.jobs import Warehouse
+    from platewise.plans import marts as M
+
+    from .helpers import spark_rows
+
+    w = Warehouse(spark, sf0001)
+    # Four days of orders keep the many repeats short.
+    orders = w.orders.where("order_ts >= '2026-03-01' and order_ts < '2026-03-05'").checkpoint(eager=True)
+    products, restaurants = w.products.checkpoint(eager=True), w.restaurants.checkpoint(eager=True)
+    outbox = w.src.bonus_outbox.join(orders, F.get_json_object("event_value", "$.order_id") == F.col("order_key"), "left_semi").checkpoint(eager=True)
+    store = Stopping(spark, f"{tempfile.mkdtemp(prefix='platewise-stream-')}/wh")
+    # Products appear only with the second run, so its batch without events retries those of the first.
+    run_with_stops(store, L.sales_batch(store, orders, products.where(F.crc32("product_id") % 2 == 0), restaurants), [outbox])
+    run_with_stops(store, L.sales_batch(store, orders, products, restaurants), [outbox.limit(0)])
+    want = M.settlement_by_day(Fc.product_sales(Doc.bonus_events(outbox), orders, products)[0], orders, restaurants)
+    assert want.count() > 0
+    assert spark_rows(store.read(M.SETTLEMENT_MART).select(*want.columns)) == spark_rows(want)
