@@ -544,7 +544,7 @@ def _stage_documents(spark: SparkSession, source_dir: str, workflow: str, source
     store = _store(spark, workflow.replace("_", "-"), warehouse)
     docs = getattr(Sources(spark, source_dir), source)
     S.catch_up(lambda: S.load_documents(store, workflow, docs))
-    return store.read(S.TABLES[workflow])
+    return S.staged_documents(store, workflow).select("object_id", "object_value", "update_ts", "load_seq")
 
 
 def stg_restaurants(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:

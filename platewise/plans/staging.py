@@ -86,12 +86,12 @@ def load_outbox(store: TableStore, outbox: DataFrame) -> int:
     table = TABLES["stg_outbox"]
     cursor = store.get_cursor(LAYER, "stg_outbox", {"last_loaded_id": FIRST_ID})["last_loaded_id"]
     batch = outbox.where(F.col("id") > F.lit(cursor)).select("id", "event_ts", "event_type", "event_value")
+    # Ids above the cursor are not staged yet, so the batch is added without reading the table.
     batch = first_per_key(batch, ["id"], ["event_ts", "event_type", "event_value"]).checkpoint(eager=True)
     stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).first()
     if not stats["n"]:
         return 0
-    merged = insert_if_absent(store.read(table), batch, ["id"], ["event_ts"])
-    store.write(table, merged, cursor=(LAYER, "stg_outbox", {"last_loaded_id": int(stats["top"])}))
+    store.append(table, batch, cursor=(LAYER, "stg_outbox", {"last_loaded_id": int(stats["top"])}))
     return int(stats["n"])
 
 
@@ -104,11 +104,9 @@ def load_documents(store: TableStore, workflow: str, docs: DataFrame, batch_size
     """Stage the next ``batch_size`` document versions after the (update_ts, object_id) cursor.
 
     Copies of a version count once, so ties at a batch boundary are neither lost nor read
-    twice. The staged row of a document is its newest version; an older version read later
-    never replaces it. ``load_seq`` rises with every staged change, so detail loads can read
-    changes after their own cursor even when a document keeps its staging row.
+    twice. A run writes only its own versions; ``staged_documents`` picks the newest of each document.
+    ``load_seq`` rises with every staged version, so detail loads can read changes after their own cursor.
     """
-    table = TABLES[workflow]
     saved = store.get_cursor(LAYER, workflow, {})
     ts, oid = _document_cursor(store, workflow)
     base = int(saved.get("load_seq", 0))
@@ -121,17 +119,29 @@ def load_documents(store: TableStore, workflow: str, docs: DataFrame, batch_size
     last = batch.agg(F.max(F.struct("update_ts", "object_id", "load_seq")).alias("c"), F.count(F.lit(1)).alias("n")).first()
     if not last["n"]:
         return 0
-    merged = upsert(store.read(table), batch, ["object_id"], ["update_ts"], newer_only=True)
     top = last["c"]
     cursor = {
         "update_ts": top["update_ts"].isoformat(sep=" ", timespec="microseconds"),
         "object_id": top["object_id"],
         "load_seq": int(top["load_seq"]),
     }
-    store.write(table, merged.select("object_id", "object_value", "update_ts", "load_seq"), cursor=(LAYER, workflow, cursor))
+    store.append(TABLES[workflow], batch, cursor=(LAYER, workflow, cursor))
     return int(last["n"])
 
 
+def staged_documents(store: TableStore, workflow: str) -> DataFrame:
+    """The staged documents: the newest version of each one."""
+    staged = store.read(TABLES[workflow])
+    if staged is None:
+        return store.spark.createDataFrame([], "object_id string, object_value string, update_ts timestamp_ntz, load_seq long")
+    return latest_per_key(staged, ["object_id"], ["update_ts", "load_seq"])
+
+
+def compact_documents(store: TableStore, workflow: str) -> None:
+    """Rewrite a staging table to the newest version of each document, after many runs have added to it."""
+    store.write(TABLES[workflow], staged_documents(store, workflow))
+
+
 def load_feed(store: TableStore, workflow: str, feed: DataFrame, key: str) -> int:
     """Upsert a REST feed's pulls on ``key``; the latest pull (by fetched_at) wins, so a
     replayed or late page never replaces a newer one."""
@@ -147,11 +157,6 @@ def staged_documents_after(staged: DataFrame, load_seq: int) -> DataFrame:
     return staged.where(after_cursor(["load_seq"], [load_seq]))
 
 
-def latest_document_versions(docs: DataFrame) -> DataFrame:
-    """What staging converges to: the newest version of each document."""
-    return latest_per_key(docs.select("object_id", "object_value", "update_ts"), ["object_id"], ["update_ts"])
-
-
 def cursor_report(store: TableStore, workflows: list[str]) -> DataFrame:
     """workflow_key, cursor_value text for the given staging loads (their start value if
     they never loaded anything)."""

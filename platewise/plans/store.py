@@ -69,7 +69,9 @@ class TableStore:
         if table is not None:
             self._current[table] = (int(version), path)
             if parts is not None:
-                self._parts[table] = (json.loads(parts), T.StructType.fromJson(json.loads(schema)))
+                # A commit names only the folders it adds, and with null those it drops.
+                folders = {**self._parts.get(table, ({}, None))[0], **json.loads(parts)}
+                self._parts[table] = ({k: v for k, v in folders.items() if v}, T.StructType.fromJson(json.loads(schema)))
             else:
                 self._parts.pop(table, None)
         if layer is not None:
@@ -126,9 +128,7 @@ class TableStore:
         """
         version = self._current.get(name, (0, ""))[0] + 1
         path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        folders = dict(self._parts.get(name, ({}, None))[0])
-        for value in touched:
-            folders.pop(str(value), None)
+        folders: dict[str, str | None] = {str(value): None for value in touched}
         present = [r[0] for r in df.select(F.col(partition_col).cast("string")).distinct().collect()]
         if present:
             df.withColumn(PART, F.col(partition_col).cast("string")).write.mode("errorifexists").partitionBy(PART).parquet(path)
@@ -155,6 +155,15 @@ class TableStore:
         self._append(name, version, path, cursor)
         return self.read(name)
 
+    def append(self, name: str, df: DataFrame, cursor: tuple[str, str, dict] | None = None) -> None:
+        """Add the rows of ``df`` to a table, with the ``cursor`` of the load; nothing stored before is read or written."""
+        version, last = self._current.get(name, (0, ""))
+        folder = f"v{version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{name}/{folder}"
+        df.write.mode("errorifexists").parquet(path)
+        whole = {last.rsplit("/", 1)[1]: last} if last and name not in self._parts else {}
+        self._append(name, version + 1, path, cursor, parts={**whole, folder: path}, schema=df.schema)
+
     # -------------------------------------------------------------- cursors
 
     def cursors(self, layer: str) -> dict[str, dict]:

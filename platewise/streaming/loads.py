@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.dedup import first_per_key
-from ..operators.merge import insert_if_absent, upsert
+from ..operators.merge import upsert
 from ..plans import dimensions as Dm
 from ..plans import facts as Fc
 from ..plans import marts as M
@@ -65,8 +65,8 @@ def outbox_batch(store: TableStore, table: str = "stg/bonussystem_events") -> Ca
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         rows = first_per_key(batch.select("id", "event_ts", "event_type", "event_value"), ["id"], ["event_ts", "event_type", "event_value"])
-        merged = insert_if_absent(store.read(table), rows, ["id"], ["event_ts"])
-        store.write(table, merged.checkpoint(eager=True))
+        staged = store.read(table)
+        store.append(table, rows if staged is None else rows.join(staged.select("id"), "id", "left_anti"))
 
     return on_batch
 

@@ -42,9 +42,23 @@ def test_later_change_gets_a_larger_load_seq_and_old_version_never_wins(spark):
     S.catch_up(lambda: S.load_documents(store, "stg_orders", first))
     later = _docs(spark, [("a", T0, '{"status":"OPEN"}'), ("b", T0, '{"status":"OPEN"}'), ("a", T0 + dt.timedelta(days=3), '{"status":"CLOSED"}')])
     S.catch_up(lambda: S.load_documents(store, "stg_orders", later))
-    rows = {r.object_id: (r.object_value, r.load_seq) for r in store.read("stg/ordersystem_orders").collect()}
+    rows = {r.object_id: (r.object_value, r.load_seq) for r in S.staged_documents(store, "stg_orders").collect()}
     assert rows["a"] == ('{"status":"CLOSED"}', 3)
     assert rows["b"][1] == 2
+    S.compact_documents(store, "stg_orders")
+    assert store.read("stg/ordersystem_orders").count() == 2
+    newest = _docs(spark, [("b", T0 + dt.timedelta(days=4), '{"status":"CLOSED"}')])
+    S.catch_up(lambda: S.load_documents(store, "stg_orders", newest))
+    reopened = TableStore(spark, store.root)
+    assert {r.object_id: r.load_seq for r in S.staged_documents(reopened, "stg_orders").collect()} == {"a": 3, "b": 4}
+
+
+def test_a_run_writes_only_its_own_documents(spark):
+    store = _store(spark)
+    docs = _docs(spark, [(k, T0, "{}") for k in "abcde"])
+    S.catch_up(lambda: S.load_documents(store, "stg_orders", docs, batch_size=2))
+    folders = store._parts["stg/ordersystem_orders"][0].values()
+    assert sorted(spark.read.parquet(f).count() for f in folders) == [1, 2, 2]
 
 
 def test_detail_loads_see_changes_after_their_load_seq_cursor(spark):
