@@ -1,31 +1,71 @@
 """Canonical JSON text of a document, so equal documents give equal text.
 
-Parsing into Spark's VARIANT and writing it back sorts object keys at every level, keeps
-array order, writes no white space, keeps non-ASCII characters and null members, and writes
-decimal numbers without trailing zeros (150.0 and 150 both become 150). All of it runs in
-the JVM.
+Object keys stand in code-point order at every level, arrays keep theirs, and there is no white space
+outside strings. Numbers keep their exact value in the shortest decimal form (150.0, 1.5e2 and 150 all become
+150). Spark's own JSON functions hold such numbers as doubles and refuse repeated keys, so the text is
+written by a small Python function over Arrow batches.
 """
 
 from __future__ import annotations
 
+import json
+import re
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Numbers with more places than this keep an exponent, as their digits could fill the memory.
+_PLACES = 1000
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _number(value: Decimal) -> str:
+    if not value:
+        return "0"
+    digits, _, exponent = f"{value:{'e' if abs(value.adjusted()) > _PLACES else 'f'}}".partition("e")
+    if "." in digits:
+        digits = digits.rstrip("0").rstrip(".")
+    return f"{digits}e{exponent}" if exponent else digits
+
+
+def _write(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_write(k)}:{_write(value[k])}" for k in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_write, value)) + "]"
+    return _number(value) if isinstance(value, Decimal) else json.dumps(value, ensure_ascii=False)
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def canonical_text(text: str | None) -> str | None:
+    """Canonical text of one JSON value; None if ``text`` is not valid JSON. Of a repeated key the last value counts."""
+    if text is None:
+        return None
+    try:
+        written = _write(json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=_refuse))
+    except (ValueError, ArithmeticError, RecursionError):
+        return None
+    # Half of a surrogate pair has no UTF-8 form and stays escaped.
+    return _LONE_SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", written)
 
 
 def canonical_json(c: str | Column) -> Column:
     """Canonical text of a JSON value; NULL when the text is not valid JSON."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.to_json(F.try_parse_json(col))
 
+    def convert(texts: pd.Series) -> pd.Series:
+        return pd.Series([canonical_text(t) for t in texts], dtype=object)
 
-def is_json_object(c: str | Column) -> Column:
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(col)).startswith("OBJECT"), F.lit(False))
+    return F.pandas_udf(convert, T.StringType())(F.col(c) if isinstance(c, str) else c)
 
 
 def canonical_documents(docs: DataFrame) -> DataFrame:
     """object_id, update_ts, canonical for every version whose text is a JSON object;
     identical rows count once."""
-    objects = docs.where(is_json_object("object_value")).select("object_id", "update_ts", "object_value")
-    distinct = objects.dropDuplicates(["object_id", "update_ts"])
-    return distinct.select("object_id", "update_ts", canonical_json("object_value").alias("canonical"))
+    written = docs.select("object_id", "update_ts", canonical_json("object_value").alias("canonical"))
+    return written.where(F.col("canonical").startswith("{")).dropDuplicates(["object_id", "update_ts"])

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import functions as F
 
 from platewise import jobs
-from platewise.functions.canonical import canonical_json
+from platewise.functions.canonical import canonical_json, canonical_text
 from platewise.plans import model as ML
 from platewise.plans.expected_sql import WAREHOUSE
 
@@ -119,3 +119,12 @@ def test_canonical_json_laws(spark, sf0001):
 def test_canonical_json_examples(spark):
     df = spark.createDataFrame([('{"b": 150.0, "a": [1, {"z": null, "y": "\\u0436"}]}',), ("[1",)], "s string")
     assert [r.c for r in df.select(canonical_json("s").alias("c")).collect()] == ['{"a":[1,{"y":"ж","z":null}],"b":150}', None]
+
+
+def test_canonical_json_keeps_exact_numbers_and_code_point_order():
+    # Texts made up for the test.
+    assert canonical_text('{"n": [1e3, 1.50, -0.0, 0.1e-2, 12345678901234567890123456789012345.60]}') == '{"n":[1000,1.5,0,0.001,12345678901234567890123456789012345.6]}'
+    assert canonical_text('{"\U0001f600": 1, "\uffee": 2, "a": 3}') == '{"a":3,"\uffee":2,"\U0001f600":1}'
+    assert canonical_text('{"a": 1, "a": 2}') == '{"a":2}'
+    assert canonical_text('["\\ud800", 1.0e5000]') == '["\\ud800",1e+5000]'
+    assert [canonical_text(t) for t in (None, "", "NaN", '{"a": 1} more')] == [None] * 4
