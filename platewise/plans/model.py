@@ -1,7 +1,7 @@
 """Delivery-time model: predict delivery minutes from restaurant, courier, hour and weekday.
 
-A regularised linear model over one-hot restaurant, courier, hour-of-day and weekday
-features, fitted with Spark MLlib, so the fit is distributed like any other aggregation.
+A regularised linear model over hashed restaurant, courier, hour-of-day and weekday
+features (so the model's size doesn't grow with the number of couriers), fitted with Spark MLlib, so the fit is distributed like any other aggregation.
 Each delivery is assigned to the training or the held-out part by a hash of its key, which
 is stable across runs and independent of partitioning; every delivery gets a prediction.
 """
@@ -9,7 +9,7 @@ is stable across runs and independent of partitioning; every delivery gets a pre
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.times import minutes_between
 
 CATEGORICAL = ["restaurant_key", "courier_key", "hour", "weekday"]
+FEATURES = 1 << 16
 
 
 def delivery_examples(deliveries_dim: DataFrame, orders_dim: DataFrame, holdout_percent: int = 20) -> DataFrame:
@@ -36,16 +37,10 @@ def delivery_examples(deliveries_dim: DataFrame, orders_dim: DataFrame, holdout_
 
 def fit_and_predict(examples: DataFrame, reg_param: float = 0.1) -> DataFrame:
     """Fit on the training part; return every example with ``predicted`` minutes."""
-    indexer = StringIndexer(
-        inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL], outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol="minutes", predictionCol="predicted", regParam=reg_param)
-    pipeline = Pipeline(stages=[indexer, encoder, assembler, regression])
-    # Each fitting stage reads the training rows again; keep them instead of re-deriving them.
+    hasher = FeatureHasher(inputCols=CATEGORICAL, outputCol="features", numFeatures=FEATURES)
+    regression = LinearRegression(labelCol="minutes", predictionCol="predicted", regParam=reg_param)
+    pipeline = Pipeline(stages=[hasher, regression])
+    # Fitting reads the training rows many times; keep them instead of re-deriving them.
     train = examples.where(F.col("split") == "train").persist()
     try:
         model = pipeline.fit(train)
