@@ -9,7 +9,8 @@ surrogate ids and pending rows are kept. Without one, a run gets a new folder un
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from collections.abc import Iterator
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +25,21 @@ from .plans import dimensions as Dm
 from .plans import documents as Doc
 from .plans import facts as Fc
 from .plans import marts as M
+from .plans import refresh as Rf
 from .plans import reports as R
 from .plans import staging as S
 from .plans.detail import load_dimension, load_history, quarantine
-from .sources.tables import Sources
+from .plans.month_close import close_months
+from .sources.responses import OBJECT_IDS, RESPONSES, latest_objects
+from .sources.tables import Sources, source_path
 
 
 class Warehouse:
     """Dimensions, facts and marts derived from one source folder, built once per job."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, before: dt.datetime | None = None):
         self.spark = spark
-        self.src = Sources(spark, source_dir)
+        self.src = Sources(spark, source_dir, before)
 
     @cached_property
     def users(self) -> DataFrame:
@@ -588,6 +592,80 @@ def load_cursors(spark: SparkSession, source_dir: str, warehouse: str | None = N
     return S.cursor_report(store, ["stg_ranks", "stg_outbox", "stg_restaurants", "stg_users", "stg_orders"])
 
 
+# ---------------------------------------------------------------- standing warehouse
+
+# The history is replayed in two runs: what had come by this time, and then everything.
+FIRST_RUN_BEFORE = dt.datetime(2026, 4, 1)
+
+
+def _replay(spark: SparkSession, source_dir: str, store, **marts: bool) -> Iterator[int]:
+    """Refresh the warehouse twice, and give control back after each run."""
+    for run, before in enumerate((FIRST_RUN_BEFORE, None), 1):
+        Rf.refresh(store, Sources(spark, source_dir, before), **marts)
+        yield run
+
+
+def warehouse_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Bring a standing warehouse up to date in two runs, and log what each changed in every table."""
+    store = _store(spark, "refresh", warehouse)
+    states = {name: store.read(table) for name, (table, _) in Rf.TABLES.items()}
+    log = []
+    for run in _replay(spark, source_dir, store):
+        for name, (table, keys) in Rf.TABLES.items():
+            now = store.read(table)
+            log.append(Rf.change_counts(states[name], now, keys).select(F.lit(run).alias("run"), F.lit(name).alias("table_name"), "*"))
+            states[name] = now
+    return reduce(DataFrame.union, log)
+
+
+def dm_orders_incremental(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The order dimension loaded in two runs, with the run each order came in and the run that last changed it."""
+    store = _store(spark, "orders-refresh", warehouse)
+    first, second = (store.read(Rf.ORDERS) for _ in _replay(spark, source_dir, store, sales=False, deliveries=False))
+    seen = Rf.compared(first, second, ["order_key"])
+    return second.join(seen, "order_key").select(
+        "id", *Dm.ORDER_COLUMNS, F.when(F.col("was"), 1).otherwise(2).alias("first_run"), F.when(F.col("same"), 1).otherwise(2).alias("changed_run")
+    )
+
+
+def settlement_incremental_refresh(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The daily restaurant settlement kept in two runs, with the run that last changed each day."""
+    store = _store(spark, "settlement-refresh", warehouse)
+    first, second = (store.read(M.SETTLEMENT_MART) for _ in _replay(spark, source_dir, store, deliveries=False))
+    seen = Rf.compared(first, second, M.SETTLEMENT_KEYS, ["orders_count", *M.SETTLEMENT_AMOUNTS])
+    return second.join(seen, M.SETTLEMENT_KEYS).select(
+        "restaurant_key", "restaurant_name", "settlement_date", "orders_count", *M.SETTLEMENT_AMOUNTS, F.when(F.col("same"), 1).otherwise(2).alias("changed_run")
+    )
+
+
+def quarantine_retry(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Orders, deliveries and bonus events held back by either of two runs; those the second no longer holds were released."""
+    store = _store(spark, "quarantine-refresh", warehouse)
+    first, second = (Rf.held_back(store) for _ in _replay(spark, source_dir, store))
+    both = first.withColumnRenamed("reasons", "_first").join(second.withColumnRenamed("reasons", "_second"), ["source", "row_key"], "full_outer")
+    return both.select(
+        "source", "row_key", F.col("_first").isNotNull().alias("held_run_1"), F.col("_second").isNotNull().alias("held_run_2"), F.coalesce("_second", "_first").alias("reasons")
+    )
+
+
+def courier_ledger_month_close(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """What each courier month was paid when it closed, and the adjustments paid in later months."""
+    w = Warehouse(spark, source_dir)
+    return close_months(_store(spark, "month-close", warehouse), w.src.delivery_feed, w.orders, w.couriers)
+
+
+def rest_paging_replay(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Couriers and deliveries staged from recorded endpoint responses, page after page to the end of each pull."""
+    store = _store(spark, "paging", warehouse)
+    objects = latest_objects(spark.read.schema(RESPONSES).parquet(source_path(source_dir, "api_responses"))).checkpoint(eager=True)
+    staged = []
+    for endpoint in OBJECT_IDS:
+        table = f"stg/api_{endpoint}_objects"
+        fresh = objects.where(F.col("endpoint") == endpoint)
+        staged.append(store.write(table, upsert(store.read(table), fresh, ["endpoint", "object_id"], ["response_id"], newer_only=True)))
+    return reduce(DataFrame.unionByName, staged)
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -151,18 +151,22 @@ def latest_orders(order_docs: DataFrame, with_items: bool = False) -> DataFrame:
 ORDER_COLUMNS = ["order_key", "order_status", "user_key", "restaurant_key", "order_ts"]
 
 
-def judged_orders(order_docs: DataFrame, users_dim: DataFrame, restaurants_dim: DataFrame, timestamps_dim: DataFrame | None = None) -> DataFrame:
-    """The latest usable version per order, with ``resolved``: whether its user, restaurant and time are loaded."""
-    latest = latest_orders(order_docs).select("order_key", "order_status", "user_key", "restaurant_key", "order_ts", "update_ts")
+def resolve_orders(latest: DataFrame, users_dim: DataFrame, restaurants_dim: DataFrame, timestamps_dim: DataFrame | None = None) -> DataFrame:
+    """Orders with ``resolved``, whether their user, restaurant and time are loaded, and the ``reasons`` if not."""
     u = users_dim.select(F.col("user_id").alias("_u"))
     r = restaurants_dim.select(F.col("restaurant_id").alias("_r"))
-    resolved = latest.join(u, latest.user_key == u._u, "left").join(r, latest.restaurant_key == r._r, "left")
-    ok = F.col("_u").isNotNull() & F.col("_r").isNotNull()
+    found = latest.join(u, latest.user_key == u._u, "left").join(r, latest.restaurant_key == r._r, "left")
+    rules = {"unknown_user": F.col("_u").isNull(), "unknown_restaurant": F.col("_r").isNull()}
     if timestamps_dim is not None:
         t = timestamps_dim.select(F.col("ts").alias("_t"))
-        resolved = resolved.join(t, resolved.order_ts == t._t, "left")
-        ok = ok & F.col("_t").isNotNull()
-    return resolved.select(*ORDER_COLUMNS, "update_ts", ok.alias("resolved"))
+        found = found.join(t, found.order_ts == t._t, "left")
+        rules["unknown_time"] = F.col("_t").isNull()
+    return found.select(*ORDER_COLUMNS, "update_ts", failed_rules(rules).alias("reasons")).withColumn("resolved", F.size("reasons") == 0)
+
+
+def judged_orders(order_docs: DataFrame, users_dim: DataFrame, restaurants_dim: DataFrame, timestamps_dim: DataFrame | None = None) -> DataFrame:
+    """The latest usable version per order, judged by ``resolve_orders``."""
+    return resolve_orders(latest_orders(order_docs), users_dim, restaurants_dim, timestamps_dim)
 
 
 def orders(order_docs: DataFrame, users_dim: DataFrame, restaurants_dim: DataFrame, timestamps_dim: DataFrame | None = None) -> DataFrame:
@@ -187,8 +191,8 @@ def latest_pulls(delivery_feed: DataFrame) -> DataFrame:
     return latest_per_key(delivery_feed, ["delivery_id"], ["fetched_at"])
 
 
-def conform_deliveries(staged: DataFrame) -> DataFrame:
-    """Cast staged deliveries to the detail types; explicit NULLs stay NULL."""
+def conform_deliveries(staged: DataFrame, *keep: str) -> DataFrame:
+    """Cast staged deliveries to the detail types; explicit NULLs stay NULL. Columns to ``keep`` come last."""
     return staged.select(
         F.col("delivery_id").alias("delivery_key"),
         F.col("order_id").alias("order_key"),
@@ -199,6 +203,7 @@ def conform_deliveries(staged: DataFrame) -> DataFrame:
         F.col("rate").cast("int").alias("rate"),
         F.col("sum").cast(P.CASH).alias("delivery_sum"),
         F.col("tip_sum").cast(P.CASH).alias("tip_sum"),
+        *keep,
     )
 
 

@@ -130,7 +130,7 @@ def sales_rules() -> dict:
     return {"negative_measure": F.greatest(*[F.col(c) < 0 for c in SALES_MEASURES])}
 
 
-def _fact_rows(lines: DataFrame) -> DataFrame:
+def fact_rows(lines: DataFrame) -> DataFrame:
     return D.last_line_per_product(lines.where(F.col("position").isNotNull()).drop("parsed")).select(
         F.col("order_id").alias("order_key"),
         F.col("product_id").alias("product_key"),
@@ -146,7 +146,7 @@ def _fact_rows(lines: DataFrame) -> DataFrame:
 def sales_lines(events: DataFrame, accepted_ids: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Lines of accepted events as fact rows, before choosing one row per (order, product)."""
     rows = event_rows(events) if rows is None else rows
-    return _fact_rows(rows.join(accepted_ids, "event_id", "left_semi"))
+    return fact_rows(rows.join(accepted_ids, "event_id", "left_semi"))
 
 
 def product_sales(events: DataFrame, orders_dim: DataFrame, products_dim: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -158,7 +158,7 @@ def product_sales(events: DataFrame, orders_dim: DataFrame, products_dim: DataFr
     """
     judged = judged_rows(event_rows(events), orders_dim, products_dim)
     pending = verdicts(judged).where(F.col("reason").isNotNull())
-    accepted_lines = _fact_rows(judged.where(F.col("reason").isNull()))
+    accepted_lines = fact_rows(judged.where(F.col("reason").isNull()))
     rows = latest_per_key(accepted_lines, ["order_key", "product_key"], ["event_id"])
     facts, rejected = split_by_rules(rows, sales_rules())
     return facts, pending, rejected
@@ -207,7 +207,7 @@ def merge_sales_events(
     judged = judged_rows(event_rows(events), orders_dim, products_dim).checkpoint(eager=True)
     verdict = verdicts(judged)
     order_days = orders_dim.select("order_key", F.to_date("order_ts").alias(FACT_DAY))
-    rows = _fact_rows(judged.where(F.col("reason").isNull())).join(order_days, "order_key", "inner").checkpoint(eager=True)
+    rows = fact_rows(judged.where(F.col("reason").isNull())).join(order_days, "order_key", "inner").checkpoint(eager=True)
     if before_write:
         before_write(rows)
     days = sorted(str(r[0]) for r in rows.select(FACT_DAY).distinct().collect())

@@ -130,7 +130,8 @@ def _ledger_aggregates(facts: DataFrame, keys: Sequence[str], per_order_minimum:
     return facts.groupBy(*keys).agg(*aggs)
 
 
-def _ledger_amounts(agg: DataFrame, keys: Sequence[str | Column], per_order_minimum: bool) -> DataFrame:
+def ledger_amounts(agg: DataFrame, keys: Sequence[str | Column], per_order_minimum: bool = False) -> DataFrame:
+    """The ledger's amounts from the sums of each group."""
     tier = M.tier_index(F.col("rate_sum"), F.col("rated"))
     share = M.tier_value(tier, "share")
     minimum = M.tier_value(tier, "minimum")
@@ -166,14 +167,14 @@ def courier_ledger(facts: DataFrame, per_order_minimum: bool = False) -> DataFra
     """
     keys = ["courier_key", "courier_name", "settlement_year", "settlement_month"]
     agg = _ledger_aggregates(with_period(facts), keys, per_order_minimum)
-    return _ledger_amounts(agg, keys, per_order_minimum)
+    return ledger_amounts(agg, keys, per_order_minimum)
 
 
 def courier_ledger_by_order_ts(facts: DataFrame) -> DataFrame:
     """The ledger grouped by courier and raw order timestamp, so the minimum applies per group."""
     keys = ["courier_key", "courier_name", "order_ts", "settlement_year", "settlement_month"]
     agg = _ledger_aggregates(with_period(facts), keys, False)
-    return _ledger_amounts(agg, keys, False)
+    return ledger_amounts(agg, keys, False)
 
 
 def courier_monthly_tiers(facts: DataFrame) -> DataFrame:
@@ -181,7 +182,7 @@ def courier_monthly_tiers(facts: DataFrame) -> DataFrame:
     keys = ["courier_key", "courier_name", "settlement_year", "settlement_month"]
     agg = _ledger_aggregates(with_period(facts), keys, False)
     tier = M.tier_index(F.col("rate_sum"), F.col("rated"))
-    rows = _ledger_amounts(agg, [*keys, tier.alias("_tier"), F.col("total").alias("_total")], False)
+    rows = ledger_amounts(agg, [*keys, tier.alias("_tier"), F.col("total").alias("_total")], False)
     lifted = F.col("_total") * M.tier_value(F.col("_tier"), "share") < M.tier_value(F.col("_tier"), "minimum")
     return rows.groupBy("settlement_year", "settlement_month", M.tier_value(F.col("_tier"), "label").alias("tier")).agg(
         F.count(F.lit(1)).alias("couriers"),

@@ -13,8 +13,11 @@ workflow key to JSON settings.
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +53,7 @@ class TableStore:
         self._parts: dict[str, tuple[dict[str, str], T.StructType]] = {}
         self._cursors: dict[str, dict[str, dict]] = {}
         self._commit = 0
+        self._held: list[tuple] | None = None
         self._load_manifest()
 
     @property
@@ -83,9 +87,33 @@ class TableStore:
         parts_text = json.dumps(parts, sort_keys=True) if parts is not None else None
         schema_text = schema.json() if schema is not None else None
         row = (self._commit + 1, table, version, path, layer, key, text, parts_text, schema_text)
-        self.spark.createDataFrame([row], _MANIFEST).coalesce(1).write.mode("append").parquet(self._manifest_path)
+        if self._held is None:
+            self._commit_rows([row])
+        else:
+            self._held.append(row)
         self._apply(*row)
 
+    def _commit_rows(self, rows: list[tuple]) -> None:
+        self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.mode("append").parquet(self._manifest_path)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Commit all tables and cursors written inside at once, at the end; if it fails, none of them.
+
+        Inside, this store already reads what it has written.
+        """
+        before = copy.deepcopy((self._current, self._parts, self._cursors, self._commit))
+        self._held = []
+        try:
+            yield
+            if self._held:
+                self._commit_rows(self._held)
+        except BaseException:
+            self._current, self._parts, self._cursors, self._commit = before
+            raise
+        finally:
+            self._held = None
+
     def exists(self, name: str) -> bool:
         return name in self._current
 

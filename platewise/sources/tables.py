@@ -7,9 +7,14 @@ changes shape; column pruning and pushed filters still apply.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.times import ts_literal
+
 _TS = T.TimestampNTZType()
 _MONEY = T.DecimalType(19, 5)
 _CASH = T.DecimalType(14, 2)
@@ -67,6 +72,16 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Where the rows of a growing source stand in time, and what tells its rows apart.
+POSITIONS: dict[str, tuple[str, list[str]]] = {
+    "order_docs": ("update_ts", ["object_id", "update_ts"]),
+    "restaurant_docs": ("update_ts", ["object_id", "update_ts"]),
+    "user_docs": ("update_ts", ["object_id", "update_ts"]),
+    "bonus_outbox": ("id", ["id"]),
+    "courier_feed": ("fetched_at", ["courier_id", "fetched_at"]),
+    "delivery_feed": ("fetched_at", ["delivery_id", "fetched_at"]),
+}
+
 # Columns of the staged tables that the detail loads read.
 DELIVERY_COLUMNS = [f.name for f in SOURCE_SCHEMAS["delivery_feed"].fields]
 
@@ -81,13 +96,24 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """The raw inputs under one folder, read lazily by name."""
+    """The raw inputs under one folder, read lazily by name.
+
+    With ``before``, growing sources show only the rows that had come by then, to replay past runs. The outbox
+    commits some events late, so it ends at the first id with a later event.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, before: dt.datetime | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.before = before
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
-            return read_source(self.spark, self.source_dir, name)
-        raise AttributeError(name)
+        if name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        rows = read_source(self.spark, self.source_dir, name)
+        if self.before is None or name not in POSITIONS:
+            return rows
+        if name == "bonus_outbox":
+            later = rows.where(F.col("event_ts") >= ts_literal(self.before)).agg(F.min("id")).first()[0]
+            return rows if later is None else rows.where(F.col("id") < later)
+        return rows.where(F.col(POSITIONS[name][0]) < ts_literal(self.before))
