@@ -6,6 +6,9 @@ token ids. Stages are written as Parquet in the shared checkpoint folder and rea
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +16,45 @@ from platewise.llm import byte_bpe, decontamination, language, repeats, simhash
 from platewise.session import fresh_folder
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def row_by_row(stage: Stage) -> Stage:
+    """Let a stage that tells documents apart by ``doc_id`` decide on every single row.
+
+    Where ids are missing or repeated, the rows are stored once under numbers that follow the order of the
+    ids, rows without one last. The stage sees these numbers, and its result has the own ids again.
+    """
+
+    @wraps(stage)
+    def decide(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        n_rows, n_ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+        if n_rows == n_ids:
+            return stage(spark, docs, sf_dir)
+        folder = fresh_folder(spark, "numbered")
+        ordered = docs.withColumn("own_doc_id", F.col("doc_id")).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        ordered.withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(folder)
+        kept = stage(spark, spark.read.parquet(folder), sf_dir)
+        return kept.select(*(F.col("own_doc_id" if c == "doc_id" else c).alias(c) for c in docs.columns))
+
+    return decide
+
+
+@row_by_row
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter, or so unlike every language learned from the labelled ones."""
     found = language.identify(docs, language.learn(docs))
     return docs.join(language.rejected(found), "doc_id", "left_anti")
 
 
+@row_by_row
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are near copies of each other keep the one with the smallest id."""
     found = simhash.near_duplicates(docs)
     return docs.join(found.where("doc_id > component_id"), "doc_id", "left_anti")
 
 
+@row_by_row
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that occur earlier in the corpus; a document that is nothing else stays, empty."""
     kept = repeats.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept_text")
@@ -33,6 +63,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.join(kept, "doc_id", "left").select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
 
 
+@row_by_row
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

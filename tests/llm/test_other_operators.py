@@ -156,3 +156,24 @@ def test_pipeline_keeps_clean_documents_and_acts_on_the_others(spark, tmp_path):
     assert set(seen[3]) == {*range(20), 30, 31}
     assert all(seen[3][k] == t for k, t in clean.items())
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(seen[3])
+
+
+def test_pipeline_decides_on_repeated_rows_and_rows_without_id(spark, tmp_path):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(3, 8))) for _ in range(3000)]
+
+    def text(n: int) -> str:
+        return " ".join(rng.choices(words, k=n))
+
+    passage, item, clean = text(60), text(30), text(200)
+    holder, other = f"{text(80)} {passage} {text(80)}", f"{text(80)} {passage} {text(80)}"
+    docs = [(1, holder), *[(2, other)] * 3, (3, clean), (None, clean), (None, "12 34 !!"), (None, f"{text(90)} {item} {text(9)}"), (None, text(150))]
+    rows = spark.createDataFrame([(k, t, "en", len(t)) for k, t in docs], "doc_id long, text string, lang string, n_chars long").checkpoint()
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    counts = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, rows, str(tmp_path)).checkpoint()
+        counts.append(rows.count())
+    assert counts == [8, 5, 5, 4]
+    found = {r["doc_id"]: r["text"] for r in rows.collect()}
+    assert found == {1: holder, 2: found[2], 3: clean, None: docs[-1][1]} and len(found[2].split()) == 160
