@@ -42,7 +42,7 @@ def row_by_row(stage: Stage) -> Stage:
 
 @row_by_row
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, or so unlike every language learned from the labelled ones."""
+    """Drop documents without any letter, or so unlike every language learned from the labelled ones, if there are any."""
     found = language.identify(docs, language.learn(docs))
     return docs.join(language.rejected(found), "doc_id", "left_anti")
 

@@ -78,7 +78,7 @@ def learn(docs: DataFrame, dimensions: int = DIMENSIONS) -> Prototypes:
     """Bundle a prototype for each value of ``lang`` from all rows that have a text and a language.
 
     The driver receives ``dimensions`` sums per language, whatever the number of documents.
-    Without any such row there are no prototypes, and every text stays undetermined.
+    A language whose texts have no letter gets no prototype. Without any prototype every text stays undetermined.
     """
 
     def partial(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +94,7 @@ def learn(docs: DataFrame, dimensions: int = DIMENSIONS) -> Prototypes:
     known = docs.select("lang", "text").where("lang is not null and text is not null")
     rows = known.mapInArrow(partial, "lang string, dimension int, total double").groupBy("lang", "dimension").agg(F.sum("total").alias("total")).toPandas()
     table = rows.pivot(index="lang", columns="dimension", values="total").sort_index()
+    table = table[(table != 0).any(axis=1)]
     vectors = table.to_numpy(np.float64).reshape(len(table), dimensions)
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
     return Prototypes(table.index.tolist(), vectors / np.where(norms > 0, norms, 1))
@@ -133,6 +134,7 @@ def rejected(found: DataFrame, min_score: float = 0.15, min_letters: int = 100)
     """Of the rows of ``identify``, those in no known language.
 
     These are texts without a letter, and texts of some length that no prototype resembles. Short texts have
-    few trigrams and so a small cosine with any prototype; their score rejects nothing.
+    few trigrams and so a small cosine with any prototype; their score rejects nothing. Nor does it where no
+    language was learned, as there is nothing to compare with.
     """
-    return found.where((F.col("lang_pred") == UNDETERMINED) | ((F.col("n_letters") >= min_letters) & (F.col("score") < min_score)))
+    return found.where((F.col("n_letters") == 0) | ((F.col("lang_pred") != UNDETERMINED) & (F.col("n_letters") >= min_letters) & (F.col("score") < min_score)))

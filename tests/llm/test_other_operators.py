@@ -43,6 +43,13 @@ def test_nothing_learned_leaves_texts_undetermined(spark):
     assert {(r["lang_pred"], r["score"]) for r in found.collect()} == {("und", 0.0)}
 
 
+@pytest.mark.parametrize("label", [None, "en"])
+def test_texts_with_letters_stay_where_no_language_was_learned(spark, label):
+    rows = [(1, "the cat sat on the mat " * 20, None), (2, "short", None), (3, "12 34 !!", label), (4, None, label)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 2}
+
+
 def test_profile_is_the_bundle_of_bound_trigrams():
     found, letters = language._bundles(["Ab a", None], np.array([0, 1]), 2, 64)
     a, b, edge = (language._letter_vector(x, 64).astype(int) for x in (97, 98, 0))
