@@ -96,6 +96,29 @@ def test_neighbours_recall(spark, vectors):
     assert np.mean(hits) >= 0.9
 
 
+def test_neighbours_of_queries_outside_a_narrow_cone(spark):
+    rng = np.random.default_rng(4)
+    axis = rng.normal(size=32)
+    rows = axis / np.linalg.norm(axis) + rng.normal(size=(3000, 32)) * 0.02
+    queries = np.concatenate([rng.normal(size=(80, 32)), rows[:20] + 0.001])
+    schema = "id long, vector array<double>"
+    data, asked = (spark.createDataFrame([(k + first, v.tolist()) for k, v in enumerate(side)], schema) for first, side in ((0, rows), (5000, queries)))
+    found = defaultdict(set)
+    for r in neighbours.nearest(data, asked, 10).collect():
+        found[r["query_id"] - 5000].add(r["id"])
+    nearest = [set(np.argsort(((rows - q) ** 2).sum(axis=1))[:10].tolist()) for q in queries]
+    assert all(len(found[k]) == 10 for k in range(100))
+    assert np.mean([len(found[k] & own) / 10 for k, own in enumerate(nearest)]) >= 0.9
+
+
+@pytest.mark.parametrize("n_rows", [1, 7, 11])
+def test_all_of_few_rows_are_neighbours(spark, n_rows):
+    rng = np.random.default_rng(n_rows)
+    data = spark.createDataFrame([(k, rng.normal(size=24).tolist()) for k in range(n_rows)], "id long, vector array<double>")
+    found = {(r["query_id"], r["rank"]) for r in neighbours.nearest(data, data, 10).collect()}
+    assert found == {(k, rank) for k in range(n_rows) for rank in range(1, n_rows)}
+
+
 @pytest.mark.parametrize("copies", [0, 400])
 def test_shards_are_even_and_their_slots_gapless(spark, copies):
     rng = random.Random(copies)
