@@ -216,16 +216,36 @@ def test_word_scores_and_totals(spark):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
-def test_byte_model_probabilities_add_up(spark):
-    docs = spark.createDataFrame([(b"the cat sat on the mat",), (b"the hat",), (b"",), (None,), (b"banana",)], "text binary")
-    for context_bytes, nodes in ((3, 1000), (3, 12), (0, 100)):
-        trie = ppm.learn_trie(docs, context_bytes, nodes)
-        assert len(trie.codes) <= nodes or trie.depth == 0
-        for context in (b"the", b"zth", b"ana", b"\xff\xff\xff", b"qqq"):
-            packed = int.from_bytes(context[3 - trie.depth :], "big") << 8
-            strings = np.array([packed | b for b in range(256)], np.uint64)
-            assert (10 ** trie.log_probabilities(strings)).sum() == pytest.approx(1)
-    assert trie.score(b"ab" * (1 << 20)) < trie.score(b"ab") < 0
+def whole_trie(texts: list, depth: int) -> ppm.ContextTrie:
+    codes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(run for run, _ in ppm._runs(texts, depth))]), return_counts=True)
+    return ppm.ContextTrie(codes, counts.astype(float), depth)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 3, 5])
+def test_byte_model_probabilities_add_up(depth):
+    trie = whole_trie([b"the cat sat on the mat", b"the hat", b"", None, b"banana"], depth)
+    for context in (b"n the", b"azzth", b"anana", b"\xff\xff\xff\xff\xff", b"qqqqq"):
+        packed = int.from_bytes(context[5 - depth :], "big") << 8
+        strings = np.array([packed | b for b in range(256)], np.uint64)
+        assert (10 ** trie.log_probabilities(strings)).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("run_bytes", [7, 1 << 22])
+def test_byte_scores_match_one_trie_of_all_texts(spark, monkeypatch, run_bytes):
+    monkeypatch.setattr(ppm, "_BLOCK_BYTES", 2000)
+    rows = made_up(7)
+    trie = whole_trie([(r[1] or "").encode() for r in rows if r[0] % 3], 5)
+    found = by_id(ppm.score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 3 != 0))
+    monkeypatch.setattr(ppm, "_RUN_BYTES", run_bytes)
+    for doc, text, *_ in rows:
+        assert found[doc]["score"] == pytest.approx(sum(trie.log_probabilities(run).sum() for run, _ in ppm._runs([(text or "").encode()])))
+
+
+def test_long_contexts_count_in_a_varied_corpus(spark):
+    letters = np.random.default_rng(1).integers(97, 123, (50, 100_000), np.uint8)
+    docs = spark.createDataFrame([(k, row.tobytes().decode()) for k, row in enumerate(letters)], "doc_id long, text string")
+    found = ppm.score_texts(docs, F.lit(True)).collect()
+    assert all(r["score"] > -0.7 * 100_000 for r in found)  # four bytes of context would give about -1.2 a byte
 
 
 def test_operators_take_empty_tables(spark, vocabulary):
