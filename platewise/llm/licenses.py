@@ -1,16 +1,15 @@
 """License notices in documents, found by phrase and by similarity to known notices.
 
-A text block (a line) matches a notice if it contains enough of the notice's distinct words. This
-exact set-similarity join runs on DataFrame functions only: words are ordered by how rare they are
-in the corpus, a notice is looked up by the few rare words of which any matching block must have
-one (its prefix), and the length and position of the shared words bound the overlap before it is
-counted in full.
+A text matches a notice if some run of its words, about as long as the notice, contains enough of the
+notice's distinct words; line breaks don't matter. This exact set-similarity join runs on DataFrame
+functions only: words are ordered by how rare they are in the corpus, a notice is looked up by the few
+rare words of which any matching run must have one (its prefix), and the length and position of the
+shared words bound the overlap of the whole text. Only around the prefix words of the texts that are
+left are the runs compared one by one.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +34,8 @@ NOTICES = [
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
 MIN_CONTAINMENT = 0.8
+#: Words in a run for each word of the notice: room for comment signs and small insertions.
+RUN_SHARE = 1.5
 _BREAKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
@@ -42,8 +43,17 @@ def _count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"[^{_BREAKS}]+"))
 
 
+def _words(text: Column) -> Column:
+    return F.split(F.lower(text), f"[{_BREAKS}]+")
+
+
 def _word_set(text: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(F.lower(text), f"[{_BREAKS}]+")), "")
+    return F.array_remove(F.array_distinct(_words(text)), "")
+
+
+def _once(value: Column) -> Column:
+    """The value from a generator, behind which the optimizer doesn't copy it into each place of use."""
+    return F.explode(F.array(value))
 
 
 def _phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
@@ -65,39 +75,48 @@ def _phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
     )
 
 
-def matching_blocks(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """``doc_id, block, label, containment``: every line that holds enough of a notice's words.
+def matching_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
+    """``doc_id, label, containment``: every notice of which a text has enough words close together.
 
-    ``block`` is the line's number from 0 and ``containment`` the share of the notice's distinct
-    words in it, at least ``min_containment``. The list of notices bounds what reaches the driver:
-    one count for each of their words.
+    ``containment`` is the largest share of the notice's distinct words in a run of ``RUN_SHARE`` times as
+    many words as the notice has, at least ``min_containment``. The list of notices bounds what reaches the
+    driver: one count for each of their words.
     """
     spark = docs.sparkSession
     texts = spark.createDataFrame([(i, label, text) for i, (label, text) in enumerate(notices)], "notice int, label string, text string")
-    known = texts.select("notice", "label", _word_set(F.col("text")).alias("words"))
+    run = F.ceil(_count_words(F.col("text")) * F.lit(RUN_SHARE)).cast("int")
+    known = texts.select("notice", "label", run.alias("run"), _word_set(F.col("text")).alias("words"))
     vocabulary = known.agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("w")).first()["w"]
-    blocks = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("block", "line"))
 
-    rarity = dict(blocks.select(F.explode(F.array_intersect(_word_set(F.col("line")), F.lit(vocabulary))).alias("word")).groupBy("word").count().collect())
+    rarity = dict(docs.select(F.explode(F.array_intersect(F.lit(vocabulary), _words(F.col("text")))).alias("word")).groupBy("word").count().collect())
     ordered = F.lit(sorted(vocabulary, key=lambda w: (rarity.get(w, 0), w)))
-    needed = F.ceil(F.size("words") * F.lit(min_containment) - 1e-9)
+    needed = F.greatest(F.lit(1), F.ceil(F.size("words") * F.lit(min_containment) - 1e-9)).cast("int")
     prefixes = known.withColumn("words", F.array_intersect(ordered, F.col("words"))).select(
-        "notice", "label", "words", needed.alias("needed"), F.posexplode(F.slice("words", 1, F.size("words") - needed + 1)).alias("notice_place", "word")
+        "notice", "label", "run", "words", needed.alias("needed"), F.posexplode(F.slice("words", 1, F.size("words") - needed + 1)).alias("notice_place", "word")
     )
-    # Only words of some notice can be shared, so a block is reduced to these, rarest first.
-    least = min((math.ceil(n * min_containment - 1e-9) for (n,) in known.select(F.size("words")).collect()), default=1)
-    shared = blocks.select("doc_id", "block", F.array_intersect(ordered, _word_set(F.col("line"))).alias("found")).where(F.size("found") >= max(1, least))
-    candidates = shared.select("*", F.posexplode("found").alias("block_place", "word")).join(prefixes, "word")
-    bound = F.least(F.size("found") - F.col("block_place"), F.size("words") - F.col("notice_place"))
-    overlap = F.size(F.array_intersect("found", "words"))
-    return (
-        candidates.where((F.size("found") >= F.col("needed")) & (bound >= F.col("needed") - F.least("block_place", "notice_place")))
-        .where(overlap >= F.col("needed"))
-        .select("doc_id", "block", "notice", "label", (overlap / F.size("words")).alias("containment"))
-        .distinct()
-        .drop("notice")
+    # Only words of some notice can be shared, so a text is first reduced to these, rarest first.
+    shared = docs.select("doc_id", "text", _once(F.array_intersect(ordered, _words(F.col("text")))).alias("found"))
+    candidates = shared.select("*", F.posexplode("found").alias("text_place", "word")).join(F.broadcast(prefixes), "word")
+    bound = F.least(F.size("found") - F.col("text_place"), F.size("words") - F.col("notice_place"))
+    close = candidates.where((F.size("found") >= F.col("needed")) & (bound >= F.col("needed") - F.least("text_place", "notice_place"))).where(
+        F.size(F.array_intersect("found", "words")) >= F.col("needed")
     )
 
+    def overlap(words: Column) -> Column:
+        return F.size(F.array_intersect(words, F.col("words")))
+
+    def best_around(place: Column) -> Column:
+        """The largest overlap of a run that has the word at this place, from 1."""
+        first = F.greatest(F.lit(1), place - F.col("run") + 1)
+        runs = F.transform(F.sequence(first, place), lambda start: overlap(F.slice("line", start, F.col("run"))))
+        return F.when(overlap(F.slice("line", first, 2 * F.col("run"))) >= F.col("needed"), F.array_max(runs)).otherwise(0)
+
+    lines = close.select("doc_id", "notice", "label", "run", "words", "needed", "word", _once(F.array_remove(_words(F.col("text")), "")).alias("line"))
+    places = F.filter(F.transform("line", lambda w, k: F.when(w == F.col("word"), k + 1)), lambda k: k.isNotNull())
+    placed = lines.select("*", _once(places).alias("places"))
+    best = placed.select("doc_id", "notice", "label", "needed", F.size("words").alias("size"), _once(F.array_max(F.transform("places", best_around))).alias("best"))
+    return best.where(F.col("best") >= F.col("needed")).groupBy("doc_id", "notice", "label").agg(F.max(F.col("best") / F.col("size")).alias("containment")).drop("notice")
+
 
 def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES, min_containment: float = MIN_CONTAINMENT) -> DataFrame:
     """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score`` for every document.
@@ -109,7 +128,7 @@ def license_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: li
     rows of a ``doc_id`` get equal results.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = matching_blocks(texts, notices, min_containment).groupBy("doc_id").agg(F.collect_set("label").alias("added"), F.max("containment").alias("containment"))
+    found = matching_notices(texts, notices, min_containment).groupBy("doc_id").agg(F.collect_set("label").alias("added"), F.max("containment").alias("containment"))
     joined = _phrase_places(texts, phrases).join(found, "doc_id", "left")
     every = F.array_union("base_labels", F.coalesce("added", F.array().cast("array<string>")))
     return joined.select(

@@ -163,22 +163,29 @@ def test_license_phrases_and_notices(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 1.0])
-def test_matching_blocks_match_all_pairs(spark, threshold):
+def test_matching_notices_match_all_runs_of_words(spark, threshold):
     rows = made_up(4, 12)
     notices = [(f"n{k}", " ".join((r[1] or "").split()[:9])) for k, r in enumerate(rows) if len((r[1] or "").split()) > 9][:6]
-
-    def own(text):
-        return {w for w in PLAIN_WORDS.findall(text.lower())}
-
     expected = set()
     for doc, text, *_ in rows:
-        for block, line in enumerate((text or "").split("\n")):
-            for label, notice in notices:
-                share = len(own(line) & own(notice)) / len(own(notice))
-                if share >= threshold - 1e-12:
-                    expected.add((doc, block, label, round(share, 9)))
-    found = licenses.matching_blocks(spark.createDataFrame(rows, SCHEMA).na.fill("", "text"), notices, threshold).collect()
-    assert {(r["doc_id"], r["block"], r["label"], round(r["containment"], 9)) for r in found} == expected and expected
+        line = PLAIN_WORDS.findall((text or "").lower())
+        for label, notice in notices:
+            words = PLAIN_WORDS.findall(notice.lower())
+            size = math.ceil(len(words) * 1.5)
+            share = max((len({*line[k : k + size]} & {*words}) / len({*words}) for k in range(len(line))), default=0)
+            if share >= threshold - 1e-12:
+                expected.add((doc, label, round(share, 9)))
+    found = licenses.matching_notices(spark.createDataFrame(rows, SCHEMA).na.fill("", "text"), notices, threshold).collect()
+    assert sorted((r["doc_id"], r["label"], round(r["containment"], 9)) for r in found) == sorted(expected) and expected
+
+
+def test_notices_wrapped_over_lines(spark):
+    texts = [
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+        "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not */",
+    ]
+    found = by_id(licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[k]["labels"] for k in (0, 1)] == ["bsd", "mpl-2.0"]
 
 
 @pytest.fixture(scope="module")
