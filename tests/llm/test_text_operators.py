@@ -179,6 +179,27 @@ def test_matching_notices_match_all_runs_of_words(spark, threshold):
     assert sorted((r["doc_id"], r["label"], round(r["containment"], 9)) for r in found) == sorted(expected) and expected
 
 
+def test_notices_need_the_words_that_tell_them_apart(spark):
+    expected = {
+        "Released under the BSD License": "",
+        "Released under the Apache License": "apache",
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "This work is licensed under the GNU General Public License, version 2": "gpl",
+        "This work is licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        "The film was released in May under a new title, and the mit of the glove wore out before the license came": "",
+        "Released under the MIT License": "mit",
+    }
+    found = by_id(licenses.license_scan(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")))
+    assert {text: found[k]["labels"] for k, text in enumerate(expected)} == expected
+
+
+def test_every_notice_matches_itself(spark):
+    docs = spark.createDataFrame([(k, n[1]) for k, n in enumerate(licenses.NOTICES)], "doc_id long, text string")
+    found = {(r["doc_id"], r["label"]) for r in licenses.matching_notices(docs).where("containment = 1").collect()}
+    assert found >= {(k, n[0]) for k, n in enumerate(licenses.NOTICES)}
+
+
 def test_notices_wrapped_over_lines(spark):
     texts = [
         "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
