@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import byte_bpe, decontamination, language, licenses, neighbours, ppm, repeats, sharding, simhash
+from platewise.llm import byte_bpe, decontamination, language, licenses, neighbours, ppm, repeats, sentencepieces, sharding, simhash
 from platewise.llm.text import BLANKS
 
 SHARDS = 40
@@ -80,3 +80,11 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
     found = simhash.near_duplicates(_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    model = sentencepieces.PieceModel.read(sentencepieces.default_model_path())
+    coded = sentencepieces.decode(sentencepieces.encode(_table(spark, source_dir, "documents"), model), model)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
