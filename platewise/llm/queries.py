@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import byte_bpe, decontamination, language, licenses, neighbours, ppm, repeats, sentencepieces, sharding, simhash
+from platewise.llm import byte_bpe, decontamination, language, licenses, neighbours, ppm, repeats, sentencepieces, sharding, simhash, vector_codes
 from platewise.llm.text import BLANKS
 
 SHARDS = 40
@@ -88,3 +90,14 @@ def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     coded = sentencepieces.decode(sentencepieces.encode(_table(spark, source_dir, "documents"), model), model)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with the error it makes, alone and summed over its label."""
+    table = _table(spark, source_dir, "embeddings")
+    codes, books = vector_codes.compress(table.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    labelled = codes.join(table.select(F.col("vec_id").alias("id"), "label"), "id")
+    by_label = labelled.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    found = labelled.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return found.select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
