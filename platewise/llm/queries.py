@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,12 +86,17 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def _decimal_digest(ids: pd.Series) -> pd.Series:
+    """The SHA-256 of packed 32-bit integers written in decimal digits with commas between."""
+    return ids.map(lambda i: hashlib.sha256(",".join(map(str, np.frombuffer(i, "<i4").tolist())).encode()).hexdigest())
+
+
 def document_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text they decode to."""
     model = sentencepieces.PieceModel.read(sentencepieces.default_model_path())
     coded = sentencepieces.decode(sentencepieces.encode(_table(spark, source_dir, "documents"), model), model)
-    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    n_tokens = F.expr("octet_length(ids) div 4").cast("long")
+    return coded.select("doc_id", n_tokens.alias("n_tokens"), F.pandas_udf(_decimal_digest, "string")("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:

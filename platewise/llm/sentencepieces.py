@@ -25,6 +25,8 @@ from platewise.llm.text import portions
 
 #: Stands for a blank in pieces.
 BLANK = "▁"
+#: Finds words behind one blank each; further blanks stay with the word that follows.
+_LATER_BLANKS = re.compile(f"{BLANK}({BLANK}*[^{BLANK}]*)").findall
 _UNKNOWN_SURFACE = " ⁇ "
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_LETTERS = 64
@@ -69,15 +71,16 @@ class PieceModel:
     def _byte_ids(self) -> list[int]:
         return [self.ids[f"<0x{b:02X}>"] for b in range(256)]
 
-    def _merged(self, text: str) -> list[str]:
-        """Merge the characters of a short text, pair after pair."""
-        parts = list(text)
-        while True:
-            found = [(-self.scores[p], i) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in self.scores]
-            if not found:
-                return parts
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two joined pieces, pair after pair, ends with just these pieces."""
+        parts, border = list(left + right), len(left)
+        while found := [(-self.scores[p], i) for i in range(len(parts) - 1) if (p := parts[i] + parts[i + 1]) in self.scores]:
             _, i = min(found)
+            if i + 1 == border:
+                return False
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            border -= i < border
+        return parts == [p for p in (left, right) if p]
 
     @cached_property
     def fits(self) -> _Pairs:
@@ -130,26 +133,42 @@ class _Pairs(dict):
     def __missing__(self, pair: int) -> bool:
         if len(self) >= 4 * _REMEMBERED_WORDS:
             self.clear()
-        parts = [self.model.pieces[i] for i in divmod(pair, len(self.model.pieces)) if i]
-        self[pair] = apart = self.model._merged("".join(parts)) == parts
+        # Id 0 stands for nothing on the left.
+        left, right = (self.model.pieces[i] if i else "" for i in divmod(pair, len(self.model.pieces)))
+        self[pair] = apart = self.model._stay_apart(left, right)
         return apart
 
 
 class _Words(dict):
-    """Remembers the packed ids of recent short words; it starts afresh when full."""
+    """Remembers the packed ids of recent short words, each without the blank in front of it.
+
+    When it is full it starts afresh, but takes over what it meets again.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         super().__init__()
         self.model = model
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        packed = array("i", self.model.encode_word(word)).tobytes()
+        packed = self.older.get(word)
+        if packed is None:
+            packed = array("i", self.model.encode_word(BLANK + word)).tobytes()
         if len(word) <= _REMEMBERED_LETTERS:
             if len(self) >= _REMEMBERED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = packed
         return packed
 
+    def encode(self, text: str) -> bytes:
+        """The packed ids of a whole text, which gets a blank in front unless it is empty."""
+        if not text:
+            return b""
+        if text[0] == " " or "  " in text or BLANK in text:
+            return b"".join(map(self.__getitem__, _LATER_BLANKS(BLANK + text.replace(" ", BLANK))))
+        return b"".join(map(self.__getitem__, text.split(" ")))
+
 
 def default_model_path() -> str:
     """The 32,000-piece model in the folder that ``TOKENIZER_DIR`` names."""
@@ -157,7 +176,8 @@ def default_model_path() -> str:
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs``: the ids of its whole text, without begin and end ids.
+    """``doc_id, ids`` for every row of ``docs``: the ids of its whole text, without begin and end ids,
+    packed as little-endian 32-bit integers.
 
     A null or empty text has no ids. Rows are independent, so repeated ones give equal results and a null
     ``doc_id`` stays null. Other columns are ignored.
@@ -165,14 +185,12 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = shared.value.words
-        split = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+").findall
+        words = shared.value.words
         for part in portions(batches):
-            ids = [b"".join(map(packed.__getitem__, split(BLANK + text.replace(" ", BLANK)))) if text else b"" for text in part["text"].to_pylist()]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))], ["doc_id", "ids"])
+            ids = [words.encode(text) for text in part["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -180,10 +198,8 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [None if ids is None else shared.value.decode(ids) for ids in part["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+        for part in portions(batches, "ids"):
+            texts = [None if ids is None else shared.value.decode(np.frombuffer(ids, "<i4").tolist()) for ids in part["ids"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded string")

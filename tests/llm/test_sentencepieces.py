@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -38,7 +39,7 @@ def test_same_ids_and_texts_as_the_library(spark, model, library):
     assert len(found) == len(texts)
     for k, text in enumerate(texts):
         ids = library.encode(text or "")
-        assert found[k]["ids"] == ids and found[k]["decoded"] == library.decode(ids)
+        assert np.frombuffer(found[k]["ids"], "<i4").tolist() == ids and found[k]["decoded"] == library.decode(ids)
 
 
 def test_decoding_of_any_ids(model, library):
@@ -49,7 +50,7 @@ def test_decoding_of_any_ids(model, library):
 
 
 def test_null_ids_decode_to_null(spark, model):
-    assert sentencepieces.decode(spark.createDataFrame([(1, None)], "doc_id long, ids array<int>"), model).first()["decoded"] is None
+    assert sentencepieces.decode(spark.createDataFrame([(1, None)], "doc_id long, ids binary"), model).first()["decoded"] is None
 
 
 @pytest.mark.parametrize("rows", [0, 1])
