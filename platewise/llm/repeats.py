@@ -3,7 +3,8 @@
 A window of consecutive words is a repeat if the same words start earlier: in a document with a
 smaller id, or earlier in the same one. Repeats are found with suffix automata over shards of the
 corpus. The automaton of a shard is fed its passages in order, and its last state tells after each word
-how long a match with something earlier ends there (the matching statistics).
+how long a match with something earlier ends there (the matching statistics). Where very many windows belong to
+one shard, as in a long text that says the same over and over, equal ones are found by their hash instead.
 
 Which shard a passage belongs to follows from its words: all windows that have the same smallest
 hashed word group (their anchor) go together, so equal windows always meet. Passages whose
@@ -12,21 +13,22 @@ anchor occurs once in the corpus have no match and are dropped before any automa
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.llm.text import identified, portions
-from platewise.session import checkpoint_root
+from platewise.session import checkpoint_root, fresh_folder
 
 WINDOW_WORDS = 20
 _ANCHOR_WORDS = 6
-#: Beyond this many rows under one anchor, each of its windows gets a shard of its own.
-_SHARD_ROWS = 1000
+#: An automaton is fed at most so many windows. Beyond that, the windows under an anchor are compared one by one.
+_SHARD_WINDOWS = 20_000
 _SPANS = "array<struct<start: int, windows: int>>"
 
 
@@ -108,7 +110,10 @@ def _passages(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _texts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
-    """The words of the wanted passages: ``shard, doc_id, start, words``."""
+    """The words of the wanted passages: ``shard, doc_id, start, words``.
+
+    From a crowded shard come single windows: their hash in ``shard``, and no words.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
@@ -120,8 +125,7 @@ def _texts(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
                         rows.append((s["anchor"], doc, s["start"], b" ".join(words[s["start"] : s["start"] + s["windows"] + window - 1])))
                         continue
                     for start in range(s["start"], s["start"] + s["windows"]):
-                        line = b" ".join(words[start : start + window])
-                        rows.append((xxhash.xxh3_64_intdigest(line) - (1 << 63), doc, start, line))
+                        rows.append((xxhash.xxh3_64_intdigest(b" ".join(words[start : start + window])) - (1 << 63), doc, start, None))
             for k in range(0, len(rows), 10_000):
                 shard, doc, start, line = zip(*rows[k : k + 10_000])
                 yield pa.RecordBatch.from_arrays([pa.array(shard, pa.int64()), pa.array(doc, pa.int64()), pa.array(start, pa.int32()), pa.array(line, pa.binary())], ["shard", "doc_id", "start", "words"])
@@ -156,31 +160,51 @@ def _matches(texts: DataFrame, window: int) -> DataFrame:
     return texts.repartition("shard").sortWithinPartitions("shard", "doc_id", "start").mapInArrow(match, "doc_id long, start int, windows int")
 
 
+def _later_copies(windows: DataFrame) -> DataFrame:
+    """``doc_id, start, windows`` for every window but the first of those with one hash.
+
+    Hashes that more than a thousandth of all windows share are at most a thousand, so these are broadcast; no task has to
+    read all copies of a window.
+    """
+    place = F.struct("doc_id", "start")
+    first = windows.groupBy("shard").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    many = windows.count() / 1000
+    common = F.broadcast(first.where(F.col("n") > many))
+    rest = windows.join(common, "shard", "left_anti").join(first.where(F.col("n") <= many), "shard")
+    return windows.join(common, "shard").union(rest).where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
+
+
 def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, start, windows``: ranges of windows (by first word, from 0) that occur earlier.
 
     Copies of one passage are recognised by their hash before any text is moved. Each different
     passage under a shared anchor then goes through the automaton of its shard.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
+    checkpoint_root(spark)
     texts = identified(docs).where("doc_id is not null and text is not null")
     anchor, passage = Window.partitionBy("anchor"), Window.partitionBy("anchor", "passage")
     place = F.struct("doc_id", "start")
     shared = (
         _passages(texts, window_words)
         .withColumn("varied", F.min("passage").over(anchor) != F.max("passage").over(anchor))
-        .withColumn("crowded", F.count("*").over(anchor) > _SHARD_ROWS)
+        .withColumn("crowded", F.sum("windows").over(anchor) > _SHARD_WINDOWS)
         .withColumn("copy", place > F.min(place).over(passage))
         .where("varied or copy or inner")
         .checkpoint()
     )
-    matched = _matches(_texts(texts, shared.where("not copy"), window_words), window_words)
+    folder = fresh_folder(spark, "passages")
+    _texts(texts, shared.where("not copy"), window_words).write.parquet(folder)
+    passages = spark.read.parquet(folder)
+    matched = _matches(passages.where("words is not null"), window_words).union(_later_copies(passages.where("words is null")))
     return shared.where("copy").select("doc_id", "start", "windows").union(matched)
 
 
-def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` for every document, without words of repeated windows.
 
+    Columns of ``docs`` named in ``carry`` follow as the fields of one column ``carried``.
+
     Words are separated by ASCII white space and compared as they are. Kept words keep the white
     space behind them; a text that loses nothing stays as it is, a null text stays null with 0 words.
     Repeated rows of one ``doc_id`` count as one document and get equal results. A row without
@@ -211,8 +235,12 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
                 total.append(len(words))
                 lost.append(int(removed.sum()))
                 kept.append(text)
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(total, pa.int64()), pa.array(lost, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
+            columns = [part["doc_id"], pa.array(total, pa.int64()), pa.array(lost, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays([*columns, *(part[c] for c in carried)], ["doc_id", "n_words", "n_removed", "kept_text", *carried])
 
     spans = repeated_spans(docs, window_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).cast(_SPANS).alias("spans"))
-    texts = identified(docs)
-    return texts.join(spans, "doc_id", "left").mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept_text string")
+    carried = ["carried"] if carry else []
+    texts = identified(docs, *(F.struct(*carry).alias(c) for c in carried))
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string")
+    schema = StructType([*schema, *(texts.schema[c] for c in carried)])
+    return texts.join(spans, "doc_id", "left").mapInArrow(keep, schema)

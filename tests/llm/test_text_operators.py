@@ -53,10 +53,20 @@ def test_repeats_in_crowded_shards(spark, monkeypatch):
     rows = made_up(3)
     docs = spark.createDataFrame(rows, SCHEMA)
     usual = by_id(repeats.remove_repeats(docs, 5))
-    monkeypatch.setattr(repeats, "_SHARD_ROWS", 1)
+    monkeypatch.setattr(repeats, "_SHARD_WINDOWS", 1)
     assert by_id(repeats.remove_repeats(docs, 5)) == usual
 
 
+def test_a_long_text_that_repeats_itself(spark):
+    text = "one two three four five six seven " * 20_000
+    docs = spark.createDataFrame([(1, text, "a"), (2, text + "end", "b")], "doc_id long, text string, kept_text string")
+    found = by_id(repeats.remove_repeats(docs, carry=["kept_text"]))
+    # Every window from the eighth word on has started seven words earlier already.
+    assert [(found[k]["n_words"], found[k]["n_removed"]) for k in (1, 2)] == [(140_000, 139_993), (140_001, 140_000)]
+    assert found[1]["kept_text"].split() == text.split()[:7]
+    assert found[2]["carried"]["kept_text"] == "b" and found[2]["kept_text"] == "end"
+
+
 def test_a_repeated_row_is_not_its_own_repeat(spark):
     row = (1, " ".join(f"w{k}" for k in range(30)))
     found = repeats.remove_repeats(spark.createDataFrame([row, row, (None, row[1])], "doc_id long, text string")).collect()
