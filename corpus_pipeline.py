@@ -42,36 +42,46 @@ def row_by_row(stage: Stage) -> Stage:
 
 @row_by_row
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, or so unlike every language learned from the labelled ones, if there are any."""
+    """Drop documents without any letter, or unlike every language learned from the labelled ones, if there are any.
+
+    Null and empty texts have no letter, so they go.
+    """
     found = language.identify(docs, language.learn(docs))
     return docs.join(language.rejected(found), "doc_id", "left_anti")
 
 
 @row_by_row
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are near copies of each other keep the one with the smallest id."""
+    """Of documents that are near copies of each other keep the one with the smallest id.
+
+    Null, empty and blank texts are copies of each other.
+    """
     found = simhash.near_duplicates(docs)
     return docs.join(found.where("doc_id > component_id"), "doc_id", "left_anti")
 
 
 @row_by_row
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages that occur earlier in the corpus; a document that is nothing else stays, empty."""
-    kept = repeats.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept_text")
-    changed = F.col("kept_text").isNotNull()
-    new = {"text": F.coalesce("kept_text", "text"), "n_chars": F.when(changed, F.length("kept_text").cast("long")).otherwise(F.col("n_chars"))}
-    return docs.join(kept, "doc_id", "left").select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
+    """Remove passages that occur earlier in the corpus.
+
+    A document that is nothing else stays, empty or blank. Null texts stay null.
+    """
+    kept = repeats.remove_repeats(docs, carry=[c for c in docs.columns if c != "text"])
+    columns = {c: F.col("kept_text") if c == "text" else F.col("carried")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(columns["n_chars"])
+    return kept.select(*(value.alias(c) for c, value in columns.items()))
 
 
 @row_by_row
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item; null and empty texts hold none."""
     found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return docs.join(found.where("contaminated"), "doc_id", "left_anti")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids``: the token ids of every document, packed as little-endian 32-bit integers."""
+    """``doc_id, ids``: the token ids of every document, packed as little-endian 32-bit integers; none for null and empty texts."""
     return byte_bpe.encode(docs, byte_bpe.Vocabulary.read(byte_bpe.default_vocabulary_path()))
 
 
