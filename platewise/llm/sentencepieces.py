@@ -28,7 +28,8 @@ BLANK = "▁"
 #: Finds words behind one blank each; further blanks stay with the word that follows.
 _LATER_BLANKS = re.compile(f"{BLANK}({BLANK}*[^{BLANK}]*)").findall
 _UNKNOWN_SURFACE = " ⁇ "
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 300_000
+_REMEMBERED_PAIRS = 400_000
 _REMEMBERED_LETTERS = 64
 
 
@@ -131,7 +132,7 @@ class _Pairs(dict):
         self.model = model
 
     def __missing__(self, pair: int) -> bool:
-        if len(self) >= 4 * _REMEMBERED_WORDS:
+        if len(self) >= _REMEMBERED_PAIRS:
             self.clear()
         # Id 0 stands for nothing on the left.
         left, right = (self.model.pieces[i] if i else "" for i in divmod(pair, len(self.model.pieces)))
@@ -176,8 +177,7 @@ def default_model_path() -> str:
 
 
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """``doc_id, ids`` for every row of ``docs``: the ids of its whole text, without begin and end ids,
-    packed as little-endian 32-bit integers.
+    """``doc_id, ids`` for every row of ``docs``: the ids of its whole text, without begin and end ids.
 
     A null or empty text has no ids. Rows are independent, so repeated ones give equal results and a null
     ``doc_id`` stays null. Other columns are ignored.
@@ -188,9 +188,10 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         words = shared.value.words
         for part in portions(batches):
             ids = [words.encode(text) for text in part["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -198,8 +199,10 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches, "ids"):
-            texts = [None if ids is None else shared.value.decode(np.frombuffer(ids, "<i4").tolist()) for ids in part["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                texts = [None if ids is None else shared.value.decode(ids) for ids in part["ids"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
