@@ -1,7 +1,8 @@
 """Schemas of the JSON payloads and their parsing into typed columns.
 
-Payloads are read schema-on-read: unknown keys are ignored, a missing key gives NULL, and
-text that is not a JSON object gives a NULL struct. Every parse is a JVM-side ``from_json``.
+Payloads are read schema-on-read: unknown keys are ignored, a missing key gives NULL, and text that is not
+exactly one JSON object gives a NULL struct. A field declared as a string holds JSON strings only; a number, object
+or array in its place gives NULL. Every parse is a JVM-side ``from_json``.
 """
 
 from __future__ import annotations
@@ -86,10 +87,30 @@ BONUS_TRANSACTION = T.StructType(
 BONUS_TRANSACTION_TYPE = "bonus_transaction"
 
 
-def parse(column: str | Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct; malformed text or a non-object gives NULL fields."""
-    col = F.col(column) if isinstance(column, str) else column
-    return F.from_json(col, schema, {"mode": "PERMISSIVE"})
+#: Closes the array in which a payload is parsed. It is lost if the payload's text goes on after its object.
+_END = T.StructField("$end", T.BooleanType())
+
+
+def _typed(kind: T.DataType) -> T.DataType:
+    """The type to parse ``kind`` as: strings become variants, which remember what they were."""
+    if isinstance(kind, T.StringType):
+        return T.VariantType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_typed(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _typed(f.dataType)) for f in kind.fields])
+    return kind
+
+
+def _strict(value: Column, kind: T.DataType) -> Column:
+    """The parsed ``value`` as ``kind``, with NULL for what should be a string and is not."""
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: _strict(x, kind.elementType))
+    if isinstance(kind, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*(_strict(value[f.name], f.dataType).alias(f.name) for f in kind.fields)))
+    return value
 
 
 def subset(schema: T.StructType, names: list[str]) -> T.StructType:
@@ -105,4 +126,8 @@ def parse_once(df: DataFrame, column: str, schema: T.StructType, keep: list[str]
     expressions, which would run the JSON parser once per referenced field; it cannot do
     that through a generator, so every later use reads the parsed struct.
     """
-    return df.select(*keep, F.inline(F.array(F.struct(parse(column, schema).alias(name)))))
+    typed = T.StructType([*_typed(schema).fields, _END])
+    closed = F.concat(F.lit("["), column, F.lit(f',{{"{_END.name}":true}}]'))
+    parsed = F.from_json(closed, T.ArrayType(typed), {"mode": "PERMISSIVE"})
+    whole = F.transform(F.array(parsed), lambda p: F.struct(F.when((F.size(p) == 2) & p[1][_END.name], _strict(p[0], schema)).alias(name)))
+    return df.select(*keep, F.inline(whole))
