@@ -25,10 +25,11 @@ from .plans import dimensions as Dm
 from .plans import documents as Doc
 from .plans import facts as Fc
 from .plans import marts as M
+from .plans import ranks as Rk
 from .plans import refresh as Rf
 from .plans import reports as R
 from .plans import staging as S
-from .plans.detail import load_dimension, load_history, quarantine
+from .plans.detail import load_dimension, load_history, quarantine, replace_dimension
 from .plans.month_close import close_months
 from .sources.responses import OBJECT_IDS, RESPONSES, latest_objects
 from .sources.tables import Sources, source_path
@@ -91,11 +92,11 @@ def _with_ids(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
 
 
 def _load_dimension(
-    spark: SparkSession, table: str, rows: DataFrame, key: str, cols: list[str], warehouse: str | None, update: bool = False
+    spark: SparkSession, table: str, rows: DataFrame, key: str, cols: list[str], warehouse: str | None
 ) -> DataFrame:
     """Load ``rows`` into a stored detail table and return it."""
     store = _store(spark, table.replace("/", "-").replace("_", "-"), warehouse)
-    return load_dimension(store, table, rows.select(*cols), key, update=update).select("id", *cols)
+    return load_dimension(store, table, rows.select(*cols), key).select("id", *cols)
 
 
 # ---------------------------------------------------------------- dimensions
@@ -145,7 +146,7 @@ def dm_orders(spark: SparkSession, source_dir: str, warehouse: str | None = None
     store = _store(spark, "dds-dm-orders", warehouse)
     store.write("dds/pending_orders", judged.where("not resolved").drop("resolved"))
     orders = judged.where("resolved").select(*Dm.ORDER_COLUMNS)
-    return load_dimension(store, "dds/dm_orders", orders, "order_key", update=True).select("id", *Dm.ORDER_COLUMNS)
+    return replace_dimension(store, "dds/dm_orders", orders, "order_key").select("id", *Dm.ORDER_COLUMNS)
 
 
 def dm_couriers(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -161,7 +162,7 @@ def dm_deliveries(spark: SparkSession, source_dir: str, warehouse: str | None =
     store = _store(spark, "dds-dm-deliveries", warehouse)
     quarantine(store, "dds/quarantined_deliveries", judged.where("size(failed) > 0"), "quarantine")
     valid = judged.where("size(failed) = 0").select(*Dm.DELIVERY_COLUMNS)
-    return load_dimension(store, "dds/dm_deliveries", valid, "delivery_key", update=True).select("id", *Dm.DELIVERY_COLUMNS)
+    return replace_dimension(store, "dds/dm_deliveries", valid, "delivery_key").select("id", *Dm.DELIVERY_COLUMNS)
 
 
 def restaurant_history(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -224,10 +225,10 @@ def _priced_deliveries(store, w: Warehouse) -> DataFrame:
 
 
 def fct_deliveries_backfill(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Courier delivery facts over the whole history, merged into the stored ones."""
+    """Courier delivery facts over the whole history; stored facts whose delivery no longer counts go."""
     store = _store(spark, "fct-backfill", warehouse)
     facts = _priced_deliveries(store, Warehouse(spark, source_dir))
-    return Fc.upsert_delivery_facts(store, DELIVERY_FACTS_TABLE, facts).select(*Fc.DELIVERY_FACT_COLUMNS)
+    return Fc.replace_delivery_facts(store, DELIVERY_FACTS_TABLE, facts).select(*Fc.DELIVERY_FACT_COLUMNS)
 
 
 def fct_deliveries_window(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -376,6 +377,13 @@ def bonus_flow_by_user_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.bonus_flow_by_user_month(s.bonus_outbox, s.bonus_users)
 
 
+def bonus_rank_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rank each bonus account holds beside the rank its payments have earned, so that ranks can be corrected."""
+    w = Warehouse(spark, source_dir)
+    paid = Rk.paid_sums(w.sales[0], w.events, w.orders)
+    return Rk.rank_review(w.src.bonus_users, w.src.bonus_ranks, paid, Rk.held_ranks(w.src.bonus_outbox))
+
+
 SLICE_FROM = dt.datetime(2026, 2, 1)
 SLICE_TO = dt.datetime(2026, 3, 1)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.keys import assign_ids
+from ..operators.keys import assign_ids, dense_ids
 from ..operators.quality import ValidationError
 from .store import TableStore
 
@@ -31,13 +31,32 @@ def load_dimension(store: TableStore, table: str, rows: DataFrame, key: str, upd
         merged = kept.select(*cols).unionByName(numbered.select(*cols))
     else:
         fresh = rows.join(current.select(key), key, "left_anti")
-        from ..operators.keys import dense_ids
-
         ids = dense_ids(fresh, key, start_after=int(top))
         merged = current.select(*cols).unionByName(fresh.join(ids, key).select(*cols))
     return store.write(table, merged)
 
 
+def with_lasting_ids(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """Number ``rows``; a key keeps the id it first got, also when it leaves the table and comes back."""
+    known = store.read(f"{table}_ids")
+    if known is None and store.exists(table):  # the table was numbered before its ids were kept apart
+        store.append(f"{table}_ids", store.read(table).select(key, "id"))
+        known = store.read(f"{table}_ids")
+    top = known.agg(F.max("id")).first()[0] if known is not None else None
+    fresh = rows.select(key) if known is None else rows.select(key).join(known, key, "left_anti")
+    store.append(f"{table}_ids", dense_ids(fresh, key, start_after=top or 0))
+    return rows.join(store.read(f"{table}_ids"), key)
+
+
+def replace_dimension(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """Store ``rows`` (unique per ``key``), built from the whole history, in place of all earlier ones.
+
+    A row that the history no longer supports goes, such as an order whose newest version names an unknown user.
+    """
+    rows = rows.checkpoint(eager=True)
+    return store.write(table, with_lasting_ids(store, table, rows, key))
+
+
 def load_history(store: TableStore, table: str, versions: DataFrame, key: str) -> DataFrame:
     """Store the version history of a dimension: one row per ``key`` and ``active_from``.
 

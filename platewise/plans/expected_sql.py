@@ -392,6 +392,25 @@ FROM ok e LEFT JOIN per_event p USING (event_id) LEFT JOIN bonus_users u ON e.us
 GROUP BY ALL
 """
 
+BONUS_RANK_REVIEW = WAREHOUSE + r"""
+, paid AS (
+  SELECT e.user_id, sum(f.total_sum - f.bonus_payment) AS paid
+  FROM sales_facts f JOIN dm_orders o USING (order_key) JOIN parsed_events e USING (event_id)
+  WHERE o.order_status = 'CLOSED' GROUP BY e.user_id
+),
+changes AS (
+  SELECT id, (j->>'$.user_id')::BIGINT AS user_id, (j->>'$.rank_id')::BIGINT AS rank_id
+  FROM (SELECT id, event_value::JSON AS j FROM bonus_outbox WHERE event_type = 'user_rank_change' AND json_valid(event_value))
+  WHERE json_type(j, '$.user_id') IN ('UBIGINT', 'BIGINT') AND json_type(j, '$.rank_id') IN ('UBIGINT', 'BIGINT')
+),
+held AS (SELECT user_id, arg_max(rank_id, id) AS rank_id FROM changes GROUP BY user_id)
+SELECT u.id AS user_id, u.order_user_id, coalesce(p.paid, 0)::DECIMAL(24,5) AS paid_sum,
+  (SELECT r.name FROM bonus_ranks r WHERE r.min_payment_threshold <= coalesce(p.paid, 0)
+   ORDER BY r.min_payment_threshold DESC, r.id DESC LIMIT 1) AS earned_rank,
+  (SELECT r.name FROM bonus_ranks r WHERE r.id = h.rank_id) AS held_rank
+FROM bonus_users u LEFT JOIN paid p ON p.user_id = u.id LEFT JOIN held h ON h.user_id = u.id
+"""
+
 DELIVERIES_SLICE = WAREHOUSE + r"""
 , busiest AS (
   SELECT restaurant_id FROM staged_deliveries GROUP BY restaurant_id

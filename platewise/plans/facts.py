@@ -258,18 +258,22 @@ def reload_window(store, table: str, facts: DataFrame, lo: dt.datetime, hi: dt.d
     return store.write_partitions(table, fresh, FACT_DAY, days)
 
 
-def upsert_delivery_facts(store, table: str, facts: DataFrame) -> DataFrame:
-    """Merge ``facts`` into the stored ones on courier, delivery and order, rewriting only the order days that change."""
-    keys = ["courier_key", "delivery_key", "order_key"]
+def replace_delivery_facts(store, table: str, facts: DataFrame) -> DataFrame:
+    """Store ``facts``, built from the whole history, rewriting only the order days whose facts have changed.
+
+    Facts whose delivery has left the history's detail rows go.
+    """
     fresh = facts.withColumn(FACT_DAY, F.to_date("order_ts"))
     current = store.read(table)
-    if current is None:
-        days = []
-    else:
-        replaced = current.join(fresh.select(*keys), keys, "left_semi").select(FACT_DAY)
-        days = [r[0] for r in fresh.select(FACT_DAY).union(replaced).distinct().collect()]
-        kept = current.where(F.col(FACT_DAY).isin(days)).join(fresh.select(*keys), keys, "left_anti")
-        fresh = kept.unionByName(fresh.select(*current.columns))
+    days = []
+    if current is not None:
+        fresh = fresh.select(*current.columns)
+        row = F.xxhash64(F.to_json(F.struct(*current.columns))).cast("decimal(38,0)")
+        then, now = (t.groupBy(FACT_DAY).agg(F.struct(F.count("*"), F.sum(row)).alias(name)) for t, name in ((current, "then"), (fresh, "now")))
+        days = [r[0] for r in then.join(now, FACT_DAY, "full_outer").where(~F.col("then").eqNullSafe(F.col("now"))).select(FACT_DAY).collect()]
+        if not days:
+            return current
+        fresh = fresh.where(F.col(FACT_DAY).isin(days))
     return store.write_partitions(table, fresh, FACT_DAY, days)
 
 

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.dedup import latest_per_key
-from ..operators.keys import dense_ids
 from ..operators.quality import split_by_rules
 from ..sources.tables import POSITIONS, Sources
 from . import dimensions as Dm
@@ -29,7 +28,7 @@ from . import documents as D
 from . import facts as Fc
 from . import marts as M
 from . import reports as R
-from .detail import load_dimension
+from .detail import load_dimension, with_lasting_ids
 from .store import TableStore
 
 DAY = Fc.FACT_DAY
@@ -99,15 +98,6 @@ def _replace_small(store: TableStore, table: str, fresh: DataFrame, judged: Data
     store.write(table, fresh if current is None else current.join(judged, key, "left_anti").unionByName(fresh))
 
 
-def _with_lasting_ids(store: TableStore, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """Number ``rows``; a key keeps the id it first got, also when it leaves the table and comes back."""
-    known = store.read(f"{table}_ids")
-    top = known.agg(F.max("id")).first()[0] if known is not None else None
-    fresh = rows.select(key) if known is None else rows.select(key).join(known, key, "left_anti")
-    store.append(f"{table}_ids", dense_ids(fresh, key, start_after=top or 0))
-    return rows.join(store.read(f"{table}_ids"), key)
-
-
 def load_orders(store: TableStore, sources: Sources) -> DataFrame:
     """Load users, restaurants, dishes, times and orders; returns the keys of all orders judged.
 
@@ -132,7 +122,7 @@ def load_orders(store: TableStore, sources: Sources) -> DataFrame:
     judged = Dm.resolve_orders(latest, users, restaurants, times).checkpoint(eager=True)
     touched = judged.select("order_key")
     resolved = judged.where("resolved").select(*Dm.ORDER_COLUMNS, F.to_date("order_ts").alias(DAY))
-    old, new = _replace(store, ORDERS, _with_lasting_ids(store, ORDERS, resolved, "order_key"), touched)
+    old, new = _replace(store, ORDERS, with_lasting_ids(store, ORDERS, resolved, "order_key"), touched)
     store.write(PENDING_ORDERS, judged.where("not resolved").drop("resolved"))
 
     unusable = order_docs.select(F.col("object_id").alias("order_key"))
@@ -184,7 +174,7 @@ def load_deliveries(store: TableStore, sources: Sources, orders: DataFrame) -> N
     failed = R.delivery_row_checks(latest, store.read(ORDERS), known).join(latest.select("delivery_id", F.col("order_id").alias("order_key")), "delivery_id")
     _replace_small(store, FAILED_DELIVERIES, failed, affected, "order_key")
     valid = Dm.deliveries(latest, store.read(ORDERS), known).withColumn(DAY, F.to_date("order_ts"))
-    _, valid = _replace(store, DELIVERIES, _with_lasting_ids(store, DELIVERIES, valid, "delivery_key"), affected)
+    _, valid = _replace(store, DELIVERIES, with_lasting_ids(store, DELIVERIES, valid, "delivery_key"), affected)
     facts = Fc.delivery_facts(valid, couriers).withColumn(DAY, F.to_date("order_ts"))
     old, new = _replace(store, DELIVERY_FACTS, facts, affected)
 

@@ -6,12 +6,15 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from platewise import jobs
 from platewise.operators.quality import ValidationError
 from platewise.plans.detail import load_dimension, load_history, quarantine
 from platewise.plans.store import TableStore
 
+from .conftest import SOURCE_TABLES
+
 
 def test_ids_survive_reloads_and_first_version_wins(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="platewise-dims-"))
@@ -61,3 +64,36 @@ def test_a_second_run_over_the_same_warehouse_changes_nothing(spark, odd):
         first = sorted(job(spark, odd, folder).collect(), key=str)
         assert first and sorted(job(spark, odd, folder).collect(), key=str) == first, job.__name__
     assert TableStore(spark, folder).read("dds/quarantined_deliveries").where("size(failed) = 0").count() == 0
+
+
+def test_rows_that_no_longer_hold_leave_the_warehouse(spark, sf0001, tmp_path):
+    """A second run over changed input equals a first run over it, and what stays keeps its id."""
+    warehouse, source = str(tmp_path / "warehouse"), tmp_path / "source"
+    loads = {jobs.dm_orders: "order_key", jobs.dm_deliveries: "delivery_key", jobs.fct_deliveries_backfill: "delivery_key"}
+    before = {job: {r[key]: r for r in job(spark, sf0001, warehouse).collect()} for job, key in loads.items()}
+    lost, doubled = sorted(before[jobs.fct_deliveries_backfill].values())[:2]
+
+    source.mkdir()
+    for name in SOURCE_TABLES:
+        (source / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    # Made up for the test: one order moves to an unknown user, another gets a second delivery.
+    docs = spark.read.parquet(f"{sf0001}/order_docs.parquet")
+    moved = docs.where(F.col("object_id") == lost.order_key).withColumn("update_ts", F.lit("2027-01-01").cast("timestamp_ntz"))
+    moved = moved.withColumn("object_value", F.regexp_replace("object_value", '"user":\\{"id":"[^"]*"\\}', '"user":{"id":"nobody"}'))
+    pulls = spark.read.parquet(f"{sf0001}/delivery_feed.parquet")
+    second = pulls.where(F.col("delivery_id") == doubled.delivery_key).withColumn("delivery_id", F.lit("second"))
+    for name, rows in (("order_docs", docs.union(moved)), ("delivery_feed", pulls.union(second))):
+        (source / f"{name}.parquet").unlink()
+        rows.write.parquet(str(source / f"{name}.parquet"))
+
+    for job, key in loads.items():
+        again = {r[key]: r for r in job(spark, str(source), warehouse).collect()}
+        fresh = {r[key]: r for r in job(spark, str(source)).collect()}
+
+        def content(rows):
+            return {k: {c: v for c, v in r.asDict().items() if c != "id"} for k, r in rows.items()}
+
+        assert content(again) == content(fresh) and getattr(lost, key) not in again, job.__name__
+        if job is not jobs.fct_deliveries_backfill:
+            assert all(again[k].id == r.id for k, r in before[job].items() if k in again)
+    assert doubled.delivery_key not in again
