@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,12 +17,71 @@ RESPONSES = "response_id long, pull_id string, endpoint string, page_offset long
 OBJECT_IDS = {"couriers": "_id", "deliveries": "delivery_id"}
 
 
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+# Numbers are only passed over, so their size and digits don't matter.
+_VALUES = json.JSONDecoder(parse_int=lambda digits: None, parse_float=lambda digits: None, parse_constant=_refuse)
+
+
+def array_items(body: str) -> list[tuple[object, str]] | None:
+    """Each item of a complete JSON array with its own text, unchanged; None if ``body`` is anything else.
+
+    Numbers are None among the items. An array nested too deeply to read counts as incomplete.
+    """
+
+    def skip(place: int) -> int:
+        return _SPACE.match(body, place).end()
+
+    place = skip(0)
+    if not body.startswith("[", place):
+        return None
+    place = skip(place + 1)
+    items: list[tuple[object, str]] = []
+    while items or not body.startswith("]", place):
+        try:
+            item, end = _VALUES.raw_decode(body, place)
+        except (ValueError, RecursionError):
+            return None
+        items.append((item, body[place:end]))
+        place = skip(end)
+        if body.startswith("]", place):
+            break
+        if not body.startswith(",", place):
+            return None
+        place = skip(place + 1)
+    return items if skip(place + 1) == len(body) else None
+
+
+def _named(item: object, member: str | None) -> str | None:
+    """The text by which ``member`` names an object. Half of a surrogate pair, which has no UTF-8 form, stays escaped."""
+    name = item.get(member) if isinstance(item, dict) else None
+    return name.encode("utf-8", "backslashreplace").decode() if isinstance(name, str) else None
+
+
+def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        pages = [array_items(body) for body in batch.pop("body")]
+        members = [OBJECT_IDS.get(endpoint) for endpoint in batch["endpoint"]]
+        batch["objects"] = [
+            None if page is None else [{"object_id": _named(item, member), "object_value": text} for item, text in page]
+            for page, member in zip(pages, members)
+        ]
+        yield batch[[page is not None for page in pages]]
+
+
 def good_pages(responses: DataFrame) -> DataFrame:
-    """response_id, endpoint, pull_id, page_offset, objects: the responses whose body is a complete JSON array."""
-    good = responses.where("status = 200").where(F.col("body").rlike(r"\]\s*$")).withColumn("page", F.try_parse_json("body"))
-    return good.where("schema_of_variant(page) like 'ARRAY<%'").select(
-        "response_id", "endpoint", "pull_id", "page_offset", F.expr("cast(page as array<variant>)").alias("objects")
-    )
+    """response_id, endpoint, pull_id, page_offset, objects: the responses whose body is a complete JSON array.
+
+    ``objects`` holds every item of the page with its own text; its id is null unless the item is an object named by a string.
+    """
+    answered = responses.where("status = 200 and body is not null").select("response_id", "endpoint", "pull_id", "page_offset", "body")
+    page = "response_id long, endpoint string, pull_id string, page_offset long, objects array<struct<object_id string, object_value string>>"
+    return answered.mapInPandas(_split, page)
 
 
 def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -50,8 +111,7 @@ def pages_read(responses: DataFrame) -> DataFrame:
 
 
 def latest_objects(responses: DataFrame) -> DataFrame:
-    """endpoint, object_id, response_id, object_value: each object as its last response gave it, as JSON text."""
-    name = F.expr("case endpoint " + " ".join(f"when '{e}' then try_variant_get(object, '$.{i}', 'string')" for e, i in OBJECT_IDS.items()) + " end")
+    """endpoint, object_id, response_id, object_value: each object as its last response gave it, in that response's own text."""
     objects = pages_read(responses).select("endpoint", "response_id", F.posexplode("objects").alias("position", "object"))
-    rows = objects.select("endpoint", name.alias("object_id"), "response_id", "position", F.to_json("object").alias("object_value")).where("object_id is not null")
+    rows = objects.select("endpoint", "object.object_id", "response_id", "position", "object.object_value").where("object_id is not null")
     return latest_per_key(rows, ["endpoint", "object_id"], ["response_id", "position"]).drop("position")

@@ -13,6 +13,14 @@ list[dict]`` as ``module:function``; the default calls the HTTP endpoint.
                 .option("headers", json.dumps(auth_headers))
                 .option("sort_field", "_id").option("limit", 50)
                 .schema("_id string, name string").load())
+
+Filters can be answered by the server. The ``pushed`` option maps a column to the request parameter that selects its
+value, or, for a ``timestamp_ntz`` column, to those that begin (inclusive) and end (exclusive) a range:
+
+    .option("pushed", json.dumps({"restaurant_id": "restaurant_id", "delivery_ts": ["from_date", "to_date"]}))
+
+A ``where`` on these columns then shortens the answers; Spark still checks every row. This needs
+``spark.sql.python.filterPushdown.enabled``. A column that the answers lack takes the value of the request parameter of that name.
 """
 
 from __future__ import annotations
@@ -20,14 +28,25 @@ from __future__ import annotations
 import datetime as dt
 import importlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 
 DEFAULT_PAGE = 50
+_TIME = "%Y-%m-%d %H:%M:%S"
 
 
 def http_fetch(endpoint: str, params: dict, options: dict) -> list[dict]:
@@ -78,8 +97,7 @@ class PagedEndpointReader(DataSourceReader):
         self.schema = schema
 
     def partitions(self) -> list[EndpointSlice]:
-        slices = json.loads(self.options.get("slices", "[{}]"))
-        return [EndpointSlice(s) for s in slices]
+        return [EndpointSlice(params) for params in json.loads(self.options.get("slices", "[{}]"))]
 
     def read(self, partition: EndpointSlice) -> Iterator[tuple]:
         fetch = _resolve(self.options.get("fetcher", "platewise.sources.rest:http_fetch"))
@@ -93,12 +111,54 @@ class PagedEndpointReader(DataSourceReader):
         while True:
             page = fetch(self.options["endpoint"], {**base, "limit": limit, "offset": offset}, self.options)
             for item in page:
-                yield tuple(_convert(item.get(f.name), f.dataType) for f in fields)
+                yield tuple(_convert(item.get(f.name, partition.params.get(f.name)), f.dataType) for f in fields)
             if not page:
                 return
             offset += len(page)
 
 
+class FilteringEndpointReader(PagedEndpointReader):
+    """A reader that passes filters on to the server. Spark accepts it only while filter pushdown is enabled."""
+
+    def __init__(self, options: dict, schema: T.StructType):
+        super().__init__(options, schema)
+        self.equal: dict[str, str] = {}
+        self.ranges: dict[str, tuple[str, str]] = {}
+
+    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
+        """Turn filters into request parameters. All are returned, as the server compares whole seconds only."""
+        pushed = json.loads(self.options.get("pushed", "{}"))
+        for f in filters:
+            column = f.attribute[0] if len(getattr(f, "attribute", ())) == 1 else None
+            parameter = pushed.get(column)
+            if isinstance(parameter, str) and isinstance(f, EqualTo) and isinstance(f.value, str):
+                self.equal[parameter] = f.value
+            elif isinstance(parameter, list) and isinstance(moment := getattr(f, "value", None), dt.datetime) and moment.tzinfo is None:
+                self._narrow(*parameter, f)
+            yield f
+
+    def _narrow(self, begin: str, end: str, f: Filter) -> None:
+        second = f.value.replace(microsecond=0)
+        if isinstance(f, (GreaterThan, GreaterThanOrEqual, EqualTo)):
+            self.ranges[begin] = ("from", max(second.strftime(_TIME), self.ranges.get(begin, ("", ""))[1]))
+        if isinstance(f, (LessThan, LessThanOrEqual, EqualTo)):
+            whole = isinstance(f, LessThan) and f.value.microsecond == 0
+            after = (second if whole else second + dt.timedelta(seconds=1)).strftime(_TIME)
+            self.ranges[end] = ("to", min(after, self.ranges.get(end, ("", after))[1]))
+
+    def partitions(self) -> list[EndpointSlice]:
+        """The slices that the pushed filters leave, each narrowed to them."""
+        kept = []
+        for part in super().partitions():
+            if any(str(part.params.get(name, value)) != value for name, value in self.equal.items()):
+                continue
+            narrowed = {**part.params, **self.equal}
+            for name, (side, value) in self.ranges.items():
+                narrowed[name] = (max if side == "from" else min)(value, part.params.get(name, value))
+            kept.append(EndpointSlice(narrowed))
+        return kept
+
+
 class PagedEndpoint(DataSource):
     """``spark.read.format("paged_endpoint")``: every page of a REST collection."""
 
@@ -110,7 +170,7 @@ class PagedEndpoint(DataSource):
         return self.options.get("schema", "_id string, name string")
 
     def reader(self, schema: T.StructType) -> PagedEndpointReader:
-        return PagedEndpointReader(self.options, schema)
+        return (FilteringEndpointReader if "pushed" in self.options else PagedEndpointReader)(self.options, schema)
 
 
 def register(spark: SparkSession) -> None:
@@ -127,6 +187,6 @@ def delivery_slices(
         t = start
         while t < end:
             nxt = min(t + step, end)
-            out.append({"restaurant_id": rid, bounds[0]: t.strftime("%Y-%m-%d %H:%M:%S"), bounds[1]: nxt.strftime("%Y-%m-%d %H:%M:%S")})
+            out.append({"restaurant_id": rid, bounds[0]: t.strftime(_TIME), bounds[1]: nxt.strftime(_TIME)})
             t = nxt
     return json.dumps(out)

@@ -6,6 +6,10 @@ offset and limit parameters and the restaurant and time filters the way the endp
 
 from __future__ import annotations
 
+import json
+import uuid
+from pathlib import Path
+
 COURIERS = [{"_id": f"c{i:03d}", "name": f"Courier {i % 7}"} for i in range(23)]
 
 DELIVERIES = [
@@ -33,3 +37,9 @@ def fetch(endpoint: str, params: dict, options: dict) -> list[dict]:
         rows = sorted(rows, key=lambda r: r[params["sort_field"]], reverse=params.get("sort_direction") == "desc")
     offset, limit = int(params["offset"]), min(int(params["limit"]), int(options.get("server_limit", 1000)))
     return rows[offset : offset + limit]
+
+
+def recorded_fetch(endpoint: str, params: dict, options: dict) -> list[dict]:
+    """``fetch`` that also writes down its parameters, one file per request, in the folder ``record``."""
+    Path(options["record"], uuid.uuid4().hex).write_text(json.dumps(params))
+    return fetch(endpoint, params, options)

@@ -15,7 +15,7 @@ from platewise.plans import refresh as Rf
 from platewise.plans.expected_sql import BY_JOB
 from platewise.plans.month_close import close_months
 from platewise.plans.store import TableStore
-from platewise.sources.responses import latest_objects
+from platewise.sources.responses import array_items, latest_objects
 from platewise.sources.tables import POSITIONS, Sources
 
 from .conftest import duck
@@ -118,3 +118,21 @@ def test_a_pull_is_followed_to_its_empty_page(spark):
     got = {r.object_id: (r.response_id, json.loads(r.object_value)) for r in latest_objects(responses).collect()}
     assert {k: (i, v["name"]) for k, (i, v) in got.items()} == {"a": (5, "later"), "b": (10, "last"), "c": (5, "later")}
     assert got["a"][1]["more"] == {"x": [1]}
+
+
+def test_array_items_keep_their_own_text():
+    # Response bodies made up for the test.
+    long = "12345678901234567890123456789012345678901.5"
+    body = f' [ {{"_id":"a", "_id":"b","n":{long}}} , [1,{{"x":"]"}}],"t" ]\n'
+    assert [text for _, text in array_items(body)] == [f'{{"_id":"a", "_id":"b","n":{long}}}', '[1,{"x":"]"}]', '"t"']
+    assert array_items("[]") == [] == array_items(" [ ] ")
+    for broken in ['[{"_id":"c"}] junk]', "[1,]", "[1", "[", "", "{}", "[NaN]", "[1 2]", "[,1]", "[" * 100_000]:
+        assert array_items(broken) is None, broken
+
+
+def test_repeated_members_and_long_numbers_stay_as_sent(spark):
+    # Endpoint responses made up for the test.
+    sent = ['{"_id":"a","n":1,"n":1234567890123456789012345678901234567890.50}', '{"_id":5}', '{"_id":"half \\ud800"}', "null"]
+    rows = [(1, "p", "couriers", 0, 200, f"[{','.join(sent)}]"), (2, "p", "couriers", 4, 200, '[{"_id":"b"}] junk]'), (3, "p", "couriers", 4, 200, '[{"_id":"c"}]')]
+    got = latest_objects(spark.createDataFrame(rows, "response_id long, pull_id string, endpoint string, page_offset long, status int, body string"))
+    assert {r.object_id: r.object_value for r in got.collect()} == {"a": sent[0], "half \\ud800": sent[2], "c": '{"_id":"c"}'}

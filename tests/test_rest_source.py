@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+
+import pytest
 
 from platewise.sources import rest
 
@@ -47,3 +50,34 @@ def test_a_server_that_sends_short_pages_is_read_to_the_end(spark):
     options = {"endpoint": "couriers", "fetcher": "tests.rest_pages:fetch", "limit": "10", "server_limit": "4"}
     df = spark.read.format("paged_endpoint").options(**options).schema("_id string").load()
     assert sorted(r["_id"] for r in df.collect()) == sorted(c["_id"] for c in rest_pages.COURIERS)
+
+
+@pytest.fixture
+def pushdown(spark):
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    yield
+    spark.conf.unset("spark.sql.python.filterPushdown.enabled")
+
+
+def test_filters_arrive_as_request_parameters(spark, pushdown, tmp_path):
+    rest.register(spark)
+    options = {
+        "endpoint": "deliveries",
+        "fetcher": "tests.rest_pages:recorded_fetch",
+        "record": str(tmp_path),
+        "slices": json.dumps([{"restaurant_id": "r1"}, {"restaurant_id": "r2"}]),
+        "pushed": json.dumps({"restaurant_id": "restaurant_id", "delivery_ts": ["from_date", "to_date"]}),
+    }
+    rows = spark.read.format("paged_endpoint").options(**options).schema("delivery_id string, restaurant_id string, delivery_ts timestamp_ntz").load()
+    found = rows.where("restaurant_id = 'r1' and delivery_ts > timestamp_ntz'2026-02-05 12:00:00' and delivery_ts <= timestamp_ntz'2026-02-09 12:00:00'")
+    expected = [d["delivery_id"] for d in rest_pages.DELIVERIES if d["restaurant_id"] == "r1" and "2026-02-06" < d["delivery_ts"] < "2026-02-10"]
+    assert sorted(r.delivery_id for r in found.collect()) == expected
+    requests = [json.loads(p.read_text()) for p in tmp_path.iterdir()]
+    assert {(r["restaurant_id"], r["from_date"], r["to_date"]) for r in requests} == {("r1", "2026-02-05 12:00:00", "2026-02-09 12:00:01")}
+
+
+def test_a_column_missing_from_the_answers_comes_from_the_request(spark):
+    rest.register(spark)
+    options = {"endpoint": "deliveries", "fetcher": "tests.rest_pages:fetch", "slices": json.dumps([{"restaurant_id": "r2", "city": "north"}])}
+    rows = spark.read.format("paged_endpoint").options(**options).schema("delivery_id string, city string").load()
+    assert {r.city for r in rows.collect()} == {"north"}
