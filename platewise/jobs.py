@@ -25,10 +25,13 @@ from .plans import dimensions as Dm
 from .plans import documents as Doc
 from .plans import facts as Fc
 from .plans import marts as M
+from .plans import prices as Pr
 from .plans import ranks as Rk
+from .plans import reach as Re
 from .plans import refresh as Rf
 from .plans import reports as R
 from .plans import staging as S
+from .plans.cancellations import bonus_reversals
 from .plans.detail import load_dimension, load_history, quarantine, replace_dimension
 from .plans.month_close import close_months
 from .sources.responses import OBJECT_IDS, RESPONSES, latest_objects
@@ -384,6 +387,34 @@ def bonus_rank_review(spark: SparkSession, source_dir: str) -> DataFrame:
     return Rk.rank_review(w.src.bonus_users, w.src.bonus_ranks, paid, Rk.held_ranks(w.src.bonus_outbox))
 
 
+def sales_price_check(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The price charged in each sale beside the one the menu showed when it was ordered."""
+    w = Warehouse(spark, source_dir)
+    store = _store(spark, "price-check", warehouse)
+    versions = load_history(store, "dds/product_versions", Dm.product_history(w.src.restaurant_docs), "product_id")
+    return Pr.price_check(store, w.sales[0], w.orders, versions)
+
+
+def monthly_customer_reach(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Different customers per month of each restaurant and of all together, from stored summaries of days."""
+    store = _store(spark, "reach", warehouse)
+    Re.renew_summaries(store, Sources(spark, source_dir))
+    return Re.monthly_reach(store.read(Re.SUMMARIES))
+
+
+def cancelled_order_bonus_reversal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bonus points to give back and to take back for orders cancelled after their transaction was booked."""
+    w = Warehouse(spark, source_dir)
+    return bonus_reversals(w.sales[0], w.events, w.orders, w.src.order_docs).select(
+        "order_key", "user_id", "points_to_return", "points_to_revoke", "cancelled_at", "was_closed"
+    )
+
+
+def courier_hourly_pay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What couriers are paid per hour on duty in each month."""
+    return M.courier_hourly_pay(Warehouse(spark, source_dir).delivery_facts)
+
+
 SLICE_FROM = dt.datetime(2026, 2, 1)
 SLICE_TO = dt.datetime(2026, 3, 1)
 

@@ -34,3 +34,18 @@ def versions_from_observations(
     return kept.withColumn("active_from", F.col(valid_from)).withColumn(
         "active_to", F.coalesce(F.lead(valid_from).over(w2), open_end)
     )
+
+
+def in_force_at(rows: DataFrame, at: str, versions: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of the version of their ``key`` that was in force at the time ``at``.
+
+    That is the latest version whose [active_from, active_to) contains the time, or the earliest one if none does.
+    A key without versions gives nulls. The versions of a key meet in one array, so each row is joined
+    once, however many there are, and adaptive execution can split the rows of a frequent key.
+    """
+    values = [c for c in versions.columns if c != key]
+    ordered = F.struct("active_from", "active_to", *[c for c in values if c not in ("active_from", "active_to")])
+    known = versions.groupBy(key).agg(F.array_sort(F.collect_list(ordered)).alias("_versions"))
+    holding = F.filter("_versions", lambda v: (v["active_from"] <= F.col(at)) & (F.col(at) < v["active_to"]))
+    found = rows.join(known, key, "left").withColumn("_version", F.coalesce(F.try_element_at(holding, F.lit(-1)), F.get("_versions", F.lit(0))))
+    return found.select(*rows.columns, *[F.col(f"_version.{c}").alias(c) for c in values])

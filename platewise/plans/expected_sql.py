@@ -738,6 +738,28 @@ GROUP BY s.restaurant_key, n.restaurant_name, s.order_ts::DATE
 """,
 )
 
+SALES_PRICE_CHECK = PRODUCT_PRICE_HISTORY.replace(
+    "SELECT row_number() OVER (ORDER BY product_id || '|' || strftime(active_from, '%Y-%m-%d %H:%M:%S.%f')) AS id, *\nFROM closed",
+    r"""
+SELECT f.order_key, f.product_key, o.order_ts, v.active_from AS version_from, v.product_price AS menu_price,
+  f.price AS charged_price, ((f.price - v.product_price) * f.count)::DECIMAL(30,5) AS overcharge
+FROM sales_facts f JOIN dm_orders o USING (order_key) LEFT JOIN closed v ON v.product_id = f.product_key
+QUALIFY row_number() OVER (
+  PARTITION BY f.order_key, f.product_key
+  ORDER BY coalesce(v.active_from <= o.order_ts AND o.order_ts < v.active_to, false) DESC,
+    CASE WHEN v.active_from <= o.order_ts AND o.order_ts < v.active_to THEN v.active_from END DESC, v.active_from) = 1
+""",
+)
+
+CANCELLED_ORDER_BONUS_REVERSAL = WAREHOUSE + r"""
+SELECT f.order_key, e.user_id, sum(f.bonus_payment)::DECIMAL(24,5) AS points_to_return, sum(f.bonus_grant)::DECIMAL(24,5) AS points_to_revoke,
+  (SELECT l.update_ts FROM latest_orders l WHERE l.order_key = f.order_key) AS cancelled_at,
+  f.order_key IN (SELECT order_key FROM order_v WHERE order_status = 'CLOSED' AND order_ts IS NOT NULL AND restaurant_key IS NOT NULL AND order_key IS NOT NULL) AS was_closed
+FROM sales_facts f JOIN dm_orders o USING (order_key) JOIN parsed_events e USING (event_id)
+WHERE o.order_status = 'CANCELLED'
+GROUP BY f.order_key, e.user_id
+"""
+
 # Every statement above, by the job it states.
 BY_JOB = {
     name.lower(): value

@@ -292,3 +292,19 @@ def platform_monthly_result(settlement: DataFrame, ledger: DataFrame) -> DataFra
     pay = ledger.select("settlement_year", "settlement_month", none, none, "courier_reward_sum", "courier_tips_sum").toDF("year", "month", *amounts)
     sums = fees.union(pay).groupBy("year", "month").agg(*(F.sum(c).cast("decimal(24,2)").alias(c) for c in amounts))
     return sums.withColumn("platform_result", (F.col("restaurant_fees") + F.col("tips") - F.col("courier_payouts")).cast("decimal(24,2)"))
+
+
+def courier_hourly_pay(facts: DataFrame) -> DataFrame:
+    """The monthly ledger's reward beside the minutes each courier was busy, and the reward per hour.
+
+    A delivery keeps its courier busy from order to delivery, and time shared by several counts once. Deliveries are
+    walked in order of time within one courier's month, which is as many as one person can make.
+    """
+    keys = ["courier_key", "settlement_year", "settlement_month"]
+    earlier = Window.partitionBy(*keys).orderBy("order_ts", "delivery_ts").rowsBetween(Window.unboundedPreceding, -1)
+    free_from = F.greatest("order_ts", F.max("delivery_ts").over(earlier))
+    added = with_period(facts).select(*keys, F.greatest(F.lit(0), F.timestamp_diff("MICROSECOND", free_from, "delivery_ts")).alias("added"))
+    busy = added.groupBy(*keys).agg((F.sum("added") / F.lit(60_000_000.0)).alias("busy_minutes"))
+    paid = courier_ledger(facts).select(*keys, "orders_count", "courier_reward_sum").join(busy, keys)
+    per_hour = F.when(F.col("busy_minutes") > 0, F.col("courier_reward_sum").cast("double") / F.col("busy_minutes") * 60)
+    return paid.select(*keys, "orders_count", "busy_minutes", "courier_reward_sum", per_hour.alias("reward_per_hour"))
