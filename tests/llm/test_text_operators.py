@@ -199,6 +199,12 @@ def test_notices_need_the_words_that_tell_them_apart(spark):
         "This work is licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
         "The film was released in May under a new title, and the mit of the glove wore out before the license came": "",
         "Released under the MIT License": "mit",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "",
     }
     found = by_id(licenses.license_scan(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")))
     assert {text: found[k]["labels"] for k, text in enumerate(expected)} == expected
