@@ -43,6 +43,11 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _encodable(text: str) -> str:
+    """Half of a surrogate pair has no UTF-8 form and stays escaped."""
+    return _LONE_SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical_text(text: str | None) -> str | None:
     """Canonical text of one JSON value; None if ``text`` is not valid JSON. Of a repeated key the last value counts."""
     if text is None:
@@ -51,8 +56,39 @@ def canonical_text(text: str | None) -> str | None:
         written = _write(json.loads(text, parse_float=Decimal, parse_int=Decimal, parse_constant=_refuse))
     except (ValueError, ArithmeticError, RecursionError):
         return None
-    # Half of a surrogate pair has no UTF-8 form and stays escaped.
-    return _LONE_SURROGATE.sub(lambda half: f"\\u{ord(half[0]):04x}", written)
+    return _encodable(written)
+
+
+def _exact(number: str) -> Decimal | tuple[str]:
+    """The number's value; its digits in a tuple if its exponent is beyond any value."""
+    try:
+        return Decimal(number)
+    except ArithmeticError:
+        return (number,)
+
+
+def _comparable(value) -> str:
+    try:
+        return _encodable(_write(value))
+    except RecursionError:  # the built-in encoder reaches deeper, but knows no exact numbers
+        return json.dumps(value, default=lambda number: [_number(number)], sort_keys=True)
+
+
+def _members(text: str) -> dict[str, str]:
+    value = json.loads(text, parse_float=_exact, parse_int=_exact)
+    return {_encodable(name): _comparable(item) for name, item in value.items()}
+
+
+def canonical_members(c: str | Column) -> Column:
+    """Each member's name with the canonical text of its value, for texts known to be JSON objects.
+
+    Two objects have equal members if and only if these maps are equal.
+    """
+
+    def convert(texts: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else _members(t) for t in texts], dtype=object)
+
+    return F.pandas_udf(convert, T.MapType(T.StringType(), T.StringType()))(F.col(c) if isinstance(c, str) else c)
 
 
 def canonical_json(c: str | Column) -> Column:

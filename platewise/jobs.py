@@ -798,6 +798,18 @@ def courier_ledger_stream(spark: SparkSession, source_dir: str, warehouse: str |
     return ledger.select(*cols)
 
 
+def endpoint_change_stream(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Endpoint responses read as a stream into a log of every change to a courier or delivery."""
+    from .session import checkpoint_root, fresh_folder
+    from .streaming import endpoints as E
+    from .streaming import loads as L
+
+    checkpoint_root(spark)
+    root = warehouse or fresh_folder(spark, "endpoint-changes")
+    L.run_stream(spark, _stream_source(source_dir, "api_responses"), RESPONSES, E.change_batch(spark, root), f"{root}/_checkpoints/responses")
+    return E.change_log(spark, root)
+
+
 def delivery_minutes_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivery-minute predictions for every detail delivery, from a model fitted on the
     training part (the ``split`` column marks the held-out part)."""

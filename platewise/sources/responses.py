@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..operators.dedup import latest_per_key
 
 RESPONSES = "response_id long, pull_id string, endpoint string, page_offset long, status int, body string"
+PAGES = "response_id long, endpoint string, pull_id string, page_offset long, objects array<struct<object_id string, object_value string>>"
 # The member that names an object of each endpoint.
 OBJECT_IDS = {"couriers": "_id", "deliveries": "delivery_id"}
 
@@ -80,8 +81,7 @@ def good_pages(responses: DataFrame) -> DataFrame:
     ``objects`` holds every item of the page with its own text; its id is null unless the item is an object named by a string.
     """
     answered = responses.where("status = 200 and body is not null").select("response_id", "endpoint", "pull_id", "page_offset", "body")
-    page = "response_id long, endpoint string, pull_id string, page_offset long, objects array<struct<object_id string, object_value string>>"
-    return answered.mapInPandas(_split, page)
+    return answered.mapInPandas(_split, PAGES)
 
 
 def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,18 +98,23 @@ def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[read, ["response_id"]]
 
 
-def pages_read(responses: DataFrame) -> DataFrame:
-    """The pages a pull reads: from offset 0 on by the number of objects received, until a page is empty or missing.
+def pages_followed(pages: DataFrame) -> DataFrame:
+    """The good ``pages`` a pull reads: from offset 0 on by the number of objects received, until a page is empty or missing.
 
     A request asked again at the same offset counts with its last good response.
     """
-    # Each page is parsed once; only its length goes along the chain.
-    pages = good_pages(responses).withColumn("received", F.size("objects").cast("long")).checkpoint(eager=True)
-    steps = latest_per_key(pages.select("endpoint", "pull_id", "page_offset", "response_id", "received"), ["endpoint", "pull_id", "page_offset"], ["response_id"])
+    sizes = pages.select("endpoint", "pull_id", "page_offset", "response_id", F.size("objects").cast("long").alias("received"))
+    steps = latest_per_key(sizes, ["endpoint", "pull_id", "page_offset"], ["response_id"])
     chains = steps.repartition("endpoint", "pull_id").sortWithinPartitions("endpoint", "pull_id", "page_offset")
     return pages.join(chains.mapInPandas(_follow, "response_id long"), "response_id", "left_semi")
 
 
+def pages_read(responses: DataFrame) -> DataFrame:
+    """The pages that the pulls of the given ``responses`` read."""
+    # Each page is parsed once; only its length goes along the chain.
+    return pages_followed(good_pages(responses).checkpoint(eager=True))
+
+
 def latest_objects(responses: DataFrame) -> DataFrame:
     """endpoint, object_id, response_id, object_value: each object as its last response gave it, in that response's own text."""
     objects = pages_read(responses).select("endpoint", "response_id", F.posexplode("objects").alias("position", "object"))

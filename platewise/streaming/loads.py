@@ -40,7 +40,7 @@ def as_glob(path: str) -> str:
 def run_stream(
     spark: SparkSession,
     source: str,
-    schema: T.StructType,
+    schema: T.StructType | str,
     on_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     files_per_batch: int | None = None,
