@@ -25,6 +25,7 @@ from .plans import dimensions as Dm
 from .plans import documents as Doc
 from .plans import facts as Fc
 from .plans import marts as M
+from .plans import payments as Pay
 from .plans import prices as Pr
 from .plans import ranks as Rk
 from .plans import reach as Re
@@ -33,6 +34,7 @@ from .plans import reports as R
 from .plans import staging as S
 from .plans.cancellations import bonus_reversals
 from .plans.detail import load_dimension, load_history, quarantine, replace_dimension
+from .plans.menus import dish_pairs as pairs_of_dishes
 from .plans.month_close import close_months
 from .sources.responses import OBJECT_IDS, RESPONSES, latest_objects
 from .sources.tables import Sources, source_path
@@ -410,6 +412,12 @@ def cancelled_order_bonus_reversal(spark: SparkSession, source_dir: str) -> Data
     )
 
 
+def dish_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dishes of a restaurant that are ordered together, and how much more often than chance."""
+    w = Warehouse(spark, source_dir)
+    return pairs_of_dishes(w.sales[0], w.orders)
+
+
 def courier_hourly_pay(spark: SparkSession, source_dir: str) -> DataFrame:
     """What couriers are paid per hour on duty in each month."""
     return M.courier_hourly_pay(Warehouse(spark, source_dir).delivery_facts)
@@ -693,6 +701,16 @@ def courier_ledger_month_close(spark: SparkSession, source_dir: str, warehouse:
     return close_months(_store(spark, "month-close", warehouse), w.src.delivery_feed, w.orders, w.couriers)
 
 
+def monthly_payment_run(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The transfers to every restaurant and courier at each month's close, with later changes set off."""
+    w = Warehouse(spark, source_dir)
+    store = _store(spark, "payments", warehouse)
+    states = Pay.order_states(w.src.order_docs, w.users, w.restaurants).checkpoint(eager=True)
+    sales = Fc.product_sales(w.events, states, w.products)[0]
+    changes = store.write(Pay.DAY_CHANGES, Pay.settlement_changes(sales, states))
+    return Pay.pay_months(store, changes, close_months(store, w.src.delivery_feed, w.orders, w.couriers))
+
+
 def rest_paging_replay(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> DataFrame:
     """Couriers and deliveries staged from recorded endpoint responses, page after page to the end of each pull."""
     store = _store(spark, "paging", warehouse)
