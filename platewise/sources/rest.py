@@ -21,6 +21,9 @@ value, or, for a ``timestamp_ntz`` column, to those that begin (inclusive) and e
 
 A ``where`` on these columns then shortens the answers; Spark still checks every row. This needs
 ``spark.sql.python.filterPushdown.enabled``. A column that the answers lack takes the value of the request parameter of that name.
+
+A collection that only grows at its end, such as one sorted by ids that rise, can be read as a stream: ``readStream`` with
+the same options gives each object once, and a restarted query goes on after the last object read.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     EqualTo,
     Filter,
     GreaterThan,
@@ -46,6 +50,7 @@ from pyspark.sql.datasource import (
 )
 
 DEFAULT_PAGE = 50
+PAGES_PER_TASK = 20
 _TIME = "%Y-%m-%d %H:%M:%S"
 
 
@@ -99,23 +104,27 @@ class PagedEndpointReader(DataSourceReader):
     def partitions(self) -> list[EndpointSlice]:
         return [EndpointSlice(params) for params in json.loads(self.options.get("slices", "[{}]"))]
 
-    def read(self, partition: EndpointSlice) -> Iterator[tuple]:
+    def page(self, params: dict, limit: int, offset: int) -> list[dict]:
         fetch = _resolve(self.options.get("fetcher", "platewise.sources.rest:http_fetch"))
-        limit = int(self.options.get("limit", DEFAULT_PAGE))
-        base = dict(partition.params)
+        sort = {}
         if "sort_field" in self.options:
-            base["sort_field"] = self.options["sort_field"]
-            base["sort_direction"] = self.options.get("sort_direction", "asc")
-        fields = self.schema.fields
-        offset = 0
-        while True:
-            page = fetch(self.options["endpoint"], {**base, "limit": limit, "offset": offset}, self.options)
+            sort = {"sort_field": self.options["sort_field"], "sort_direction": self.options.get("sort_direction", "asc")}
+        return fetch(self.options["endpoint"], {**params, **sort, "limit": limit, "offset": offset}, self.options)
+
+    def rows(self, params: dict, offset: int = 0, end: int | None = None) -> Iterator[tuple]:
+        """The objects from ``offset`` on, up to ``end`` or to the first empty page."""
+        limit = int(self.options.get("limit", DEFAULT_PAGE))
+        while end is None or offset < end:
+            page = self.page(params, limit if end is None else min(limit, end - offset), offset)
             for item in page:
-                yield tuple(_convert(item.get(f.name, partition.params.get(f.name)), f.dataType) for f in fields)
+                yield tuple(_convert(item.get(f.name, params.get(f.name)), f.dataType) for f in self.schema.fields)
             if not page:
                 return
             offset += len(page)
 
+    def read(self, partition: EndpointSlice) -> Iterator[tuple]:
+        return self.rows(partition.params)
+
 
 class FilteringEndpointReader(PagedEndpointReader):
     """A reader that passes filters on to the server. Spark accepts it only while filter pushdown is enabled."""
@@ -159,6 +168,55 @@ class FilteringEndpointReader(PagedEndpointReader):
         return kept
 
 
+class EndpointRange(InputPartition):
+    """The objects of a collection from one place up to another."""
+
+    def __init__(self, start: int, end: int):
+        self.start = start
+        self.end = end
+
+
+class GrowingEndpointReader(DataSourceStreamReader):
+    """Streams a collection that grows at its end. The offset is the number of objects read.
+
+    How many there are is found by a few requests for single objects; the pages themselves are read on executors.
+    """
+
+    def __init__(self, options: dict, schema: T.StructType):
+        if "slices" in options:
+            raise ValueError("a stream reads a whole collection, not slices of it")
+        self.pages = PagedEndpointReader(options, schema)
+        self.known = 0
+
+    def initialOffset(self) -> dict:
+        return {"objects": 0}
+
+    def latestOffset(self) -> dict:
+        """Step past the end in growing strides, then halve the gap."""
+        low, stride = self.known, 1
+        while self.pages.page({}, 1, low + stride - 1):
+            low, stride = low + stride, stride * 2
+        high = low + stride - 1
+        while low < high:
+            middle = (low + high) // 2
+            low, high = (middle + 1, high) if self.pages.page({}, 1, middle) else (low, middle)
+        self.known = low
+        return {"objects": low}
+
+    def partitions(self, start: dict, end: dict) -> list[EndpointRange]:
+        step = PAGES_PER_TASK * int(self.pages.options.get("limit", DEFAULT_PAGE))
+        return [EndpointRange(at, min(at + step, end["objects"])) for at in range(start["objects"], end["objects"], step)]
+
+    def read(self, partition: EndpointRange) -> Iterator[tuple]:
+        """An object missing by now ends the read with an error, since Spark would count it as read."""
+        found = partition.start
+        for row in self.pages.rows({}, partition.start, partition.end):
+            found += 1
+            yield row
+        if found < partition.end:
+            raise RuntimeError(f"the collection has shrunk: object {found} of {partition.end} is missing")
+
+
 class PagedEndpoint(DataSource):
     """``spark.read.format("paged_endpoint")``: every page of a REST collection."""
 
@@ -172,6 +230,9 @@ class PagedEndpoint(DataSource):
     def reader(self, schema: T.StructType) -> PagedEndpointReader:
         return (FilteringEndpointReader if "pushed" in self.options else PagedEndpointReader)(self.options, schema)
 
+    def streamReader(self, schema: T.StructType) -> GrowingEndpointReader:
+        return GrowingEndpointReader(self.options, schema)
+
 
 def register(spark: SparkSession) -> None:
     spark.dataSource.register(PagedEndpoint)

@@ -43,3 +43,9 @@ def recorded_fetch(endpoint: str, params: dict, options: dict) -> list[dict]:
     """``fetch`` that also writes down its parameters, one file per request, in the folder ``record``."""
     Path(options["record"], uuid.uuid4().hex).write_text(json.dumps(params))
     return fetch(endpoint, params, options)
+
+
+def growing_fetch(endpoint: str, params: dict, options: dict) -> list[dict]:
+    """The first couriers only, as many as the file ``size`` says, so that a test can let the collection grow."""
+    offset, size = int(params["offset"]), int(Path(options["size"]).read_text())
+    return COURIERS[offset : min(size, offset + int(params["limit"]))]

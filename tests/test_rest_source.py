@@ -81,3 +81,24 @@ def test_a_column_missing_from_the_answers_comes_from_the_request(spark):
     options = {"endpoint": "deliveries", "fetcher": "tests.rest_pages:fetch", "slices": json.dumps([{"restaurant_id": "r2", "city": "north"}])}
     rows = spark.read.format("paged_endpoint").options(**options).schema("delivery_id string, city string").load()
     assert {r.city for r in rows.collect()} == {"north"}
+
+
+def test_a_stream_reads_each_object_once_across_restarts(spark, tmp_path):
+    rest.register(spark)
+    size = tmp_path / "size"
+    options = {"endpoint": "couriers", "fetcher": "tests.rest_pages:growing_fetch", "limit": "2", "size": str(size)}
+    for count in (0, 1, 9, 9, 23):
+        size.write_text(str(count))
+        stream = spark.readStream.format("paged_endpoint").options(**options).schema("_id string, name string").load()
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "progress"))
+        writer.trigger(availableNow=True).start(str(tmp_path / "couriers")).awaitTermination()
+        rows = spark.read.schema("_id string").parquet(str(tmp_path / "couriers"))
+        assert sorted(r["_id"] for r in rows.collect()) == [c["_id"] for c in rest_pages.COURIERS[:count]]
+
+
+@pytest.mark.parametrize("count", [*range(10), 22, 23])
+def test_the_end_of_a_collection_is_found(tmp_path, count):
+    size = tmp_path / "size"
+    size.write_text(str(count))
+    reader = rest.GrowingEndpointReader({"endpoint": "couriers", "fetcher": "tests.rest_pages:growing_fetch", "size": str(size)}, None)
+    assert [reader.latestOffset(), reader.latestOffset()] == [{"objects": count}] * 2
