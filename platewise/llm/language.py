@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from platewise.llm.text import portions
 
 DIMENSIONS = 1024
+_BLOCK = 4096
 UNDETERMINED = "und"
 
 
@@ -63,14 +64,19 @@ def _bundles(texts: list[str | None], groups: np.ndarray, n_groups: int, dimensi
     letters, place = _numbered(points, 0x110000)
     n = len(letters)
     grams, gram = _numbered((place[at - 1] * n + place[at]) * n + place[at + 1], n**3)
-    counts = np.bincount(group * len(grams) + gram, minlength=n_groups * len(grams)).reshape(n_groups, -1).astype(np.float32)
+    # Counted and bound a block of trigrams at a time: scripts with many letters have almost as many trigrams as letters.
+    block = (gram // _BLOCK).astype(np.uint16)
+    in_blocks = np.argsort(block, kind="stable")
+    edges = np.concatenate([[0], np.cumsum(np.bincount(block))])
     signs = np.stack([_letter_vector(int(x), dimensions) for x in letters])
     before, middle = np.roll(signs, 2, axis=1), np.roll(signs, 1, axis=1)
     total = np.zeros((n_groups, dimensions), np.float32)
-    for k in range(0, len(grams), 4096):
-        left, rest = np.divmod(grams[k : k + 4096], n * n)
+    for k, (first, end) in enumerate(zip(edges, edges[1:])):
+        left, rest = np.divmod(grams[k * _BLOCK : (k + 1) * _BLOCK], n * n)
         bound = before[left] * middle[rest // n] * signs[rest % n]
-        total += counts[:, k : k + 4096] @ bound.astype(np.float32)
+        here = in_blocks[first:end]
+        counts = np.bincount(group[here] * len(left) + gram[here] - k * _BLOCK, minlength=n_groups * len(left))
+        total += counts.reshape(n_groups, -1).astype(np.float32) @ bound.astype(np.float32)
     return total, np.bincount(group, minlength=n_groups)
 
 
