@@ -34,8 +34,8 @@ def _splitters(rows: DataFrame, total: int, ranges: int) -> list[tuple[int, int]
     return [(sample[k]["text_crc32"], sample[k]["doc_id"]) for k in sorted(cuts)]
 
 
-def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """``doc_id, size, text_crc32, shard, slot`` for every document.
+def assign_shards(docs: DataFrame, shards: int, *keep: str) -> DataFrame:
+    """``doc_id, size, text_crc32, shard, slot`` for every document, and the columns to ``keep``.
 
     ``size`` is the text's UTF-8 bytes plus 16, so that a null or empty text still counts. The
     shards differ in size by about one document at most; ``slot`` numbers the documents of a shard from 0
@@ -44,7 +44,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")).checkpoint()
+    rows = docs.select("doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), *keep).checkpoint()
     total = rows.agg(F.sum("size")).first()[0] or 1
     ranges = shards * _RANGES_PER_SHARD
     splitters = _splitters(rows, total, ranges)
@@ -71,12 +71,21 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         "text_crc32",
         F.least(F.lit(shards - 1), F.floor(middle * shards / total)).cast("int").alias("shard"),
         (F.col("rows_before") + F.row_number().over(within) - 1).alias("place"),
+        *keep,
     ).checkpoint()
     first = placed.groupBy("shard").agg(F.min("place").alias("first"))
-    return placed.join(first, "shard").select("doc_id", "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot"))
+    return placed.join(first, "shard").select("doc_id", "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot"), *keep)
 
 
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:
-    """Write the documents to one folder ``shard=N`` per shard, in the order of their slots."""
-    placed = docs.join(assign_shards(docs, shards).select("doc_id", "shard", "slot"), "doc_id")
+    """Write every row of ``docs`` once, to one folder ``shard=N`` per shard and in the order of the slots.
+
+    Repeated rows and rows without ``doc_id`` are placed one by one. Columns named ``shard`` or ``slot`` are replaced.
+    """
+    checkpoint_root(docs.sparkSession)
+    rows = docs.select(F.struct(*(c for c in docs.columns if c not in ("shard", "slot"))).alias("doc"), F.monotonically_increasing_id().alias("row_key"))
+    # Written down first, as a row computed again could get another key.
+    rows = rows.checkpoint()
+    places = assign_shards(rows.select("doc.doc_id", "doc.text", "row_key"), shards, "row_key").select("row_key", "shard", "slot")
+    placed = rows.join(places, "row_key").select("doc.*", "shard", "slot")
     placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from platewise.llm import language, neighbours, sharding, token_counts
@@ -25,6 +27,19 @@ def sentences(seed: int, n: int) -> list[tuple]:
     return [(k, " ".join(rng.choices(SAMPLES[lang], k=rng.randint(4, 30))).title(), lang) for k, lang in enumerate(langs)]
 
 
+def test_texts_with_very_many_letters_need_little_memory():
+    rng = np.random.default_rng(3)
+    texts = ["".join(map(chr, rng.integers(0x4E00, 0x9FA5, 2500))) for _ in range(256)]
+    language._bundles(texts[:1], np.array([0]), 1, 8)
+    tracemalloc.start()
+    found, letters = language._bundles(texts, np.arange(256), 256, 8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6 and letters.tolist() == [2500] * 256
+    alone, _ = language._bundles(texts[9:10], np.array([0]), 1, 8)
+    assert np.array_equal(found[9], alone[0])
+
+
 def test_languages_of_new_sentences(spark):
     schema = "doc_id long, text string, lang string"
     odd = [(900, None, "en"), (901, "", "en"), (902, "123 ?!", "de"), (903, "the and that", None)]
@@ -142,6 +157,15 @@ def test_shards_of_few_documents_and_written_files(spark, tmp_path):
     assert sorted((r["shard"], r["slot"]) for r in spark.read.parquet(str(tmp_path / "shards")).collect()) == [(0, 0), (1, 0)]
 
 
+def test_every_row_is_written_to_its_shard_once(spark, tmp_path):
+    rows = [(1, "a", 5), (1, "a", 5), (1, "b", 6), (None, "a", 7), (None, None, 7), (2, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, slot int").withColumn("row_key", F.lit("own"))
+    sharding.write_shards(docs, 3, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted(((r["doc_id"], r["text"], r["row_key"]) for r in written), key=repr) == sorted(((i, t, "own") for i, t, _ in rows), key=repr)
+    assert len({(r["shard"], r["slot"]) for r in written}) == len(rows)
+
+
 @pytest.mark.parametrize("block", [4, 8, 28, 4000])
 def test_token_counts_whatever_the_blocks(spark, tmp_path, block):
     rng = random.Random(block)
