@@ -22,8 +22,9 @@ def dish_pairs(sales: DataFrame, orders_dim: DataFrame) -> DataFrame:
     pairs = first.select("restaurant_key", "product_a", F.explode(F.expr("slice(dishes, place + 2, size(dishes))")).alias("product_b"))
     together = pairs.groupBy("restaurant_key", "product_a", "product_b").agg(F.count("*").alias("orders_together"))
     single = first.groupBy("restaurant_key", "product_a").agg(F.count("*").alias("orders_a"))
-    other = single.select("restaurant_key", F.col("product_a").alias("product_b"), F.col("orders_a").alias("orders_b"))
+    # The number of a restaurant's orders travels with its dishes, which are few beside its pairs.
     whole = orders.groupBy("restaurant_key").agg(F.count("*").alias("n"))
-    counted = together.join(single, ["restaurant_key", "product_a"]).join(other, ["restaurant_key", "product_b"]).join(whole, "restaurant_key")
+    other = single.select("restaurant_key", F.col("product_a").alias("product_b"), F.col("orders_a").alias("orders_b"))
+    counted = together.join(single.join(whole, "restaurant_key"), ["restaurant_key", "product_a"]).join(other, ["restaurant_key", "product_b"])
     lift = F.col("orders_together").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return counted.select("restaurant_key", "product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
