@@ -10,6 +10,8 @@ checkpointed first so the partition boundaries cannot move between the count and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,16 +23,13 @@ def _target_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def dense_ids(keys: DataFrame, key: str, id_col: str = "id", start_after: int = 0, partitions: int | None = None) -> DataFrame:
-    """Number the distinct values of ``keys[key]`` as start_after + 1, + 2, ... in ascending key order.
-
-    NULL keys are not numbered. The result has columns (key, id_col).
-    """
-    n = partitions or _target_partitions(keys)
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+def number_in_order(rows: DataFrame, order: Sequence[str], id_col: str = "id", start_after: int = 0, partitions: int | None = None) -> DataFrame:
+    """Number ``rows`` as start_after + 1, + 2, ... in ascending ``order``; of rows equal in it one is kept."""
+    n = partitions or _target_partitions(rows)
     ranged = (
-        distinct.repartitionByRange(n, F.col(key).asc())
-        .sortWithinPartitions(key)
+        rows.repartitionByRange(n, *order)
+        .dropDuplicates(list(order))
+        .sortWithinPartitions(*order)
         .withColumn("_m", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
@@ -39,7 +38,16 @@ def dense_ids(keys: DataFrame, key: str, id_col: str = "id", start_after: int =
     offsets = placed.groupBy("_pid").agg(F.count("*").alias("_n")).select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     local = F.col("_m").bitwiseAND(F.lit(_ROW_MASK))
     numbered = placed.join(F.broadcast(offsets), "_pid")
-    return numbered.select(key, (F.lit(start_after).cast("long") + F.col("_before") + local + 1).alias(id_col))
+    return numbered.select(*rows.columns, (F.lit(start_after).cast("long") + F.col("_before") + local + 1).alias(id_col))
+
+
+def dense_ids(keys: DataFrame, key: str, id_col: str = "id", start_after: int = 0, partitions: int | None = None) -> DataFrame:
+    """Number the distinct values of ``keys[key]`` as start_after + 1, + 2, ... in ascending key order.
+
+    NULL keys are not numbered. The result has columns (key, id_col).
+    """
+    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    return number_in_order(distinct, [key], id_col, start_after, partitions)
 
 
 def assign_ids(rows: DataFrame, key: str, existing: DataFrame | None = None, id_col: str = "id") -> DataFrame:

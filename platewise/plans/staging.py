@@ -4,7 +4,7 @@ Each ``load_*`` function runs one batch: read the rows after the saved cursor, m
 into the staging table, write the table's files, and then commit the new table version and
 the moved cursor in one manifest record. A run stopped before the commit leaves both as
 they were and is repeated safely, because every merge is idempotent. ``catch_up`` runs
-batches until one loads nothing.
+batches until one loads nothing; ``catch_up_documents`` does so with a single pass over the export.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import ts_literal
 from ..operators.dedup import first_per_key, latest_per_key
+from ..operators.keys import number_in_order
 from ..operators.merge import insert_if_absent, upsert
 from ..operators.paging import after_cursor, next_batch, next_distinct_batch
 from .store import TableStore
@@ -100,6 +101,15 @@ def _document_cursor(store: TableStore, key: str) -> tuple[dt.datetime, str]:
     return dt.datetime.fromisoformat(c["update_ts"]), c["object_id"]
 
 
+def _cursor_at(top: Row) -> dict:
+    """The cursor of a run whose last document is ``top``."""
+    return {
+        "update_ts": top["update_ts"].isoformat(sep=" ", timespec="microseconds"),
+        "object_id": top["object_id"],
+        "load_seq": int(top["load_seq"]),
+    }
+
+
 def load_documents(store: TableStore, workflow: str, docs: DataFrame, batch_size: int = DOCUMENT_BATCH) -> int:
     """Stage the next ``batch_size`` document versions after the (update_ts, object_id) cursor.
 
@@ -119,16 +129,29 @@ def load_documents(store: TableStore, workflow: str, docs: DataFrame, batch_size
     last = batch.agg(F.max(F.struct("update_ts", "object_id", "load_seq")).alias("c"), F.count(F.lit(1)).alias("n")).first()
     if not last["n"]:
         return 0
-    top = last["c"]
-    cursor = {
-        "update_ts": top["update_ts"].isoformat(sep=" ", timespec="microseconds"),
-        "object_id": top["object_id"],
-        "load_seq": int(top["load_seq"]),
-    }
-    store.append(TABLES[workflow], batch, cursor=(LAYER, workflow, cursor))
+    store.append(TABLES[workflow], batch, cursor=(LAYER, workflow, _cursor_at(last["c"])))
     return int(last["n"])
 
 
+def catch_up_documents(store: TableStore, workflow: str, docs: DataFrame, batch_size: int = DOCUMENT_BATCH) -> int:
+    """Stage all document versions after the cursor, in the runs that ``load_documents`` would make one by one; returns their number.
+
+    The export is sorted once for all runs, so a long backlog costs no more per document than a short one. Each run
+    keeps its own files and cursor. All are committed at once when the files are complete; a catch-up that stops before is repeated.
+    """
+    ts, oid = _document_cursor(store, workflow)
+    base = int(store.get_cursor(LAYER, workflow, {}).get("load_seq", 0))
+    position = ["update_ts", "object_id"]
+    backlog = docs.where(after_cursor(position, [ts_literal(ts), F.lit(oid)])).select("object_id", "object_value", "update_ts")
+    backlog = number_in_order(backlog, position, "load_seq", start_after=base)
+    run = F.floor((F.col("load_seq") - F.lit(base + 1)) / F.lit(batch_size)).cast("long")
+    ends = backlog.groupBy(run.alias("run")).agg(F.max(F.struct(*position, "load_seq")).alias("top")).orderBy("run").collect()
+    if ends:
+        with store.together():
+            store.append_runs(TABLES[workflow], backlog, run, {end["run"]: (LAYER, workflow, _cursor_at(end["top"])) for end in ends})
+    return len(ends)
+
+
 def staged_documents(store: TableStore, workflow: str) -> DataFrame:
     """The staged documents: the newest version of each one."""
     staged = store.read(TABLES[workflow])

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,12 +185,28 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame, cursor: tuple[str, str, dict] | None = None) -> None:
         """Add the rows of ``df`` to a table, with the ``cursor`` of the load; nothing stored before is read or written."""
+        folder = self._next_folder(name)
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{folder}")
+        self._add_folder(name, folder, df.schema, cursor)
+
+    def append_runs(self, name: str, df: DataFrame, run: Column, cursors: dict[int, tuple[str, str, dict]]) -> None:
+        """Add the rows of several runs to a table with one write, and then commit run after run with its own cursor.
+
+        ``run`` gives each row's run, and ``cursors`` each run's cursor in the order to commit.
+        """
+        folder = self._next_folder(name)
+        df.withColumn(PART, run).write.mode("errorifexists").partitionBy(PART).parquet(f"{self.root}/{name}/{folder}")
+        for number, cursor in cursors.items():
+            self._add_folder(name, f"{folder}/{PART}={number}", df.schema, cursor)
+
+    def _next_folder(self, name: str) -> str:
+        return f"v{self._current.get(name, (0, ''))[0] + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _add_folder(self, name: str, folder: str, schema: T.StructType, cursor: tuple[str, str, dict] | None) -> None:
         version, last = self._current.get(name, (0, ""))
-        folder = f"v{version + 1:06d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{folder}"
-        df.write.mode("errorifexists").parquet(path)
         whole = {last.rsplit("/", 1)[1]: last} if last and name not in self._parts else {}
-        self._append(name, version + 1, path, cursor, parts={**whole, folder: path}, schema=df.schema)
+        self._append(name, version + 1, path, cursor, parts={**whole, folder: path}, schema=schema)
 
     # -------------------------------------------------------------- cursors
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from platewise import jobs
 from platewise.plans import staging as S
 from platewise.plans.store import TableStore
 from platewise.sources.tables import DOCUMENT_EXPORT, SOURCE_SCHEMAS
@@ -61,6 +62,54 @@ def test_a_run_writes_only_its_own_documents(spark):
     assert sorted(spark.read.parquet(f).count() for f in folders) == [1, 2, 2]
 
 
+def test_catching_up_makes_the_runs_of_single_loads_without_reading_the_export_for_each(spark):
+    rows = [(f"d{k % 7}", T0 + dt.timedelta(seconds=k // 3), f"{k}") for k in range(24)]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    counted = spark.createDataFrame(spark.sparkContext.parallelize(rows + rows[:5], 2).map(seen), DOCUMENT_EXPORT)
+    single, whole = _store(spark), _store(spark)
+    S.catch_up(lambda: S.load_documents(single, "stg_orders", _docs(spark, rows), batch_size=2))
+    assert S.catch_up_documents(whole, "stg_orders", counted, batch_size=2) == 12
+    assert read.value <= 3 * 29
+    reopened = TableStore(spark, whole.root)
+    assert reopened.cursors("stg") == single.cursors("stg")
+    assert [spark.read.parquet(f).count() for f in reopened._parts["stg/ordersystem_orders"][0].values()] == [2] * 12
+    staged = [sorted(map(tuple, s.read("stg/ordersystem_orders").select("load_seq", *DOCUMENT_EXPORT.names).collect())) for s in (single, reopened)]
+    assert staged[0] == staged[1]
+    assert S.catch_up_documents(reopened, "stg_orders", counted, batch_size=2) == 0
+
+
+def test_a_catch_up_stopped_before_its_commit_is_repeated(spark, monkeypatch):
+    store = _store(spark)
+    docs = _docs(spark, [(k, T0, "{}") for k in "abcde"])
+
+    def stopped(rows):
+        raise RuntimeError("stopped after the data files, before the commit")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(store, "_commit_rows", stopped)
+        S.catch_up_documents(store, "stg_orders", docs, batch_size=2)
+    assert store.cursors("stg") == {} and store.read("stg/ordersystem_orders") is None
+    assert S.catch_up_documents(store, "stg_orders", docs, batch_size=2) == 3
+    assert sorted(r.object_id for r in store.read("stg/ordersystem_orders").collect()) == list("abcde")
+
+
+def test_staging_a_longer_export_takes_no_more_spark_jobs(spark, tmp_path):
+    jobs_run = []
+    for size in (9_000, 65_000):
+        docs = spark.range(size).selectExpr("cast(id as string) as object_id", "timestamp_ntz'2026-03-01 12:00:00' as update_ts", "'{}' as object_value")
+        docs.write.parquet(f"{tmp_path}/{size}/order_docs.parquet")
+        spark.sparkContext.setJobGroup(f"stage {size}", "")
+        assert jobs.stg_orders(spark, f"{tmp_path}/{size}").count() == size
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"stage {size}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_run[1] <= jobs_run[0] + 5
+
+
 def test_detail_loads_see_changes_after_their_load_seq_cursor(spark):
     store = _store(spark)
     S.catch_up(lambda: S.load_documents(store, "stg_orders", _docs(spark, [("a", T0, "1"), ("b", T0, "1")])))
