@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ..operators.dedup import latest_per_key
 
 RESPONSES = "response_id long, pull_id string, endpoint string, page_offset long, status int, body string"
-PAGES = "response_id long, endpoint string, pull_id string, page_offset long, objects array<struct<object_id string, object_value string>>"
+OBJECTS = "array<struct<object_id:string,object_value:string>>"
+PAGES = f"response_id long, endpoint string, pull_id string, page_offset long, objects {OBJECTS}"
 # The member that names an object of each endpoint.
 OBJECT_IDS = {"couriers": "_id", "deliveries": "delivery_id"}
 
@@ -64,15 +65,10 @@ def _named(item: object, member: str | None) -> str | None:
     return name.encode("utf-8", "backslashreplace").decode() if isinstance(name, str) else None
 
 
-def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        pages = [array_items(body) for body in batch.pop("body")]
-        members = [OBJECT_IDS.get(endpoint) for endpoint in batch["endpoint"]]
-        batch["objects"] = [
-            None if page is None else [{"object_id": _named(item, member), "object_value": text} for item, text in page]
-            for page, member in zip(pages, members)
-        ]
-        yield batch[[page is not None for page in pages]]
+def _objects(endpoint: str | None, body: str) -> list[tuple[str | None, str]] | None:
+    """The id and text of each item of a page; None if the page is not a complete JSON array."""
+    page, member = array_items(body), OBJECT_IDS.get(endpoint)
+    return None if page is None else [(_named(item, member), text) for item, text in page]
 
 
 def good_pages(responses: DataFrame) -> DataFrame:
@@ -80,8 +76,12 @@ def good_pages(responses: DataFrame) -> DataFrame:
 
     ``objects`` holds every item of the page with its own text; its id is null unless the item is an object named by a string.
     """
-    answered = responses.where("status = 200 and body is not null").select("response_id", "endpoint", "pull_id", "page_offset", "body")
-    return answered.mapInPandas(_split, PAGES)
+    answered = responses.where("status = 200 and body is not null")
+    # A function of single rows, since Arrow batches of whole pages would take memory by their number. Were it
+    # deterministic, Spark would read each page once to filter it and once more for its objects.
+    objects = F.udf(_objects, OBJECTS, useArrow=False).asNondeterministic()
+    pages = answered.select("response_id", "endpoint", "pull_id", "page_offset", objects("endpoint", "body").alias("objects"))
+    return pages.where("objects is not null")
 
 
 def _follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from platewise.sources.responses import OBJECT_IDS, RESPONSES, array_items
+from platewise.sources.responses import OBJECT_IDS, RESPONSES, array_items, good_pages
 from platewise.streaming import endpoints as E
 from platewise.streaming.loads import run_stream
 
@@ -67,6 +67,15 @@ def made_up_responses() -> list[dict]:
     return rows
 
 
+def test_pages_are_parsed_once_and_not_held_in_batches(spark):
+    # Made-up answers, the second one cut off.
+    rows = [(1, "p", "couriers", 0, 200, '[{"_id":"a"}, 5]'), (2, "p", "couriers", 2, 200, '[{"_id":"b"}')]
+    pages = good_pages(spark.createDataFrame(rows, RESPONSES))
+    assert [(r.response_id, [tuple(o) for o in r.objects]) for r in pages.collect()] == [(1, [("a", '{"_id":"a"}'), (None, "5")])]
+    plan = pages._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1 and "MapIn" not in plan and "ArrowEvalPython" not in plan
+
+
 def test_batches_stops_and_repeated_batches_leave_the_same_log(spark, tmp_path):
     rows = made_up_responses()
     expected = log_of(rows)
