@@ -110,6 +110,23 @@ def test_staging_a_longer_export_takes_no_more_spark_jobs(spark, tmp_path):
     assert jobs_run[1] <= jobs_run[0] + 5
 
 
+def test_cursors_of_a_longer_export_take_no_more_spark_jobs(spark, tmp_path):
+    jobs_run = []
+    for size in (9_000, 65_000):
+        source = f"{tmp_path}/{size}"
+        for name in ("bonus_ranks", "bonus_outbox", "restaurant_docs", "user_docs"):
+            spark.createDataFrame([], SOURCE_SCHEMAS[name]).write.parquet(f"{source}/{name}.parquet")
+        docs = spark.range(size).selectExpr("lpad(id, 6, '0') as object_id", "timestamp_ntz'2026-03-01 12:00:00' as update_ts", "'{}' as object_value")
+        docs.write.parquet(f"{source}/order_docs.parquet")
+        spark.sparkContext.setJobGroup(f"cursors {size}", "")
+        cursors = {r.workflow_key: r.cursor_value for r in jobs.load_cursors(spark, source).collect()}
+        assert cursors["stg_orders"] == f"2026-03-01 12:00:00.000000|{size - 1:06d}"
+        assert cursors["stg_users"] == "2022-01-01 00:00:00.000000|" and cursors["stg_outbox"] == "-1"
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"cursors {size}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_run[1] <= jobs_run[0] + 5
+
+
 def test_detail_loads_see_changes_after_their_load_seq_cursor(spark):
     store = _store(spark)
     S.catch_up(lambda: S.load_documents(store, "stg_orders", _docs(spark, [("a", T0, "1"), ("b", T0, "1")])))
