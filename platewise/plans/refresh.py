@@ -56,6 +56,7 @@ def stage(store: TableStore, sources: Sources, name: str) -> DataFrame:
     """Add the rows of a source that came since the last run to staging, each once, and return them.
 
     More rows may have come with the very position the last run ended at, so those are told apart by key.
+    The cursor follows the rows, so this belongs inside ``store.together()``, which commits both at once.
     """
     table, (position, key) = f"stg/{name}", POSITIONS[name]
     source = getattr(sources, name)
@@ -65,11 +66,10 @@ def stage(store: TableStore, sources: Sources, name: str) -> DataFrame:
         known = store.read(table).where(F.col(position) == last).select(*key)
         source = source.where(F.col(position) >= last).join(known, key, "left_anti")
     seq = saved["load_seq"] + 1
-    fresh = latest_per_key(source, key, []).withColumn("load_seq", F.lit(seq)).checkpoint(eager=True)
+    fresh = store.append(table, latest_per_key(source, key, []).withColumn("load_seq", F.lit(seq)))
     top = fresh.agg(F.max(position).cast("string")).first()[0]
-    if top is not None or not store.exists(table):
-        cursor = {"load_seq": seq} | ({"last": top} if top is not None else {})
-        store.append(table, fresh, cursor=("stg", name, cursor))
+    if top is not None:
+        store.set_cursor("stg", name, {"load_seq": seq, "last": top})
     return fresh.drop("load_seq")
 
 
@@ -88,7 +88,7 @@ def _replace(store: TableStore, table: str, fresh: DataFrame, orders: DataFrame)
         content = fresh
         if current is not None:
             content = store.read_partitions(table, days).join(orders, "order_key", "left_anti").select(*fresh.columns).unionByName(fresh)
-        store.write_partitions(table, content.repartition(DAY, F.pmod(F.hash("order_key"), F.lit(8))), DAY, days)
+        store.write_partitions(table, content, DAY, days)
     return old, fresh
 
 
@@ -107,15 +107,17 @@ def load_orders(store: TableStore, sources: Sources) -> DataFrame:
     restaurant_docs, order_docs = stage(store, sources, "restaurant_docs"), stage(store, sources, "order_docs")
     users = load_dimension(store, "dds/dm_users", Dm.users(stage(store, sources, "user_docs")), "user_id")
     restaurants = load_dimension(store, "dds/dm_restaurants", Dm.restaurants(restaurant_docs), "restaurant_id")
-    products, rejected = Dm.products(restaurant_docs)
+    # Menus and orders are parsed once, for all that is made of them.
+    products, rejected = Dm.split_products(Dm.judged_products(restaurant_docs).checkpoint(eager=True))
     # A dish first listed with a negative price stays out, whatever its later versions say.
     refused = store.read("dds/rejected_products")
     store.append("dds/rejected_products", rejected)
     load_dimension(store, "dds/dm_products", products if refused is None else products.join(refused, "product_id", "left_anti"), "product_id")
-    times = load_dimension(store, "dds/dm_timestamps", Dm.timestamps(order_docs)[0], "ts")
+    versions = D.order_versions(order_docs).checkpoint(eager=True)
+    times = load_dimension(store, "dds/dm_timestamps", Dm.timestamps(order_docs, versions)[0], "ts")
 
     columns = [*Dm.ORDER_COLUMNS, "update_ts"]
-    latest = Dm.latest_orders(order_docs).select(*columns)
+    latest = Dm.latest_orders(order_docs, versions=versions).select(*columns)
     pending = store.read(PENDING_ORDERS)
     if pending is not None:
         latest = latest_per_key(latest.unionByName(pending.select(*columns)), ["order_key"], ["update_ts"])
@@ -137,8 +139,7 @@ def load_orders(store: TableStore, sources: Sources) -> DataFrame:
 
 def load_sales(store: TableStore, sources: Sources, orders: DataFrame) -> None:
     """Judge the bonus events of touched ``orders`` again with the new and pending ones, and refresh the settlement days they change."""
-    lines = Fc.event_rows(D.bonus_events(stage(store, sources, "bonus_outbox"))).checkpoint(eager=True)
-    store.append(EVENT_LINES, lines)
+    lines = store.append(EVENT_LINES, Fc.event_rows(D.bonus_events(stage(store, sources, "bonus_outbox"))))
     waiting = store.read(PENDING_EVENTS)
     affected = _keys(orders, lines.select("order_id"), *([] if waiting is None else [waiting.select("order_id")])).where("order_key is not null")
     again = store.read(EVENT_LINES).join(affected.withColumnRenamed("order_key", "order_id"), "order_id", "left_semi").select(*lines.columns)

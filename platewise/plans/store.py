@@ -52,6 +52,8 @@ class TableStore:
         self._current: dict[str, tuple[int, str]] = {}
         self._parts: dict[str, tuple[dict[str, str], T.StructType]] = {}
         self._cursors: dict[str, dict[str, dict]] = {}
+        # The files of a version never change, so they are listed once for all its readers.
+        self._frames: dict[str, DataFrame] = {}
         self._commit = 0
         self._held: list[tuple] | None = None
         self._load_manifest()
@@ -71,6 +73,7 @@ class TableStore:
     def _apply(self, commit, table, version, path, layer, key, settings, parts=None, schema=None) -> None:
         self._commit = max(self._commit, int(commit))
         if table is not None:
+            self._frames.pop(table, None)
             self._current[table] = (int(version), path)
             if parts is not None:
                 # A commit names only the folders it adds, and with null those it drops.
@@ -110,6 +113,7 @@ class TableStore:
                 self._commit_rows(self._held)
         except BaseException:
             self._current, self._parts, self._cursors, self._commit = before
+            self._frames.clear()
             raise
         finally:
             self._held = None
@@ -121,6 +125,11 @@ class TableStore:
         """The current state of a table, or None if it was never written."""
         if name not in self._current:
             return None
+        if name not in self._frames:
+            self._frames[name] = self._open(name)
+        return self._frames[name]
+
+    def _open(self, name: str) -> DataFrame:
         if name in self._parts:
             folders, schema = self._parts[name]
             if not folders:
@@ -137,6 +146,8 @@ class TableStore:
         chosen = [p for v, p in folders.items() if any(v.startswith(x) for x in prefixes)]
         if not chosen:
             return self.spark.createDataFrame([], schema)
+        if len(chosen) == len(folders):
+            return self.read(name)
         return self.spark.read.schema(schema).parquet(*chosen)
 
     def write_partitions(
@@ -153,13 +164,16 @@ class TableStore:
         of the previous version's folders for untouched partitions plus new folders for the
         touched ones that still have rows; a touched partition left without rows simply
         drops out of the version. Untouched partitions are neither read nor rewritten.
+        The rows of a partition are brought together first, so a small one is a single file;
+        adaptive execution splits a large one.
         """
         version = self._current.get(name, (0, ""))[0] + 1
         path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         folders: dict[str, str | None] = {str(value): None for value in touched}
         present = [r[0] for r in df.select(F.col(partition_col).cast("string")).distinct().collect()]
         if present:
-            df.withColumn(PART, F.col(partition_col).cast("string")).write.mode("errorifexists").partitionBy(PART).parquet(path)
+            placed = df.withColumn(PART, F.col(partition_col).cast("string")).hint("rebalance", F.col(PART))
+            placed.write.mode("errorifexists").partitionBy(PART).parquet(path)
             for value in present:
                 folders[value] = f"{path}/{PART}={value}"
         self._append(name, version, path, cursor, parts=folders, schema=df.schema)
@@ -183,11 +197,16 @@ class TableStore:
         self._append(name, version, path, cursor)
         return self.read(name)
 
-    def append(self, name: str, df: DataFrame, cursor: tuple[str, str, dict] | None = None) -> None:
-        """Add the rows of ``df`` to a table, with the ``cursor`` of the load; nothing stored before is read or written."""
+    def append(self, name: str, df: DataFrame, cursor: tuple[str, str, dict] | None = None) -> DataFrame:
+        """Add the rows of ``df`` to a table, with the ``cursor`` of the load, and return them as stored.
+
+        Nothing stored before is read or written.
+        """
         folder = self._next_folder(name)
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{folder}")
+        path = f"{self.root}/{name}/{folder}"
+        df.write.mode("errorifexists").parquet(path)
         self._add_folder(name, folder, df.schema, cursor)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append_runs(self, name: str, df: DataFrame, run: Column, cursors: dict[int, tuple[str, str, dict]]) -> None:
         """Add the rows of several runs to a table with one write, and then commit run after run with its own cursor.

@@ -97,3 +97,13 @@ def test_rows_that_no_longer_hold_leave_the_warehouse(spark, sf0001, tmp_path):
         if job is not jobs.fct_deliveries_backfill:
             assert all(again[k].id == r.id for k, r in before[job].items() if k in again)
     assert doubled.delivery_key not in again
+
+
+def test_a_small_partition_is_one_file_and_a_version_is_listed_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    rows = spark.range(0, 400, numPartitions=8).selectExpr("id", "cast(id % 5 as string) as day")
+    stored = store.write_partitions("facts", rows, "day", [])
+    assert len(stored.inputFiles()) == 5
+    assert store.read("facts") is stored
+    again = store.write_partitions("facts", rows.where("day = '1' and id < 100"), "day", ["1"])
+    assert sorted(r.id for r in again.collect()) == [i for i in range(400) if i % 5 != 1 or i < 100]
